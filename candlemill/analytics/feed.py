@@ -45,7 +45,7 @@ def run_log(history: DataFrame, fetched: DataFrame, responses: DataFrame, delive
     effects = aggregate(bar_effects(history, accepted_rows(batches, verdicts)), ["batch_id"], *EFFECT_COUNTS)
     runs = verdicts.join(effects, "batch_id", "left").withColumnRenamed("batch_id", "delivery_id")
     outcome = """CASE WHEN row_count IS NULL THEN 'empty' WHEN missing_rows + negative_rows > 0 THEN 'invalid'
-                      WHEN repeated_keys > 0 THEN 'repeated_key' ELSE 'applied' END"""
+                      WHEN repeated_rows > 0 THEN 'repeated_key' ELSE 'applied' END"""
     return (
         _all_deliveries(responses, deliveries)
         .join(runs, "delivery_id", "left")

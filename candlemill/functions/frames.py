@@ -33,15 +33,19 @@ def deviation_of(values: Sequence[str]) -> str:
     Distances are taken from one of the values, so large prices lose no precision and equal ones give exactly 0.
     """
     distances = [f"({value} - coalesce({', '.join(values)}))" for value in values[1:]]
-    count, total = count_of(values), sum_of(distances)
-    squares = sum_of(f"{distance} * {distance}" for distance in distances)
-    return f"sqrt(try_divide({squares} - try_divide({total} * {total}, {count}), {count} - 1))"
+    return _deviation(count_of(values), sum_of(distances), sum_of(f"{each} * {each}" for each in distances))
 
 
 def pooled_deviation_of(counts: Sequence[str], means: Sequence[str], deviations: Sequence[str]) -> str:
     """The sample standard deviation of several frames together, from the count, mean and deviation of each."""
-    total = sum_of(counts)
-    centre = f"try_divide({sum_of(f'{count} * {mean}' for count, mean in zip(counts, means))}, {total})"
-    within = sum_of(f"({count} - 1) * {spread} * {spread}" for count, spread in zip(counts, deviations))
-    between = sum_of(f"{count} * ({mean} - {centre}) * ({mean} - {centre})" for count, mean in zip(counts, means))
-    return f"IF({total} < 2, NULL, sqrt(try_divide({within} + {between}, {total} - 1)))"
+    distances = [f"({mean} - coalesce({', '.join(means)}))" for mean in means]
+    count, total = sum_of(counts), sum_of(f"{n} * {distance}" for n, distance in zip(counts, distances))
+    squares = sum_of(
+        f"coalesce(({n} - 1) * {deviation} * {deviation}, 0) + {n} * {distance} * {distance}"
+        for n, deviation, distance in zip(counts, deviations, distances)
+    )
+    return _deviation(count, total, squares)
+
+
+def _deviation(count: str, total: str, squares: str) -> str:
+    return f"sqrt(try_divide({squares} - try_divide({total} * {total}, {count}), {count} - 1))"

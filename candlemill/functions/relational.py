@@ -22,7 +22,7 @@ def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
     Spark pushes a filter below a plain projection by repeating the expressions that it names, which would parse
     the same text many times over. Filters do not pass a generator.
     """
-    return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+    return rows.selectExpr(*columns).selectExpr("inline(array(struct(*)))")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:

@@ -1,95 +1,89 @@
-"""Forecasts for the bars from a cut-off on, learned only from outcomes that were known before it."""
+"""Forecasts for the bars from a cut-off on. Training sees only the bars before it, outcomes included."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.analytics.quality import MIN_VOLATILITY
 from candlemill.functions.bars import is_finite, time_literal
 from candlemill.functions.frames import count_of, frame, pooled_deviation_of
-from candlemill.operators.metrics import LONG_FRAME, REACH, ticker_series, with_measures
-from candlemill.sources.scratch import staged
+from candlemill.functions.relational import compute_once
+from candlemill.models.linear import least_squares, logistic
+from candlemill.operators.metrics import LONG_FRAME, REACH, split_since, ticker_series, with_measures
+from candlemill.operators.series import Series
 
 # The slow volatility pools this many 10-bar frames.
 SLOW_FRAMES = 6
 FEATURE_CLIP = 3
 MIN_PROBABILITY = 1e-6
 
+_VOLATILITIES = ("return_volatility_7d", "return_volatility_10d", "slow_volatility")
+_SIGNALS = ("daily_return", "avg_return_7d", "avg_return_10d")
+
 
 def forecast_volatility(bars: DataFrame, cutoff: datetime) -> DataFrame:
     """The ``forecast`` of the return volatility over the next ten bars, beside the ``actual`` one if known.
 
-    The model is linear in the logarithms of the volatilities over the last 7, 10 and 60 bars.
+    The model is linear in the logarithms of the volatilities over the last 7, 10 and 60 bars. With nothing to
+    learn from, the forecast is the 60-bar volatility.
+    """
+    past, future = _examples(bars, cutoff, _volatility_examples, SLOW_FRAMES * LONG_FRAME, LONG_FRAME)
+    fitted = least_squares(past.where("actual IS NOT NULL"), [f"ln({name})" for name in _VOLATILITIES], "ln(actual)")
+    forecast = f"exp({fitted})" if fitted else "slow_volatility"
+    return future.selectExpr("ticker", "date AS bar_time", "actual", f"{forecast} AS forecast")
+
+
+def forecast_direction(bars: DataFrame, cutoff: datetime) -> DataFrame:
+    """The ``up_probability`` of the next return, beside whether it ``went_up`` if known.
+
+    The model is a logistic regression on the last return and the two mean returns, in units of the volatility.
     """
-    series = ticker_series(bars, lookback=SLOW_FRAMES * LONG_FRAME, lookahead=LONG_FRAME)
+    past, future = _examples(bars, cutoff, _direction_examples, REACH, 1)
+    features = [_clip(f"{name} / return_volatility_10d", -FEATURE_CLIP, FEATURE_CLIP) for name in _SIGNALS]
+    fitted = logistic(past.where("went_up IS NOT NULL"), features, "went_up")
+    probability = _clip(fitted, MIN_PROBABILITY, 1 - MIN_PROBABILITY)
+    return future.selectExpr("ticker", "date AS bar_time", "went_up", f"{probability} AS up_probability")
+
+
+def _examples(
+    bars: DataFrame, cutoff: datetime, build: Callable[[DataFrame, Series], DataFrame], lookback: int, lookahead: int
+) -> tuple[DataFrame, DataFrame]:
+    """The examples to learn from and those to score."""
+    past = bars.where(f"date < {time_literal(cutoff)}")
+    series = ticker_series(past, lookback=lookback, lookahead=lookahead)
+    future = split_since(bars, time_literal(cutoff), lookback=lookback, lookahead=lookahead)
+    return build(series.split(past), series), build(*future)
+
+
+def _volatility_examples(rows: DataFrame, series: Series) -> DataFrame:
     summary = ("return_count", "avg_return_10d", "return_volatility_10d")
-    rows = (
-        with_measures(series.split(bars), series)
+    framed = (
+        with_measures(rows, series)
         .selectExpr("*", f"{count_of(frame('daily_return', LONG_FRAME))} AS return_count")
         .selectExpr(
             "*",
             *(column for name in summary for column in series.lagged(name, SLOW_FRAMES, stride=LONG_FRAME)),
             f"{series.after('return_volatility_10d', LONG_FRAME)} AS outcome",
-            f"{series.after('date', LONG_FRAME)} AS outcome_time",
         )
     )
-    volatilities = ("return_volatility_7d", "return_volatility_10d", "slow_volatility")
-    examples = staged(
-        series.own(rows).selectExpr(
-            "ticker",
-            "date AS bar_time",
-            *volatilities[:2],
-            f"{pooled_deviation_of(*(frame(name, SLOW_FRAMES) for name in summary))} AS slow_volatility",
-            f"IF({_is_measurable('outcome')}, outcome, NULL) AS actual",
-            "outcome_time",
-        )
-    ).where(" AND ".join(map(_is_measurable, volatilities)))
-    features = [f"ln({name})" for name in volatilities]
-    fitted = _fit(LinearRegression(solver="normal", regParam=1e-9), examples, features, "ln(actual)", cutoff)
-    forecast = f"exp({fitted})" if fitted else "slow_volatility"
-    return _from_cutoff(examples, cutoff).selectExpr("ticker", "bar_time", "actual", f"{forecast} AS forecast")
+    examples = compute_once(
+        series.own(framed),
+        "ticker",
+        "date",
+        "return_volatility_7d",
+        "return_volatility_10d",
+        f"{pooled_deviation_of(*(frame(name, SLOW_FRAMES) for name in summary))} AS slow_volatility",
+        f"IF({_is_measurable('outcome')}, outcome, NULL) AS actual",
+    )
+    return examples.where(" AND ".join(map(_is_measurable, _VOLATILITIES)))
 
 
-def forecast_direction(bars: DataFrame, cutoff: datetime) -> DataFrame:
-    """The ``up_probability`` of the next return, beside whether it ``went_up`` if known.
-
-    The model is a logistic regression on the last return and the two mean returns, in units of the volatility.
-    """
-    series = ticker_series(bars, lookback=REACH, lookahead=1)
-    rows = with_measures(series.split(bars), series).selectExpr(
-        "*", f"nanvl({series.after('daily_return')}, NULL) > 0 AS went_up", f"{series.after('date')} AS outcome_time"
-    )
-    signals = ("daily_return", "avg_return_7d", "avg_return_10d")
-    examples = staged(
-        series.own(rows).selectExpr(
-            "ticker", "date AS bar_time", *signals, "return_volatility_10d", "went_up", "outcome_time"
-        )
-    ).where(f"{is_finite('daily_return')} AND {_is_measurable('return_volatility_10d')}")
-    features = [_clip(f"{name} / return_volatility_10d", -FEATURE_CLIP, FEATURE_CLIP) for name in signals]
-    log_odds = _fit(LogisticRegression(tol=1e-5), examples, features, "double(went_up)", cutoff) or "0D"
-    probability = _clip(f"1 / (1 + exp(-{log_odds}))", MIN_PROBABILITY, 1 - MIN_PROBABILITY)
-    return _from_cutoff(examples, cutoff).selectExpr("ticker", "bar_time", "went_up", f"{probability} AS up_probability")
-
-
-def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str, cutoff: datetime) -> str | None:
-    """The fitted linear predictor as an expression, so that scoring stays in generated code; None without data."""
-    training = examples.where(f"outcome_time < {time_literal(cutoff)} AND {label} IS NOT NULL")
-    if training.isEmpty():
-        return None
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    model = estimator.fit(training.select(vector.alias("features"), F.expr(f"{label} AS label")))
-    terms = (f"double('{weight}') * {feature}" for weight, feature in zip(model.coefficients, features))
-    return f"(double('{model.intercept}') + {' + '.join(terms)})"
-
-
-def _from_cutoff(examples: DataFrame, cutoff: datetime) -> DataFrame:
-    return examples.where(f"bar_time >= {time_literal(cutoff)}")
+def _direction_examples(rows: DataFrame, series: Series) -> DataFrame:
+    went_up = f"nanvl({series.after('daily_return')}, NULL) > 0 AS went_up"
+    measured = series.own(with_measures(rows, series).selectExpr("*", went_up))
+    examples = compute_once(measured, "ticker", "date", *_SIGNALS, "return_volatility_10d", "went_up")
+    return examples.where(f"{is_finite('daily_return')} AND {_is_measurable('return_volatility_10d')}")
 
 
 def _is_measurable(volatility: str) -> str:

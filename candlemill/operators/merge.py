@@ -4,19 +4,22 @@ Batches take effect in the order of their ids. A new key is inserted. A held bar
 stamp only if one of its non-null values differs, so a re-delivered bar keeps its stamp. Nothing is deleted.
 
 Keys do not affect each other, so instead of merging batch after batch, each key's incoming rows are laid out as a
-series and judged by window functions. ``accepted`` always means validated rows: complete, with a ``batch_id``, and
+series and compared by window functions. ``accepted`` always means validated rows: complete, with a ``batch_id``, and
 with a key at most once per batch.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.bars import time_literal
 from candlemill.functions.relational import aggregate, any_of
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, VALUES
 
+MAX_BROADCAST_TICKERS = 500_000
+
 _KEY = list(BAR_KEY)
 _CELLS = (*VALUES, "curr_timestamp")
 _BAR = f"struct({', '.join(_CELLS)})"
@@ -107,22 +110,28 @@ def _effects(history: DataFrame, accepted: DataFrame) -> tuple[DataFrame, Series
     and equals the previous incoming row, so a row is an update exactly if it differs from that one.
     """
     series = Series.plan(accepted, _KEY, "batch_id", lookback=1)
-    # Spark broadcasts the keys of a small load, and the rest of the history is then never shuffled.
-    touched = history.join(accepted.selectExpr(*_KEY).distinct(), _KEY, "left_semi")
-    stored = series.spread(touched.selectExpr(*_KEY, f"{_BAR} AS stored"))
-    differs = any_of(f"NOT {name} <=> {series.before(name)}" for name in VALUES)
+    stored = series.spread(_within_reach(history, accepted).selectExpr(*_KEY, f"{_BAR} AS stored"))
     contradicts = any_of(f"{name} != stored.{name}" for name in VALUES)
-    compared = (
-        series.split(accepted)
-        .join(stored, series.partition, "left")
-        .selectExpr(
-            "*",
-            f"{series.before('batch_id')} IS NULL AS is_first",
-            f"{differs} AS differs",
-            f"IF(stored IS NULL OR {contradicts}, true, NULL) AS displaces",
-        )
+    rows = series.split(accepted).join(stored, series.partition, "left")
+    rows = rows.selectExpr(
+        "*", f"struct({', '.join(VALUES)}) AS offered", f"IF(stored IS NULL OR {contradicts}, true, NULL) AS displaces"
     )
-    effect = """CASE WHEN is_first AND stored IS NULL THEN 'insert'
-                     WHEN differs AND (displaces OR displaced) THEN 'update' ELSE 'unchanged' END"""
-    judged = series.with_last_seen(series.own(compared), "displaced", "displaces")
-    return judged.selectExpr("*", f"{effect} AS effect"), series
+    rows = series.with_last_seen(rows, "displaced", "displaces")
+    rows = series.own(rows.selectExpr("*", f"{series.before('offered')} AS offered_before"))
+    effect = """CASE WHEN stored IS NULL AND offered_before IS NULL THEN 'insert'
+                     WHEN (displaces OR displaced) AND NOT offered <=> offered_before THEN 'update'
+                     ELSE 'unchanged' END"""
+    return rows.selectExpr("*", f"{effect} AS effect"), series
+
+
+def _within_reach(history: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The history within the span of time that the load covers for each ticker. The rest need not be shuffled.
+
+    A load with too many tickers to broadcast their spans gets the whole history.
+    """
+    spans = aggregate(accepted, ["ticker"], "min(date) AS span_start", "max(date) AS span_end")
+    found = spans.limit(MAX_BROADCAST_TICKERS + 1).toArrow()
+    if found.num_rows > MAX_BROADCAST_TICKERS:
+        return history
+    known = F.broadcast(history.sparkSession.createDataFrame(found, spans.schema))
+    return history.join(known, "ticker").where("date BETWEEN span_start AND span_end")

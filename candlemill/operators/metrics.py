@@ -25,6 +25,18 @@ def ticker_series(bars: DataFrame, **options: int) -> Series:
     return Series.plan(bars, ["ticker"], "date", **options)
 
 
+def split_since(bars: DataFrame, start: str, *, lookback: int, lookahead: int = 0) -> tuple[DataFrame, Series]:
+    """Plan and split the bars from the expression ``start`` on.
+
+    Of its earlier bars, each ticker borrows just the last ``lookback``, however old they are.
+    """
+    recent = bars.where(f"date >= {start}")
+    lead_in = top_rows(bars.where(f"date < {start}"), ["ticker"], "date DESC", lookback).drop("place")
+    series = ticker_series(recent, lookback=lookback, lookahead=lookahead)
+    rows = series.split(recent.unionByName(lead_in))
+    return rows.withColumn("borrowed", F.expr(f"borrowed OR date < {start}")), series
+
+
 def with_returns(rows: DataFrame, series: Series) -> DataFrame:
     """Add ``daily_return`` against the previous bar: null on the first bar and after a null or zero close."""
     previous = rows.selectExpr("*", f"{series.before('close')} AS previous_close")
@@ -83,22 +95,13 @@ def newest_metrics(bars: DataFrame) -> DataFrame:
 
 def period_metrics(bars: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The metric rows from ``start`` up to but excluding ``end``; their frames reach back before the period."""
-    since = f"date >= {time_literal(start)}"
-    period = bars.where(f"{since} AND date < {time_literal(end)}")
-    series = ticker_series(period, lookback=REACH)
-    rows = series.split(period.unionByName(_lead_in(bars.where(f"NOT {since}"))))
-    return series.own(with_measures(rows, series)).where(since).selectExpr(*_OUTPUT)
+    rows, series = split_since(bars.where(f"date < {time_literal(end)}"), time_literal(start), lookback=REACH)
+    return series.own(with_measures(rows, series)).selectExpr(*_OUTPUT)
 
 
 def earliest_changes(changed: DataFrame) -> DataFrame:
-    """Per ticker, the time of its earliest changed bar as ``since``."""
-    return aggregate(changed, ["ticker"], "min(date) AS since")
-
-
-def bars_since(bars: DataFrame, starts: DataFrame) -> DataFrame:
-    """The bars of each ticker in ``starts`` from its ``since`` on, and the earlier ones that their metrics read."""
-    touched = bars.join(starts, "ticker")
-    return touched.where("date >= since").unionByName(_lead_in(touched.where("date < since")))
+    """Per ticker, the time of its earliest changed bar as ``since``. Staged, so that joins know how small it is."""
+    return staged(aggregate(changed, ["ticker"], "min(date) AS since"))
 
 
 def refreshed_metrics(bars: DataFrame, changed: DataFrame) -> DataFrame:
@@ -109,12 +112,7 @@ def refreshed_metrics(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """
     kept = bars.join(changed, list(BAR_KEY), "left_anti").selectExpr("*", "false AS bar_changed")
     merged = kept.unionByName(changed.selectExpr("*", "true AS bar_changed"))
-    recent = staged(bars_since(merged, earliest_changes(changed)).drop("since", "volume"))
-    series = ticker_series(recent, lookback=REACH)
+    rows, series = split_since(merged.join(earliest_changes(changed), "ticker"), "since", lookback=REACH)
     reached = f"bool_or(bar_changed) OVER ({series.over} ROWS {REACH} PRECEDING) AS reached"
-    measured = with_measures(series.split(recent).selectExpr("*", reached), series)
+    measured = with_measures(rows.selectExpr("*", reached), series)
     return series.own(measured).where("reached").selectExpr(*_OUTPUT, "bar_changed")
-
-
-def _lead_in(earlier: DataFrame) -> DataFrame:
-    return top_rows(earlier, ["ticker"], "date DESC", REACH).drop("place")

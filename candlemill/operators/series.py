@@ -131,7 +131,10 @@ class Series:
         return rows.where("NOT borrowed")
 
     def with_last_seen(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Add to ``own`` rows the last non-null ``value`` on any preceding row of the whole series."""
+        """Add the last non-null ``value`` on any preceding row of the whole series.
+
+        Borrowed rows may only be present if they precede their segment and their ``value`` is right.
+        """
         pick = "min_by" if self.newest_first else "max_by"
         summary = f"{pick}({value}, IF(({value}) IS NULL, NULL, {self.order}))"
         return self._carry(rows, name, f"last({value}, true)", summary, "last(summary, true)", "coalesce({}, carried)")

@@ -2,7 +2,7 @@
 
 The rules are, in order: required columns, missing values, negative values and column types. Typed batches and CSV
 files are each reduced to one row of findings, from which the same expression words the errors. All batches are
-judged together by partial aggregation, so neither their number nor the size of one matters.
+checked together by partial aggregation, so neither their number nor the size of one matters.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ MESSAGES = {
     "missing_values": "Data contains missing values.",
     "non_negative": "Column '%s' contains negative values.",
     "column_types": "Column '%s' has incorrect data type. Expected: %s, Found: %s",
-    "unique_key": "Keys (date, ticker) that come more than once: %s",
+    "unique_key": "Rows that repeat a (date, ticker): %s",
     "readable": "The file cannot be loaded: %s",
 }
 
@@ -27,6 +27,13 @@ _BATCH_KEY = ("batch_id", *BAR_KEY)
 _NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 _HAS_KEY = "date IS NOT NULL AND ticker IS NOT NULL"
 
+# Grouping by (date, ticker) to find repeats would shuffle every row. Instead, a ticker's bars at one time of day
+# over 64 days form a block with one bit per day, and a block has repeats if it has more rows than bits set.
+_DAY_NO = "unix_date(CAST(date AS date))"
+_KEY_BLOCK = ("ticker", f"date - make_dt_interval({_DAY_NO} & 63) AS block_start")
+_DAY_BITS = f"bit_or(shiftleft(1L, {_DAY_NO} & 63)) FILTER (WHERE {_HAS_KEY})"
+_REPEATED_ROWS = f"count_if({_HAS_KEY}) - coalesce(bit_count({_DAY_BITS}), 0)"
+
 
 def batch_errors(batches: DataFrame) -> DataFrame:
     """One row per error of each batch, numbered by ``seq``. ``batches`` may have any columns beside ``batch_id``."""
@@ -46,25 +53,24 @@ def batch_errors(batches: DataFrame) -> DataFrame:
 def batch_verdicts(batches: DataFrame) -> DataFrame:
     """One row per batch: its counts of faults, whether it is ``accepted``, and the messages of its ``errors``."""
     require_bar_columns(batches)
-    negatives = [f"{name}_negative" for name in VALUES]
-    keys = aggregate(
-        batches,
-        _BATCH_KEY,
-        "count(*) AS row_count",
-        f"count_if({has_missing()}) AS missing_rows",
-        f"count_if({has_negative()}) AS negative_rows",
-        *(f"bool_or({name} < 0) AS {flag}" for name, flag in zip(VALUES, negatives)),
-    )
+    counts = {
+        "row_count": "count(*)",
+        "missing_rows": f"count_if({has_missing()})",
+        "negative_rows": f"count_if({has_negative()})",
+        "repeated_rows": _REPEATED_ROWS,
+    }
+    flags = {f"{name}_negative": f"bool_or({name} < 0)" for name in VALUES}
+    parts = aggregate(batches, ["batch_id", *_KEY_BLOCK], *(f"{how} AS {name}" for name, how in (counts | flags).items()))
     findings = aggregate(
-        keys,
+        parts,
         ["batch_id"],
-        *(f"sum({count}) AS {count}" for count in ("row_count", "missing_rows", "negative_rows")),
-        f"count_if(row_count > 1 AND {_HAS_KEY}) AS repeated_keys",
-        *(f"bool_or({flag}) AS {flag}" for flag in negatives),
+        *(f"sum({name}) AS {name}" for name in counts),
+        *(f"bool_or({name}) AS {name}" for name in flags),
     )
     return findings.selectExpr(
-        f"* EXCEPT ({', '.join(negatives)})",
-        "missing_rows + negative_rows + repeated_keys = 0 AS accepted",
+        "batch_id",
+        *counts,
+        "missing_rows + negative_rows + repeated_rows = 0 AS accepted",
         f"{_listed([*_value_rules(), _key_rule()])}.message AS errors",
     )
 
@@ -95,7 +101,7 @@ def accepted_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def gate(batches: DataFrame) -> DataFrame:
-    """Judge the batches and return the rows of the accepted ones."""
+    """Check the batches and return the rows of the accepted ones."""
     return accepted_rows(batches, staged(batch_verdicts(batches).select("batch_id", "accepted")))
 
 
@@ -106,8 +112,16 @@ def repeated_keys(batches: DataFrame) -> DataFrame:
     return keys.where("row_count > 1")
 
 
+def count_repeated_keys(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add to the ``verdicts`` the number of distinct ``repeated_keys``, looking only at batches that have some."""
+    suspects = batches.join(verdicts.where("repeated_rows > 0"), "batch_id", "left_semi").where(_HAS_KEY)
+    keys = aggregate(suspects, _BATCH_KEY, "count(*) AS copies").where("copies > 1")
+    counts = aggregate(keys, ["batch_id"], "count(*) AS repeated_keys")
+    return verdicts.join(counts, "batch_id", "left").fillna(0, "repeated_keys")
+
+
 def quarantine(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge rows instead of batches. Returns the rows to merge, and the faulty rows with a ``reason``.
+    """Check rows instead of batches. Returns the rows to merge, and the faulty rows with a ``reason``.
 
     Identical rows count once. Sound rows that still disagree on a key within their batch are all set aside.
     """
@@ -150,13 +164,14 @@ def file_errors(rows: DataFrame) -> DataFrame:
 
 def file_verdicts(rows: DataFrame) -> DataFrame:
     """One row per file in ``csv_rows``: whether it is ``accepted``, and the messages of its ``errors``."""
-    keys = aggregate(rows.where(_HAS_KEY), ["file_id", *BAR_KEY], "count(*) AS copies").where("copies > 1")
-    findings = file_findings(rows).join(aggregate(keys, ["file_id"], "count(*) AS repeated_keys"), "file_id", "left")
+    blocks = aggregate(rows, ["file_id", *_KEY_BLOCK], f"{_REPEATED_ROWS} AS repeats").where("repeats > 0")
+    repeats = aggregate(blocks, ["file_id"], "sum(repeats) AS repeated_rows")
+    findings = file_findings(rows).join(repeats, "file_id", "left")
     overflow = _error("volume_overflows", "readable", None, "'a volume does not fit in 64 bits'")
     broken_rules = _listed([*_rules(_file_types()), _key_rule(), overflow])
     errors = f"IF(status = 'ok', {broken_rules}, array({_error('true', 'readable', None, 'status')})).message"
-    judged = findings.selectExpr("file_id", "status", "row_count", f"{errors} AS errors")
-    return judged.selectExpr("*", "size(errors) = 0 AS accepted")
+    verdicts = findings.selectExpr("file_id", "status", "row_count", f"{errors} AS errors")
+    return verdicts.selectExpr("*", "size(errors) = 0 AS accepted")
 
 
 def loadable_bars(rows: DataFrame) -> DataFrame:
@@ -193,7 +208,7 @@ def _value_rules() -> list[str]:
 
 
 def _key_rule() -> str:
-    return _error("repeated_keys > 0", "unique_key", None, "repeated_keys")
+    return _error("repeated_rows > 0", "unique_key", None, "repeated_rows")
 
 
 def _error(condition: str, rule: str, column: str | None, *details: str) -> str:

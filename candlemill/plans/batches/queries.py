@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics.batches import column_profile, most_redelivered, overlap_by_day, preview, with_running_index
 from candlemill.jobs.loads import stage_batches
-from candlemill.operators.validation import batch_errors, repeated_keys
+from candlemill.operators.validation import batch_errors, count_repeated_keys, repeated_keys
 from candlemill.plans.common import empty_store, read
 from candlemill.sources.inputs import Inputs
 
 
 def batch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every batch's errors. The table is read with its own schema, so that columns and types are checked."""
-    return batch_errors(spark.read.parquet(Inputs(spark, data_dir).path("batch_bars")))
+    return batch_errors(Inputs(spark, data_dir).read_as_found("batch_bars"))
 
 
 def batch_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each batch as a whole, stage the accepted rows, and return the verdicts."""
-    return stage_batches(empty_store(spark), read(spark, data_dir, "batch_bars")).drop("errors")
+    batches = read(spark, data_dir, "batch_bars")
+    verdicts = count_repeated_keys(batches, stage_batches(empty_store(spark), batches))
+    return verdicts.select("batch_id", "row_count", "missing_rows", "negative_rows", "repeated_keys", "accepted")
 
 
 def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Inputs(spark, data_dir).read(name)
 
 
-def feed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The responses, the delivery log and the ticker universe."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.read("api_responses"), inputs.read("deliveries"), inputs.read("ticker_universe")
-
-
 def configured_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars of the tickers in the universe."""
     return configured(read(spark, data_dir, "stored_bars"), read(spark, data_dir, "ticker_universe"))

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.analytics.feed import fetch_counts, quota_usage, reconcile_sources, run_log, with_configured_flag
 from candlemill.jobs.loads import backfill, load_responses
 from candlemill.operators.validation import loadable_bars
-from candlemill.plans.common import feed_tables, read, seeded_store
+from candlemill.plans.common import read, seeded_store
 from candlemill.sources.csv_files import csv_rows
+from candlemill.sources.inputs import Inputs
 from candlemill.sources.responses import response_bars, response_statuses
 from candlemill.sources.scratch import staged
 
@@ -14,13 +15,13 @@ from candlemill.sources.scratch import staged
 def api_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and validate each delivery, upsert its bars into the history, and return the rebuilt metrics."""
     store = seeded_store(spark, data_dir)
-    load_responses(store, *feed_tables(spark, data_dir))
+    load_responses(store, *Inputs(spark, data_dir).feed())
     return store.rebuild_metrics()
 
 
 def fetch_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingestion: count each delivery's responses and records, and store nothing."""
-    return fetch_counts(*feed_tables(spark, data_dir))
+    return fetch_counts(*Inputs(spark, data_dir).feed())
 
 
 def payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +32,12 @@ def payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the configured tickers' responses into typed, stamped bars."""
-    return response_bars(*feed_tables(spark, data_dir))
+    return response_bars(*Inputs(spark, data_dir).feed())
 
 
 def delivery_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each delivery's outcome and how many bars it inserted, updated or left alone."""
-    responses, deliveries, universe = feed_tables(spark, data_dir)
+    responses, deliveries, universe = Inputs(spark, data_dir).feed()
     fetched = response_bars(responses, deliveries, universe)
     return run_log(read(spark, data_dir, "stored_bars"), fetched, responses, deliveries)
 

@@ -1,7 +1,7 @@
 """Hand-made CSV files, read into typed bars.
 
 Spark's CSV source binds columns by position and infers one schema for all files. Here every file has its own
-header and is judged alone, so the text is cut into cells with built-in functions and bound by name.
+header and is checked alone, so the text is cut into cells with built-in functions and bound by name.
 """
 
 from pyspark.sql import DataFrame, SparkSession

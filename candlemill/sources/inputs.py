@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import INPUT_SCHEMAS
-from candlemill.sources.filesystem import exists
 
 
 @dataclass(frozen=True)
@@ -19,14 +18,18 @@ class Inputs:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
 
-    def has(self, name: str) -> bool:
-        """Whether the table is there."""
-        return exists(self.spark, self.path(name))
-
     def read(self, name: str) -> DataFrame:
         """The table as it is now."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
+    def read_as_found(self, name: str) -> DataFrame:
+        """The table with the schema of its files, for validation to check against the declared one."""
+        return self.spark.read.parquet(self.path(name))
+
+    def feed(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The landed responses, the delivery log and the ticker universe."""
+        return self.read("api_responses"), self.read("deliveries"), self.read("ticker_universe")
+
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first. By default a trigger takes every new file."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])

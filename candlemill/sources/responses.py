@@ -45,12 +45,12 @@ def response_statuses(responses: DataFrame) -> DataFrame:
 def response_bars(responses: DataFrame, deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     """One bar per configured response and date, stamped with its delivery's clock reading.
 
-    A failed response gives no rows. An unreadable value gives null, which is left for validation to judge.
+    A failed response gives no rows. An unreadable value gives null, which is left for validation to find.
     """
     stamps = deliveries.selectExpr("delivery_id", "fetched_at AS curr_timestamp")
-    answered = configured(responses.where(f"NOT {_HTTP_ERROR}").drop("requested_at"), universe)
+    answered = configured(responses.where(f"NOT {_HTTP_ERROR}"), universe)
     # Dropping copies comes last, so that its shuffle also spreads the parsing evenly, however skewed the tickers.
-    unique = answered.join(stamps, "delivery_id", "left").distinct()
+    unique = answered.join(stamps, "delivery_id", "left").dropDuplicates(["response_id"])
     entries = (
         _decode(unique, ENTRY_MEMBERS.values())
         .selectExpr("*", "reverse(map_keys(series)) AS keys")

@@ -10,6 +10,7 @@ folder below the table's path, and counts only once Spark has marked it ``_SUCCE
 Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from candlemill.functions.relational import top_rows
 from candlemill.sources.filesystem import exists, finished_folders
 
+logger = logging.getLogger(__name__)
+
 FULL, PATCH, APPEND = "full", "patch", "append"
 MAX_PATCHES = 8
 
@@ -131,6 +134,7 @@ class Table:
             version = Version(version.number + 1, kind, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version.folder}")
+        logger.info("Wrote %s/%s", self.path, version.folder)
         self._schemas = {version.folder: rows.schema}
         return self._load([version])
 

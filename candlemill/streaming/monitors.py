@@ -9,7 +9,7 @@ from candlemill.analytics.feed import outages
 from candlemill.analytics.risk import ALERT_VOLATILITY, volatility_alerts
 from candlemill.functions.bars import has_missing, is_sound
 from candlemill.functions.relational import aggregate
-from candlemill.operators.metrics import bars_since, earliest_changes
+from candlemill.operators.metrics import earliest_changes
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_TYPES, METRIC_KEY, PRICES, VALUES
 from candlemill.sources.responses import classify
 from candlemill.sources.scratch import staged
@@ -86,12 +86,9 @@ def monitor_volatility(
         if not table.exists():
             table.create(volatility_alerts(closes.read(), threshold), label)
             return
-        starts = staged(earliest_changes(batch))
-        fresh = volatility_alerts(staged(bars_since(closes.read(), starts)), threshold)
-        current, outdated = (
-            alerts.join(starts, "ticker").where("bar_time >= since").drop("since") for alerts in (fresh, table.read())
-        )
-        table.revise(staged(current), outdated, label)
+        starts = earliest_changes(batch)
+        outdated = table.read().join(starts, "ticker").where("bar_time >= since").drop("since")
+        table.revise(staged(volatility_alerts(closes.read(), threshold, starts)), outdated, label)
 
     return Monitor(on_each_trigger(bars.select(*BAR_KEY, "close"), handle, _checkpoint(table), schedule), table)
 
