@@ -20,9 +20,14 @@ def preview(batches: DataFrame, rows: int = 5) -> DataFrame:
 
 
 def with_running_index(batches: DataFrame) -> DataFrame:
-    """All rows with an ``index`` from 0, by ticker and newest date first."""
-    rest = map(F.asc_nulls_last, ("batch_id", *VALUES, "curr_timestamp"))
-    return number_rows(batches, [F.asc_nulls_last("ticker"), F.desc_nulls_last("date"), *rest], "index")
+    """All rows of a Parquet table with an ``index`` from 0, by ticker and newest date first.
+
+    Identical rows are told apart by their place in the files, which a retried task sees the same way. So even a
+    mass of copies is spread over many tasks.
+    """
+    rows = batches.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS origin")
+    rest = map(F.asc_nulls_last, ("batch_id", *VALUES, "curr_timestamp", "origin"))
+    return number_rows(rows, [F.asc_nulls_last("ticker"), F.desc_nulls_last("date"), *rest], "index").drop("origin")
 
 
 def column_profile(batches: DataFrame) -> DataFrame:

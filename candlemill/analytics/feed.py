@@ -28,7 +28,7 @@ def as_batches(fetched: DataFrame) -> DataFrame:
 def fetch_counts(responses: DataFrame, deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     """Per delivery, its configured responses, how many of them are skipped, and the records in the others."""
     counts = aggregate(
-        response_statuses(configured(responses, universe)),
+        configured(response_statuses(responses), universe),
         ["delivery_id"],
         "count(*) AS response_count",
         "count_if(status != 'ok') AS skipped_count",
@@ -42,7 +42,7 @@ def run_log(history: DataFrame, fetched: DataFrame, responses: DataFrame, delive
     """Per delivery, its outcome and how many of its ``fetched`` bars it inserted, updated or left alone."""
     batches = staged(as_batches(fetched))
     verdicts = staged(batch_verdicts(batches).drop("errors"))
-    effects = aggregate(bar_effects(history, accepted_rows(batches, verdicts)), ["batch_id"], *EFFECT_COUNTS)
+    effects = aggregate(bar_effects(history, staged(accepted_rows(batches, verdicts))), ["batch_id"], *EFFECT_COUNTS)
     runs = verdicts.join(effects, "batch_id", "left").withColumnRenamed("batch_id", "delivery_id")
     outcome = """CASE WHEN row_count IS NULL THEN 'empty' WHEN missing_rows + negative_rows > 0 THEN 'invalid'
                       WHEN repeated_rows > 0 THEN 'repeated_key' ELSE 'applied' END"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.merge import changed_bars, overlay
 from candlemill.operators.metrics import bar_metrics, refreshed_metrics, zero_close_blockers
-from candlemill.schemas import BAR_KEY, BAR_TYPES, METRIC_KEY
+from candlemill.schemas import BAR_KEY, BAR_TYPES, MEASURES, METRIC_KEY
 from candlemill.sources.scratch import staged, staging_scope
 from candlemill.sources.tables import Table
 
@@ -39,26 +39,27 @@ class BarStore:
             return self.seed
         return self.spark.range(1).selectExpr(*(f"CAST(NULL AS {t}) AS {c}" for c, t in BAR_TYPES.items())).limit(0)
 
+    def bars_with_measures(self) -> DataFrame:
+        """The written bars beside their measures from the written metrics."""
+        measures = self.metrics.read().selectExpr("bar_time AS date", "ticker", *MEASURES)
+        return self.bars.read().join(measures, list(BAR_KEY))
+
     def upsert(self, accepted: DataFrame, label: str | None = None) -> None:
-        """Merge validated batches into the bar table. With no history and no rows, no table is created."""
+        """Merge validated batches into the bar table."""
         with staging_scope(self.spark):
-            self.put(changed_bars(self.history(), accepted), label)
+            self.put(staged(changed_bars(self.history(), accepted)), label)
 
     def put(self, changed: DataFrame, label: str | None = None) -> None:
-        """Write bars with unique keys over the history. Once the table exists, only they are written."""
-        if self.bars.exists():
+        """Write staged bars with unique keys over the history. Only the first write copies the seed as well."""
+        if self.seed is not None and not self.bars.exists():
+            self.bars.create(overlay(self.seed, changed), label)
+        elif not changed.isEmpty():
             self.bars.upsert(changed, label)
-            return
-        with staging_scope(self.spark):
-            changed = staged(changed)
-            if self.seed is not None:
-                self.bars.create(overlay(self.seed, changed), label)
-            elif not changed.isEmpty():
-                self.bars.create(changed, label)
 
     def rebuild_metrics(self) -> DataFrame:
         """Replace the metrics table from all history, ordered by ticker and newest bar first."""
-        return self.metrics.replace(bar_metrics(self.history(), ordered=True), next(reversed(self._bar_labels()), None))
+        labels = self._bar_labels()
+        return self.metrics.replace(bar_metrics(self.history(), ordered=True), labels[-1] if labels else None)
 
     def rebuild_metrics_strictly(self) -> DataFrame:
         """Rebuild the metrics only if no return divides by a zero close. Returns the bars that blocked it."""
@@ -80,11 +81,10 @@ class BarStore:
 
         They are patched for the bars written since, or rebuilt if the bar table was written as a whole.
         """
-        labels = self._bar_labels()
-        reflected = next((version.label for version in reversed(self.metrics.versions())), None)
-        if reflected not in labels:
+        labels, metrics = self._bar_labels(), self.metrics.newest()
+        if metrics is None or metrics.label not in labels:
             self.rebuild_metrics()
-        elif patches := self.bars.versions()[labels.index(reflected) + 1 :]:
+        elif patches := self.bars.versions()[labels.index(metrics.label) + 1 :]:
             with staging_scope(self.spark):
                 self.patch_metrics(self.bars.read_patches(patches).drop("withdrawn"), labels[-1])
 

@@ -22,14 +22,15 @@ MIN_SPREAD_SHARE = 0.25
 # The distance between the quartiles of a standard normal variable.
 NORMAL_QUARTILE_GAP = 1.349
 
-# Features on logarithms of the values. ``known`` is the ticker's latest stored day before the bar's; the jump is
-# taken from the nearer of its close and the one before, so that one bad stored close does not taint the next bar.
+# ``known`` describes the ticker's last two stored days before the bar's. A change is taken from the nearer of the
+# two, so that one bad stored bar does not taint the next.
+_CHANGE = """IF(abs(log_{0} - known.earlier_{0}) < abs(log_{0} - known.{0}),
+                log_{0} - known.earlier_{0}, log_{0} - known.{0})"""
 _FEATURES = {
-    "price_jump": """IF(abs(log_close - known.earlier) < abs(log_close - known.close),
-                        log_close - known.earlier, log_close - known.close) / sqrt(date_diff(bar_day, known.day))""",
+    "price_jump": f"{_CHANGE.format('close')} / sqrt(date_diff(bar_day, known.day))",
     "open_to_close": "log_close - log_open",
     "high_to_low": "log_high - log_low",
-    "volume_change": "log_volume - known.volume",
+    "volume_change": _CHANGE.format("volume"),
 }
 _OUTSIDE_RANGE = "greatest(log_open - log_high, log_close - log_high, log_low - log_open, log_low - log_close)"
 _LOGARITHMS = (
@@ -47,7 +48,8 @@ def score_bars(history: DataFrame, batches: DataFrame, threshold: float = ANOMAL
     days = staged(_history_days(history))
     incoming = batches.where(is_sound()).selectExpr("batch_id", *BAR_COLUMNS, TICKER_DAY[1], *_LOGARITHMS)
     market, profiles = _profiles(days)
-    described = incoming.join(_last_known(days, incoming).join(profiles, "ticker", "left"), ["ticker", "bar_day"])
+    context = _last_known(days, incoming).join(profiles, "ticker", "left")
+    described = incoming.join(context, ["ticker", "bar_day"], "left")
     normal = {name: _blend(name, *market[name]) for name in _FEATURES}
     distances = {name: f"abs({_FEATURES[name]} - {centre}) / {spread}" for name, (centre, spread) in normal.items()}
     excess = f"{threshold}D + {_OUTSIDE_RANGE} / {normal['high_to_low'][1]}"
@@ -66,9 +68,9 @@ def _history_days(history: DataFrame) -> DataFrame:
     """The features of each ticker's last sound bar per day, and the ``state`` that later bars are measured from."""
     last_bar = (f"max_by({name}, date) AS {name}" for name in VALUES)
     days = aggregate(priced(history).where(is_sound()), TICKER_DAY, *last_bar).selectExpr("*", *_LOGARITHMS)
-    state = f"struct(bar_day AS day, log_close AS close, lag(log_close) OVER ({BY_DAY}) AS earlier, log_volume AS volume)"
+    levels = (f"log_{name} AS {name}, lag(log_{name}) OVER ({BY_DAY}) AS earlier_{name}" for name in ("close", "volume"))
     return (
-        days.selectExpr("*", f"{state} AS state")
+        days.selectExpr("*", f"struct(bar_day AS day, {', '.join(levels)}) AS state")
         .selectExpr("*", f"lag(state) OVER ({BY_DAY}) AS known")
         .selectExpr("ticker", "bar_day", "state", *(f"{formula} AS {name}" for name, formula in _FEATURES.items()))
     )

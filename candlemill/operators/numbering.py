@@ -13,15 +13,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Add the column ``name``, which runs from 0 without gaps in ``order``.
 
     Rows are sorted by range and numbered within each range; the sizes of the earlier ranges, one row per
-    partition, give the offsets. A tie-breaker lets even a mass of identical rows span several ranges.
+    partition, give the offsets. Rows that tie in ``order`` share a range, so it should tell them apart.
     """
-    keys = [*order, "tie_breaker"]
-    ranges = rows.selectExpr("*", "monotonically_increasing_id() AS tie_breaker").repartitionByRange(*keys)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds are drawn anew by every job, so the sorted rows are fixed before they are counted.
     ranked = staged(
-        ranges.sortWithinPartitions(*keys).selectExpr(
-            "* EXCEPT (tie_breaker)", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS serial_no"
-        )
+        ranges.selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS serial_no")
     )
     offsets = aggregate(ranked, ["range_no"], "count(*) AS size", "min(serial_no) AS first_serial_no").selectExpr(
         "range_no", "sum(size) OVER (ORDER BY range_no) - size - first_serial_no AS shift"

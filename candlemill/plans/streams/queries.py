@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.plans.common import empty_store, seeded_store
-from candlemill.schemas import BAR_KEY, MEASURES
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.scratch import scratch_folder
 from candlemill.streaming import loads, monitors
@@ -20,8 +19,7 @@ def late_corrections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply re-delivered, late and restated bars of any age, and return the bars with their measures."""
     store = seeded_store(spark, data_dir)
     loads.stream_batches(store, Inputs(spark, data_dir).stream("batch_bars")).awaitTermination()
-    measures = store.metrics.read().selectExpr("bar_time AS date", "ticker", *MEASURES)
-    return store.bars.read().join(measures, list(BAR_KEY))
+    return store.bars_with_measures()
 
 
 def csv_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:

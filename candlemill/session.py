@@ -1,11 +1,8 @@
 """A Spark session with settings that suit these jobs. The library works with any other session too."""
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.app.name": "candlemill",
-    "spark.ui.enabled": "false",
     # Let adaptive execution split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams here never forget a key, so their state belongs on disk and not on the heap.
@@ -17,8 +14,10 @@ DEFAULTS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` override the cluster's configuration, which overrides ``DEFAULTS``."""
-    # The cluster's configuration is only visible once the JVM runs, and memory settings only count before that.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
-    chosen = DEFAULTS | dict(SparkConf().getAll()) | (settings or {})
-    return SparkSession.builder.config(map=chosen).getOrCreate()
+    """Start a session without a web page. ``DEFAULTS`` fill in what neither ``settings`` nor the cluster set."""
+    spark = SparkSession.builder.config(map={"spark.ui.enabled": "false"} | (settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -16,6 +16,14 @@ TABLE_SETTING = "spark.candlemill.jdbc.table"
 DEFAULT_TABLE = "raw_data"
 ROWS_PER_CALL = 10_000
 
+# Large pages and log buffers, without which the embedded database takes nearly twice as long for a bulk load.
+EMBEDDED_SETTINGS = {
+    "derby.storage.pageSize": 32_768,
+    "derby.storage.logBufferSize": 4_000_000,
+    "derby.storage.logSwitchInterval": 32_000_000,
+    "derby.storage.checkpointInterval": 128_000_000,
+}
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -43,7 +51,8 @@ class DatabaseTable:
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
         system.mkdirs(folder)
         path = folder.toUri().getPath()
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
+        for key, value in (EMBEDDED_SETTINGS | {"derby.stream.error.file": f"{path}/derby.log"}).items():
+            spark._jvm.System.getProperties().putIfAbsent(key, str(value))
         return cls(f"jdbc:derby:{path}/bars;create=true", name)
 
     def replace(self, bars: DataFrame) -> None:

@@ -1,9 +1,16 @@
 """Looks at folders through Hadoop's file system API, so that any location Spark can read will do."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A pattern that matches exactly ``path``. Spark reads every path as a pattern, but writes to it as it stands."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path within it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -16,7 +23,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path`` that a Spark write has completed."""
-    system, markers = locate(spark, f"{path}/*/_SUCCESS")
-    return [status.getPath().getParent().getName() for status in system.globStatus(markers) or ()]
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly below ``path``; none if it is absent."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]

@@ -15,11 +15,6 @@ ENTRY_MEMBERS = {"open": "1. open", "high": "2. high", "low": "3. low", "close":
 _ENVELOPE = ("response_id", "delivery_id", "ticker", "requested_at")
 _HTTP_ERROR = "(http_status IS NULL OR http_status BETWEEN 400 AND 599)"
 
-# Spark's JSON reader keeps every entry of a repeated key; of those, only the last one counts.
-_LAST_ENTRIES = """CASE WHEN size(array_distinct(keys)) = size(keys) THEN map_entries(series)
-                        ELSE filter(reverse(map_entries(series)), (entry, i) -> array_position(keys, entry.key) = i + 1)
-                   END"""
-
 
 def configured(rows: DataFrame, universe: DataFrame) -> DataFrame:
     """Keep the rows whose ticker is in ``universe``, matched exactly."""
@@ -48,14 +43,13 @@ def response_bars(responses: DataFrame, deliveries: DataFrame, universe: DataFra
     A failed response gives no rows. An unreadable value gives null, which is left for validation to find.
     """
     stamps = deliveries.selectExpr("delivery_id", "fetched_at AS curr_timestamp")
-    answered = configured(responses.where(f"NOT {_HTTP_ERROR}"), universe)
-    # Dropping copies comes last, so that its shuffle also spreads the parsing evenly, however skewed the tickers.
-    unique = answered.join(stamps, "delivery_id", "left").dropDuplicates(["response_id"])
-    entries = (
-        _decode(unique, ENTRY_MEMBERS.values())
-        .selectExpr("*", "reverse(map_keys(series)) AS keys")
-        .selectExpr("response_id", "delivery_id", "ticker", "curr_timestamp", f"inline({_LAST_ENTRIES})")
-    )
+    requests = configured(responses.selectExpr("response_id", "delivery_id", "ticker").distinct(), universe)
+    answers = responses.where(f"NOT {_HTTP_ERROR}").selectExpr("response_id", "http_status", "body")
+    # The lookups run on ids alone, so bodies are shuffled once, by response, which also spreads the parsing evenly.
+    # They compress so well that, without the hint, Spark would take them for small enough to broadcast.
+    stamped = requests.join(stamps, "delivery_id", "left").hint("merge")
+    unique = answers.dropDuplicates(["response_id"]).join(stamped, "response_id")
+    entries = _last_entries(_decode(unique, ENTRY_MEMBERS.values()))
     cells = {name: f"value.`{member}`" for name, member in ENTRY_MEMBERS.items()}
     return compute_once(
         entries,
@@ -94,6 +88,14 @@ def _decode(responses: DataFrame, members: Collection[str]) -> DataFrame:
     )
 
 
+def _last_entries(decoded: DataFrame) -> DataFrame:
+    """One row per ``key`` and ``value`` of each series. The JSON reader keeps repeated keys; the last one counts."""
+    numbered = "transform(map_entries(series), (entry, place) -> struct(entry.key AS key, place, entry))"
+    by_key = f"IF(size(array_distinct(map_keys(series))) < size(series), sort_array({numbered}), NULL) AS by_key"
+    last = "filter(by_key, (item, place) -> NOT item.key <=> get(by_key, place + 1).key).entry"
+    return decoded.selectExpr("*", by_key).selectExpr("*", f"inline(coalesce({last}, map_entries(series)))")
+
+
 def _parse(wrapped: str, series_type: str) -> str:
     schema = f"bodies array<struct<`{SERIES_MEMBER}`: {series_type}>>, complete boolean, unfit string"
     return f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unfit'))"

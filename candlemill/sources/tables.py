@@ -12,7 +12,7 @@ Nothing is ever deleted, and a table has one writer at a time.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.functions.relational import top_rows
-from candlemill.sources.filesystem import exists, finished_folders
+from candlemill.sources.filesystem import exists, literal, names_in
 
 logger = logging.getLogger(__name__)
 
@@ -45,9 +45,9 @@ class Version:
 
 
 class Table:
-    """A written table. Writes return the rows that they wrote, as read back.
+    """A written table. ``create``, ``replace`` and ``append`` return their rows as read back.
 
-    A write with the same label as the newest version is a replay, and writes nothing.
+    An append or a patch with the label of the newest version is a replay, and writes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -58,18 +58,24 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The versions that make up the table now, oldest first. Folders with lower numbers are obsolete."""
-        names = (_FOLDER_NAME.fullmatch(name) for name in finished_folders(self.spark, self.path))
-        found = sorted(Version(int(name[1]), name[2], name[3]) for name in names if name)
-        start = max((place for place, version in enumerate(found) if version.kind == FULL), default=0)
-        return found[start:]
+        live = []
+        for version in self._finished():
+            live.append(version)
+            if version.kind == FULL:
+                break
+        return live[::-1]
+
+    def newest(self) -> Version | None:
+        """The last completed write."""
+        return next(self._finished(), None)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.versions())
+        return self.newest() is not None
 
     def ends_with(self, label: str | None) -> bool:
         """Whether the newest version carries ``label``."""
-        return label is not None and [version.label for version in self.versions()[-1:]] == [label]
+        return label is not None and (newest := self.newest()) is not None and newest.label == label
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -103,14 +109,14 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key."""
-        return self._write(rows, APPEND, label)
+        return self._load([self.newest()]) if self.ends_with(label) else self._write(rows, APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put ``rows`` in the place of those with the same key, writing nothing else."""
+        """Put ``rows`` in the place of those with the same key, writing nothing else. Creates an absent table."""
         if self.exists():
             self._patch(rows.selectExpr("*", "false AS withdrawn"), label)
         else:
-            self.replace(rows, label)
+            self.create(rows, label)
 
     def revise(self, rows: DataFrame, outdated: DataFrame, label: str | None = None) -> None:
         """Exchange the table's ``outdated`` rows for ``rows``, writing only what differs."""
@@ -125,13 +131,15 @@ class Table:
             self.replace(self.read())
         self._write(rows, PATCH, label)
 
+    def _begun(self) -> list[Version]:
+        names = (_FOLDER_NAME.fullmatch(name) for name in names_in(self.spark, self.path))
+        return sorted((Version(int(name[1]), name[2], name[3]) for name in names if name), reverse=True)
+
+    def _finished(self) -> Iterator[Version]:
+        return (version for version in self._begun() if exists(self.spark, f"{self.path}/{version.folder}/_SUCCESS"))
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        newest = self.versions()[-1:]
-        if newest and label is not None and newest[0].label == label:
-            return self._load(newest)
-        version = Version(newest[0].number + 1 if newest else 1, kind, label)
-        while exists(self.spark, f"{self.path}/{version.folder}"):
-            version = Version(version.number + 1, kind, label)
+        version = Version(max((begun.number for begun in self._begun()), default=0) + 1, kind, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version.folder}")
         logger.info("Wrote %s/%s", self.path, version.folder)
@@ -142,4 +150,4 @@ class Table:
         reader = self.spark.read
         if schema := self._schemas.get(versions[-1].folder):
             reader = reader.schema(schema)
-        return reader.parquet(*(f"{self.path}/{version.folder}" for version in versions))
+        return reader.parquet(*(f"{literal(self.path)}/{version.folder}" for version in versions))

@@ -5,6 +5,7 @@ import pytest
 
 from candlemill.operators.series import SEGMENT_ROWS_SETTING
 from candlemill.session import build_session
+from tests.awkward import write_tables
 from tests.support import setting
 
 
@@ -31,6 +32,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder, seed=1)
+    return folder
+
+
 @pytest.fixture
 def short_segments(spark):
     """Cut every series of a few dozen rows, as only a huge one would be otherwise."""

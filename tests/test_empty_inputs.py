@@ -1,0 +1,20 @@
+import pytest
+
+from candlemill.plans.catalog import named_queries
+from candlemill.schemas import INPUT_SCHEMAS
+from tests.support import land
+
+QUERIES = named_queries()
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_SCHEMAS:
+        land(folder, name, [])
+    return folder
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(spark, empty_folder, name):
+    assert QUERIES[name](spark, str(empty_folder)).collect() == []
