@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.bars import is_sound
 from candlemill.functions.relational import aggregate
-from candlemill.operators.daily import BY_DAY, TICKER_DAY, priced
+from candlemill.operators.daily import BAR_DAY, BY_DAY, TICKER_DAY, priced
 from candlemill.schemas import BAR_COLUMNS, PRICES, VALUES
 from candlemill.sources.scratch import staged
 
@@ -21,6 +21,8 @@ MARKET_DAYS = 20
 MIN_SPREAD_SHARE = 0.25
 # The distance between the quartiles of a standard normal variable.
 NORMAL_QUARTILE_GAP = 1.349
+# The incoming bars of one ticker and day look up their history in up to this many tasks.
+SALTS = 64
 
 # ``known`` describes the ticker's last two stored days before the bar's. A change is taken from the nearer of the
 # two, so that one bad stored bar does not taint the next.
@@ -46,10 +48,11 @@ def score_bars(history: DataFrame, batches: DataFrame, threshold: float = ANOMAL
     An open or close outside the bar's own range cannot be right, and always scores above ``threshold``.
     """
     days = staged(_history_days(history))
-    incoming = batches.where(is_sound()).selectExpr("batch_id", *BAR_COLUMNS, TICKER_DAY[1], *_LOGARITHMS)
+    salt = f"pmod(xxhash64(batch_id, date), {SALTS}) AS salt"
+    incoming = batches.where(is_sound()).selectExpr("batch_id", *BAR_COLUMNS, BAR_DAY, salt, *_LOGARITHMS)
     market, profiles = _profiles(days)
     context = _last_known(days, incoming).join(profiles, "ticker", "left")
-    described = incoming.join(context, ["ticker", "bar_day"], "left")
+    described = incoming.join(context, ["ticker", "bar_day", "salt"], "left")
     normal = {name: _blend(name, *market[name]) for name in _FEATURES}
     distances = {name: f"abs({_FEATURES[name]} - {centre}) / {spread}" for name, (centre, spread) in normal.items()}
     excess = f"{threshold}D + {_OUTSIDE_RANGE} / {normal['high_to_low'][1]}"
@@ -78,7 +81,7 @@ def _history_days(history: DataFrame) -> DataFrame:
 
 def _last_known(days: DataFrame, incoming: DataFrame) -> DataFrame:
     """For each ticker and day that has incoming bars, the state of the latest stored day before it."""
-    wanted = incoming.select("ticker", "bar_day").distinct()
+    wanted = incoming.select("ticker", "bar_day", "salt").distinct()
     timeline = days.select("ticker", "bar_day", "state").unionByName(wanted, allowMissingColumns=True)
     return timeline.selectExpr("*", f"last(state, true) OVER ({_EARLIER_DAYS}) AS known").where("state IS NULL")
 

@@ -10,7 +10,8 @@ from candlemill.functions.bars import is_finite, simple_return
 from candlemill.functions.relational import aggregate
 
 BY_DAY = "PARTITION BY ticker ORDER BY bar_day"
-TICKER_DAY = ("ticker", "CAST(date AS date) AS bar_day")
+BAR_DAY = "CAST(date AS date) AS bar_day"
+TICKER_DAY = ("ticker", BAR_DAY)
 
 
 def priced(bars: DataFrame) -> DataFrame:

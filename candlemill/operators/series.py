@@ -110,11 +110,14 @@ class Series:
             further = f"passed + {1 << bit}"
             step = f"IF(get(cuts, {further} - 1).start <= {order}, {further}, passed)"
             placed = placed.withColumn("passed", F.expr(step))
-        shifts = f"""CASE WHEN {order} >= get(cuts, passed).lead_in THEN array(0, 1)
-                          WHEN {order} < get(cuts, passed - 1).lead_out THEN array(0, -1)
-                          ELSE array(0) END"""
-        copies = placed.selectExpr("*", "IF(cuts IS NULL, 0, passed + 1) AS home", f"explode({shifts}) AS shift")
-        return copies.selectExpr(*columns, f"{self._direction} * (home + shift) AS segment", "shift != 0 AS borrowed")
+        home, following, preceding = (f"{self._direction} * (passed + {number})" for number in (1, 2, 0))
+        # As a generator's output, the segment stops filters from being pushed into the steps of the search.
+        segments = f"""CASE WHEN cuts IS NULL THEN array(0)
+                            WHEN {order} >= get(cuts, passed).lead_in THEN array({home}, {following})
+                            WHEN {order} < get(cuts, passed - 1).lead_out THEN array({home}, {preceding})
+                            ELSE array({home}) END"""
+        copies = placed.selectExpr(*columns, f"posexplode({segments}) AS (copy_no, segment)")
+        return copies.selectExpr(*columns, "segment", "copy_no > 0 AS borrowed")
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that describe a whole series once per segment, to be joined on ``partition``."""

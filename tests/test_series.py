@@ -38,6 +38,17 @@ def test_running_values_cross_many_segments(rows, short_segments):
         assert row.mark == (500 if row.place > 500 else 1 if row.place > 1 else None)
 
 
+def test_thousands_of_cuts_keep_the_plan_small(spark, capsys):
+    rows = spark.range(20_000).selectExpr("id DIV 19000 AS key", "id AS time")
+    with setting(spark, SEGMENT_ROWS_SETTING, 2):
+        series = Series.plan(rows, ["key"], "time", lookahead=1)
+    counted = series.with_rows_seen(series.own(series.split(rows)), "seen")
+    counted.explain()
+    assert series.most_cuts > 8192
+    assert len(capsys.readouterr().out) < 20_000
+    assert counted.where("seen = time % 19000").count() == 20_000
+
+
 def test_a_crowded_series_is_cut_evenly(spark):
     rows = spark.range(300_000).selectExpr("IF(id < 200000, -1, id DIV 100) AS key", "id * id * id AS time")
     series = Series.plan(rows, ["key"], "time", lookback=10)
