@@ -7,7 +7,10 @@ from candlemill.functions.relational import aggregate, top_rows
 from candlemill.operators.merge import EFFECT_COUNTS, bar_effects
 from candlemill.operators.numbering import number_rows
 from candlemill.operators.sketches import approximate_counts
+from candlemill.operators.validation import accepted_rows, file_verdicts
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, VALUES
+from candlemill.sources.csv_files import csv_rows
+from candlemill.sources.scratch import staged
 
 # Distinct counts use 2 ** 14 registers, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -49,6 +52,16 @@ def age_profile(history: DataFrame, accepted: DataFrame) -> DataFrame:
     return aggregate(bar_effects(history, accepted), [age], *EFFECT_COUNTS)
 
 
+def file_run_log(history: DataFrame, files: DataFrame) -> DataFrame:
+    """Per CSV file, why it is rejected, or else how many bars it inserts, updates or leaves alone."""
+    rows = staged(csv_rows(files))
+    verdicts = staged(file_verdicts(rows))
+    effects = bar_effects(history, staged(accepted_rows(rows, verdicts, "file_id")))
+    counts = aggregate(effects, ["batch_id AS file_id"], *EFFECT_COUNTS)
+    outcomes = verdicts.selectExpr("file_id", "row_count", "accepted", "get(errors, 0) AS first_error")
+    return outcomes.join(counts, "file_id", "left").fillna(0)
+
+
 def overlap_by_day(batches: DataFrame) -> DataFrame:
     """Estimated distinct tickers and bars per fetch day, and distinct bars so far.
 

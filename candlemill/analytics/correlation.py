@@ -94,7 +94,7 @@ def correlated_groups(
 ) -> DataFrame:
     """Each ticker's group under chains of correlations of ``threshold`` or more.
 
-    The search is exhaustive up to about 250,000 tickers. Beyond that it hashes, and loses a link with at most
+    The search is exhaustive up to about 500,000 tickers. Beyond that it hashes, and loses a link with at most
     ``miss_chance``; 0 keeps it exhaustive at any size.
     """
     vectors, count = return_vectors(bars)

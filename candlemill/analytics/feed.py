@@ -10,7 +10,10 @@ from candlemill.schemas import BAR_COLUMNS, BAR_KEY, VALUES
 from candlemill.sources.responses import configured, response_statuses
 from candlemill.sources.scratch import staged
 
+# The service's terms: requests per account and day, and bars in a compact answer.
 DAILY_REQUEST_LIMIT = 25
+COMPACT_BARS = 100
+
 OUTAGE_GAP_HOURS = 25
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.analytics.feed import with_configured_flag
+from candlemill.analytics.feed import COMPACT_BARS, DAILY_REQUEST_LIMIT, with_configured_flag
 from candlemill.functions.bars import has_missing
 from candlemill.functions.frames import deviation_of, frame, mean_of
 from candlemill.functions.relational import aggregate, any_of, compute_once
 from candlemill.operators.calendar import TradingCalendar
 from candlemill.operators.daily import BY_DAY, TICKER_DAY, day_closes
 from candlemill.operators.metrics import ticker_series, with_returns
+from candlemill.operators.numbering import number_rows
 from candlemill.schemas import BAR_KEY, PRICES, VALUES
 
 # The usual ratios of share splits and reverse splits, and how far a price jump may be from one of them.
@@ -61,6 +62,28 @@ def missing_day_runs(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     ).drop("filled")
 
 
+def requests_needed(bars: DataFrame, universe: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """The requests that would complete the configured tickers' histories up to the newest stored day.
+
+    A ``compact`` request will do if every missing trading day is among the last 100; a ticker without bars needs a
+    ``full`` one. Those tickers get the first places, then those that miss most, and the service's daily limit
+    spreads the places over days.
+    """
+    gaps = aggregate(
+        missing_day_runs(bars, calendar), ["ticker"], "sum(missing_days) AS gap_days", "min(gap_start) AS first_gap"
+    )
+    since_gap = f"{calendar.count_through('CAST(last_bar_time AS date)')} - {calendar.count_before('first_gap')}"
+    is_recent = f"days_behind + IF(first_gap IS NULL, 0, {since_gap}) <= {COMPACT_BARS}"
+    tickers = freshness(bars, universe, calendar).where("configured").join(gaps, "ticker", "left")
+    needs = tickers.selectExpr(
+        "ticker",
+        "days_behind + coalesce(gap_days, 0) AS missing_days",
+        f"IF({is_recent}, 'compact', 'full') AS output_size",
+    )
+    queue = number_rows(needs.where("NOT missing_days <=> 0"), [F.desc_nulls_first("missing_days"), "ticker"], "ahead")
+    return queue.selectExpr(*needs.columns, "ahead + 1 AS place", f"ahead DIV {DAILY_REQUEST_LIMIT} + 1 AS day_no")
+
+
 def consistency_faults(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """One row per bar and ``rule`` that it breaks."""
     rules = {

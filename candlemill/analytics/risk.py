@@ -50,7 +50,9 @@ def weighted_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     return rows.selectExpr("ticker", "date AS bar_time", "daily_return", "sqrt(variance) AS ewma_volatility")
 
 
-def volatility_alerts(bars: DataFrame, threshold: float = ALERT_VOLATILITY, starts: DataFrame | None = None) -> DataFrame:
+def volatility_alerts(
+    bars: DataFrame, threshold: float = ALERT_VOLATILITY, starts: DataFrame | None = None
+) -> DataFrame:
     """The bars on which a ticker's 7-bar return volatility rises above ``threshold``.
 
     With ``starts``, only the tickers in it are looked at, each from its time ``since`` on.
@@ -100,7 +102,9 @@ def monthly_ranking(bars: DataFrame) -> DataFrame:
     numbered = number_rows(ranked, ["month_start", "level", "ticker"], "number")
     sizes = aggregate(numbered, ["month_start"], "min(number) AS first_number", "count(*) AS size")
     return numbered.join(F.broadcast(sizes), "month_start").selectExpr(
-        *months.columns, "number - first_number + 1 AS place", "int(1 + 10 * (number - first_number) DIV size) AS decile"
+        *months.columns,
+        "number - first_number + 1 AS place",
+        "int(1 + 10 * (number - first_number) DIV size) AS decile",
     )
 
 

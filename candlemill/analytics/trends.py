@@ -32,8 +32,8 @@ def resample(bars: DataFrame) -> DataFrame:
 def volume_weighted_prices(bars: DataFrame, size: int = 10) -> DataFrame:
     """Each bar's volume-weighted average price over its last ``size`` bars. Incomplete bars add nothing."""
     series = ticker_series(bars, lookback=size - 1)
-    weighted = bars.selectExpr(
-        "ticker", "date", f"{AVERAGE_PRICE} * volume AS turnover", f"IF({AVERAGE_PRICE} IS NULL, NULL, volume) AS shares"
+    weighted = bars.selectExpr("*", f"{AVERAGE_PRICE} AS price").selectExpr(
+        "ticker", "date", "price * volume AS turnover", "IF(price IS NULL, NULL, volume) AS shares"
     )
     rows = series.split(weighted).selectExpr("*", *series.lagged("turnover", size), *series.lagged("shares", size))
     shares = frame("shares", size)
@@ -105,9 +105,7 @@ def market_phases(bars: DataFrame, fall: float = 0.8, rise: float = 1.2) -> Data
             struct(state.ended AS ended, struct(state.now.start_day AS start_day, day.bar_day AS end_day,
                                                 state.now.day_count + 1 AS day_count, {extreme} AS extreme) AS now)),
         state -> array_append(state.ended, state.now))"""
-    # Partitioning first spares Spark from shuffling partial lists.
-    closes = day_closes(bars).repartition("ticker")
-    tickers = aggregate(closes, ["ticker"], "sort_array(collect_list(struct(bar_day, close))) AS days")
+    tickers = aggregate(day_closes(bars), ["ticker"], "sort_array(collect_list(struct(bar_day, close))) AS days")
     return tickers.selectExpr("ticker", f"posexplode({phases}) AS (earlier, phase)").selectExpr(
         "ticker",
         "earlier + 1 AS phase_no",

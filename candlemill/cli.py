@@ -29,6 +29,7 @@ _OPTIONS = {
     "--store": {"required": True, "help": "folder of the written tables"},
     "--seed": {"help": "Parquet bars that the history starts from while the store has no bar table"},
     "--folder": {"required": True, "help": "folder of CSV files"},
+    "--time-format": {"help": "Spark datetime pattern of times that are not ISO, such as dd.MM.yyyy"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "--strict": {"action": "store_true", "help": "keep the old metrics and fail if a return divides by a zero close"},
     "--every": {"type": int, "default": Schedule.every, "help": "length of the interval (default: %(default)s)"},
@@ -53,7 +54,7 @@ def ingest_api(spark: SparkSession, args: argparse.Namespace) -> int:
 def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a folder of CSV files, oldest first, then rebuild the metrics."""
     store = _store(spark, args)
-    loads.load_csv_files(store, read_folder(spark, args.folder))
+    loads.load_csv_files(store, read_folder(spark, args.folder), time_format=args.time_format)
     return _rebuild(store, args)
 
 
@@ -96,7 +97,7 @@ def watch_batches(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep bars and metrics current as CSV files are dropped into a folder."""
-    watch_csv_folder(_store(spark, args), args.folder, args.schedule).awaitTermination()
+    watch_csv_folder(_store(spark, args), args.folder, args.schedule, args.time_format).awaitTermination()
 
 
 def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,14 +122,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 COMMANDS: dict[Command, tuple[str, ...]] = {
     ingest_api: ("--inputs", *_STORE, "--strict"),
-    ingest_csv: ("--folder", *_STORE, "--strict"),
+    ingest_csv: ("--folder", "--time-format", *_STORE, "--strict"),
     ingest_batches: ("--inputs", *_STORE, "--strict"),
     backfill: ("--inputs", *_STORE),
     rebuild_metrics: (*_STORE, "--strict"),
     count_fetches: ("--inputs",),
     watch_api: ("--inputs", *_STORE, *_SCHEDULE),
     watch_batches: ("--inputs", *_STORE, *_SCHEDULE),
-    watch_csv: ("--folder", *_STORE, *_SCHEDULE),
+    watch_csv: ("--folder", "--time-format", *_STORE, *_SCHEDULE),
     export_csv: ("--folder", *_STORE),
     export_database: ("--url", "--table", "--properties", *_STORE),
     query: ("name", "--inputs", "--output"),

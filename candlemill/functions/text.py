@@ -19,6 +19,19 @@ def parse_integer(text: str) -> str:
     return f"try_cast({text} AS bigint)"
 
 
-def parse_time(text: str) -> str:
-    """An ISO date, optionally followed by a space or ``T`` and a time without a zone."""
-    return rf"IF({text} RLIKE r'^{_ISO_TIME}\z', try_cast({text} AS timestamp_ntz), NULL)"
+def parse_time(text: str, pattern: str | None = None) -> str:
+    """A time without a zone, in a Spark datetime ``pattern`` such as ``dd.MM.yyyy``.
+
+    Without a pattern, or where it does not fit: an ISO date, optionally followed by a space or ``T`` and a time.
+    """
+    iso = rf"IF({text} RLIKE r'^{_ISO_TIME}\z', try_cast({text} AS timestamp_ntz), NULL)"
+    if pattern is None:
+        return iso
+    # Unlike to_timestamp_ntz, this gives null instead of an error in ANSI mode.
+    options = f"map('timestampNTZFormat', {quoted(pattern)})"
+    return f"coalesce(from_json(to_json(named_struct('time', {text})), 'time timestamp_ntz', {options}).time, {iso})"
+
+
+def quoted(text: str) -> str:
+    """``text`` as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

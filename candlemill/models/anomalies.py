@@ -71,7 +71,9 @@ def _history_days(history: DataFrame) -> DataFrame:
     """The features of each ticker's last sound bar per day, and the ``state`` that later bars are measured from."""
     last_bar = (f"max_by({name}, date) AS {name}" for name in VALUES)
     days = aggregate(priced(history).where(is_sound()), TICKER_DAY, *last_bar).selectExpr("*", *_LOGARITHMS)
-    levels = (f"log_{name} AS {name}, lag(log_{name}) OVER ({BY_DAY}) AS earlier_{name}" for name in ("close", "volume"))
+    levels = (
+        f"log_{name} AS {name}, lag(log_{name}) OVER ({BY_DAY}) AS earlier_{name}" for name in ("close", "volume")
+    )
     return (
         days.selectExpr("*", f"struct(bar_day AS day, {', '.join(levels)}) AS state")
         .selectExpr("*", f"lag(state) OVER ({BY_DAY}) AS known")

@@ -41,7 +41,9 @@ def assign_clusters(features: DataFrame, count: int) -> DataFrame:
     moments = features.selectExpr(
         *(f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in FEATURES)
     ).first()
-    scaled = (f"({name} - ({mean}D)) / {spread}D" if spread else "0D" for name, (mean, spread) in zip(FEATURES, moments))
+    scaled = (
+        f"({name} - ({mean}D)) / {spread}D" if spread else "0D" for name, (mean, spread) in zip(FEATURES, moments)
+    )
     points = features.selectExpr("*", *(f"{value} AS {axis}" for value, axis in zip(scaled, "xy")))
     cell = [f"floor(asinh({axis}) * {GRID_DENSITY})" for axis in "xy"]
     grid = np.array([row[2:] for row in aggregate(points, cell, "avg(x)", "avg(y)", "count(*)").collect()])

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.relational import aggregate
 from candlemill.sources.scratch import staged
@@ -47,7 +48,7 @@ def component_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndar
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = rows.join(labels.toDF(column, "label"), column, "left")
-    return joined.selectExpr(*(f"coalesce(label, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return joined.withColumn(column, F.coalesce("label", column)).selectExpr(*rows.columns)
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,18 @@ def priced(bars: DataFrame) -> DataFrame:
 
 
 def day_closes(bars: DataFrame) -> DataFrame:
-    """Each ticker's last finite, positive ``close`` of every ``bar_day`` that has one."""
-    return aggregate(priced(bars), TICKER_DAY, "max_by(close, date) AS close")
+    """Each ticker's last finite, positive ``close`` of every ``bar_day`` that has one.
+
+    A bar at midnight is its day's only one at that time, so it skips the aggregation and is shuffled just once.
+    """
+    rows = priced(bars).selectExpr(*TICKER_DAY, "date", "close")
+    at_midnight = "date = CAST(bar_day AS timestamp_ntz)"
+    later = aggregate(
+        rows.where(f"NOT {at_midnight}"), ["ticker", "bar_day"], "max(date) AS date", "max_by(close, date) AS close"
+    )
+    candidates = rows.where(at_midnight).unionByName(later)
+    closes = candidates.selectExpr("*", f"lead(bar_day) OVER ({BY_DAY}, date) <=> bar_day AS is_followed")
+    return closes.where("NOT is_followed").selectExpr("ticker", "bar_day", "close")
 
 
 def with_day_returns(closes: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from candlemill.functions.relational import aggregate
 from candlemill.operators.components import component_roots
 from candlemill.sources.scratch import staged
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 4096
 
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -92,7 +92,7 @@ def map_tiles(rows: DataFrame, function: TileFunction, schema: str) -> DataFrame
             return function(single := tile.slice(0, 1), single)
         return function(tile.filter(in_first), tile.filter(~in_first))
 
-    copies = rows.selectExpr("*", "int(pmod(xxhash64(id), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other")
+    copies = rows.selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
     tiled = copies.selectExpr("*", "least(block, other) AS first_block", "greatest(block, other) AS second_block")
     return tiled.groupBy("bucket", "first_block", "second_block").applyInArrow(apply, schema)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.bars import has_missing, has_negative, is_missing, is_sound
 from candlemill.functions.relational import aggregate, any_of
+from candlemill.functions.text import quoted
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_TYPES, HEADER_NAMES, PRICES, TIMES, VALUES
 from candlemill.sources.csv_files import CELL_TYPES, INFERRED_COLUMNS
 from candlemill.sources.scratch import staged
@@ -60,9 +61,9 @@ def batch_verdicts(batches: DataFrame) -> DataFrame:
         "repeated_rows": _REPEATED_ROWS,
     }
     flags = {f"{name}_negative": f"bool_or({name} < 0)" for name in VALUES}
-    parts = aggregate(batches, ["batch_id", *_KEY_BLOCK], *(f"{how} AS {name}" for name, how in (counts | flags).items()))
+    per_block = (f"{how} AS {name}" for name, how in (counts | flags).items())
     findings = aggregate(
-        parts,
+        aggregate(batches, ["batch_id", *_KEY_BLOCK], *per_block),
         ["batch_id"],
         *(f"sum({name}) AS {name}" for name in counts),
         *(f"bool_or({name}) AS {name}" for name in flags),
@@ -95,9 +96,10 @@ def require_unique_keys(bars: DataFrame) -> None:
         raise ValueError(f"The bar of {key.ticker!r} at {key.date} comes {key.copies} times.")
 
 
-def accepted_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of the batches that ``verdicts`` accepts, with ``batch_id`` and the eight bar columns."""
-    return batches.join(verdicts.where("NOT accepted"), "batch_id", "left_anti").selectExpr("batch_id", *BAR_COLUMNS)
+def accepted_rows(batches: DataFrame, verdicts: DataFrame, key: str = "batch_id") -> DataFrame:
+    """The rows of the batches or files that ``verdicts`` accepts: ``key`` as ``batch_id``, and the bar columns."""
+    accepted = batches.join(verdicts.where("NOT accepted"), key, "left_anti")
+    return accepted.selectExpr(f"{key} AS batch_id", *BAR_COLUMNS)
 
 
 def gate(batches: DataFrame) -> DataFrame:
@@ -128,7 +130,8 @@ def quarantine(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells = (*VALUES, "curr_timestamp")
     sound = batches.where(is_sound())
     conflict = any_of(f"min({name}) != max({name})" for name in cells)
-    keys = staged(aggregate(sound, _BATCH_KEY, *(f"min({name}) AS {name}" for name in cells), f"{conflict} AS conflict"))
+    agreed = (f"min({name}) AS {name}" for name in cells)
+    keys = staged(aggregate(sound, _BATCH_KEY, *agreed, f"{conflict} AS conflict"))
     conflicting = sound.join(keys.where("conflict"), list(_BATCH_KEY), "left_semi")
     faulty = batches.selectExpr(
         "*", f"CASE WHEN {has_missing()} THEN 'missing_value' WHEN {has_negative()} THEN 'negative_value' END AS reason"
@@ -213,10 +216,9 @@ def _key_rule() -> str:
 
 def _error(condition: str, rule: str, column: str | None, *details: str) -> str:
     """The error of ``rule`` if ``condition`` holds, else null. The column's name is the message's first detail."""
-    name = f"'{HEADER_NAMES[column]}'" if column else "string(NULL)"
-    template = "'" + MESSAGES[rule].replace("'", "\\'") + "'"
-    arguments = ", ".join([template, *([name] if column else []), *details])
-    return f"IF({condition}, struct('{rule}' AS rule, {name} AS column_name, format_string({arguments}) AS message), NULL)"
+    name = quoted(HEADER_NAMES[column]) if column else "string(NULL)"
+    message = f"format_string({', '.join([quoted(MESSAGES[rule]), *([name] if column else []), *details])})"
+    return f"IF({condition}, struct('{rule}' AS rule, {name} AS column_name, {message} AS message), NULL)"
 
 
 def _listed(errors: list[str]) -> str:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.analytics.batches import file_run_log
 from candlemill.jobs.loads import load_csv_files
 from candlemill.operators.validation import file_errors, file_findings, loadable_bars
 from candlemill.plans.common import read, seeded_store
@@ -33,6 +34,11 @@ def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_errors(csv_rows(read(spark, data_dir, "csv_files")))
 
 
+def csv_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the manual load: each file's first error, or what it would insert, update and leave alone."""
+    return file_run_log(read(spark, data_dir, "stored_bars"), read(spark, data_dir, "csv_files"))
+
+
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as CSV files and read it back without loss."""
     folder = scratch_folder(spark, "export")

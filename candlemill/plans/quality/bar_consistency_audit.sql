@@ -8,6 +8,7 @@ WITH faults AS (
         if(close NOT BETWEEN low AND high, 'close_outside_range', NULL),
         if(date::DATE NOT IN (SELECT trading_day FROM trading_days), 'closed_day', NULL)
     ]) AS rule
-    FROM (SELECT date, ticker, volume, nullif(COLUMNS('^(open|high|low|close)$'), 'NaN'::DOUBLE) AS "\1" FROM stored_bars)
+    FROM (SELECT date, ticker, volume, nullif(COLUMNS('^(open|high|low|close)$'), 'NaN'::DOUBLE) AS "\1"
+          FROM stored_bars)
 )
 SELECT * FROM faults WHERE rule IS NOT NULL

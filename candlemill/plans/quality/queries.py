@@ -18,6 +18,12 @@ def trading_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_day_runs(read(spark, data_dir, "stored_bars"), _calendar(spark, data_dir))
 
 
+def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the compact and full requests that would fill the configured tickers' gaps, within the daily limit."""
+    bars, universe = read(spark, data_dir, "stored_bars"), read(spark, data_dir, "ticker_universe")
+    return quality.requests_needed(bars, universe, _calendar(spark, data_dir))
+
+
 def bar_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List stored bars with missing or impossible values, or on days when the market was closed."""
     return quality.consistency_faults(read(spark, data_dir, "stored_bars"), _calendar(spark, data_dir))

@@ -7,7 +7,7 @@ header and is checked alone, so the text is cut into cells with built-in functio
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.relational import any_of, compute_once
-from candlemill.functions.text import parse_decimal, parse_integer, parse_time
+from candlemill.functions.text import parse_decimal, parse_integer, parse_time, quoted
 from candlemill.operators.numbering import number_rows
 from candlemill.schemas import BAR_COLUMNS, HEADER_NAMES, PRICES, TIMES, VALUES
 
@@ -22,7 +22,7 @@ LINES_PER_BLOCK = 1000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_PATTERN = "*.[cC][sS][vV]"
-_MISSING = ", ".join(f"'{text}'" for text in MISSING_CELLS)
+_MISSING = ", ".join(map(quoted, MISSING_CELLS))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,23 +42,26 @@ def number_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.join(ids, "path").selectExpr("file_id", "path AS file_name", "string(content) AS content")
 
 
-def csv_rows(files: DataFrame) -> DataFrame:
+def csv_rows(files: DataFrame, time_format: str | None = None) -> DataFrame:
     """One row per data line, with its ``row_no``, its bar columns and what validation needs to know of its text.
 
     That is ``column_count``, the flags ``too_long``, ``lacks_time``, ``bad_time`` and ``has_missing``, the volume
     read as any number in ``volume_number``, and per inferred column ``<name>_type``: a place in ``CELL_TYPES``, or
     null if the header lacks it. A file without data lines gives one row with a null ``row_no``.
+
+    Times are ISO or in the Spark datetime pattern ``time_format``.
     """
+    has_missing = f"size(fields) < column_count OR arrays_overlap(fields, array({_MISSING}))"
     cells = compute_once(
         _lines(files).selectExpr("*", f"{_fields('line')} AS fields"),
         "* EXCEPT (line, fields)",
         "line IS NOT NULL AND size(fields) > column_count AS too_long",
-        f"line IS NOT NULL AND (size(fields) < column_count OR arrays_overlap(fields, array({_MISSING}))) AS has_missing",
+        f"line IS NOT NULL AND ({has_missing}) AS has_missing",
         *(f"{_cell(name)} AS {name}_text" for name in BAR_COLUMNS),
     )
     parsed = cells.selectExpr(
         "*",
-        *(f"{parse_time(f'{name}_text')} AS {name}" for name in TIMES),
+        *(f"{parse_time(f'{name}_text', time_format)} AS {name}" for name in TIMES),
         *(f"{parse_decimal(f'{name}_text')} AS {name}_number" for name in INFERRED_COLUMNS),
     )
     return compute_once(

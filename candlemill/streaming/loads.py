@@ -47,11 +47,13 @@ def stream_csv_files(store: BarStore, files: DataFrame, schedule: Schedule | Non
     return on_each_trigger(files, handle, f"{store.folder}/checkpoints/csv_files", schedule)
 
 
-def watch_csv_folder(store: BarStore, folder: str, schedule: Schedule | None = None) -> StreamingQuery:
+def watch_csv_folder(
+    store: BarStore, folder: str, schedule: Schedule | None = None, time_format: str | None = None
+) -> StreamingQuery:
     """Load the CSV files dropped into ``folder`` in order of arrival, and keep the metrics in step."""
 
     def handle(dropped: DataFrame, label: str) -> None:
-        load_csv_files(store, number_files(dropped), label)
+        load_csv_files(store, number_files(dropped), label, time_format)
         store.refresh_metrics()
 
     return on_each_trigger(stream_folder(store.spark, folder), handle, f"{store.folder}/checkpoints/drop", schedule)

@@ -59,7 +59,7 @@ def monitor_outages(responses: DataFrame, folder: str, schedule: Schedule | None
     table = Table(responses.sparkSession, f"{folder}/outages", ["ticker", "first_failure_at"])
 
     def handle(batch: DataFrame, label: str) -> None:
-        failures = staged(batch)
+        failures = staged(batch.select("ticker", "requested_at"))
         if table.exists():
             known = table.read().join(failures.select("ticker").distinct(), "ticker", "left_semi")
             table.revise(staged(outages(failures, known)), known, label)
@@ -67,7 +67,7 @@ def monitor_outages(responses: DataFrame, folder: str, schedule: Schedule | None
             table.create(outages(failures), label)
 
     failed = classify(responses).where("status != 'ok'").dropDuplicates(["response_id"])
-    return Monitor(on_each_trigger(failed.select("ticker", "requested_at"), handle, _checkpoint(table), schedule), table)
+    return Monitor(on_each_trigger(failed, handle, _checkpoint(table), schedule), table)
 
 
 def monitor_volatility(

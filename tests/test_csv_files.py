@@ -48,6 +48,15 @@ def test_statuses(spark):
     assert [row[1:] for row in rows_of(found)] == list(cases.values())
 
 
+def test_times_can_have_another_format(spark):
+    text = "Date,curr_timestamp\n10.03.2024 at 02:30,2024-01-02\n31.02.2024 at 02:30,NA"
+    rows = csv_rows(frame_of(spark, "csv_files", [(1, "a.csv", text)]), time_format="dd.MM.yyyy 'at' HH:mm")
+    assert rows_of(rows.select("date", "curr_timestamp", "bad_time")) == [
+        (None, None, True),
+        (datetime(2024, 3, 10, 2, 30), day(1), False),
+    ]
+
+
 def test_rows_are_numbered_across_blocks(spark):
     for count in (LINES_PER_BLOCK, 2 * LINES_PER_BLOCK + 1):
         rows = parsed(spark, "\n\n".join([HEADER, *map(csv_line, range(count))]))

@@ -66,14 +66,16 @@ def test_a_second_backfill_adds_nothing(spark, data_root, tmp_path):
 
 def test_the_api_command_can_run_again_on_its_own_tables(spark, data_root, tmp_path):
     folder = data_root / "sf0.001"
+    command = ["ingest-api", f"--inputs={folder}", f"--store={tmp_path}", f"--seed={folder}/stored_bars.parquet"]
     for _ in range(2):
-        assert main(["ingest-api", f"--inputs={folder}", f"--store={tmp_path}", f"--seed={folder}/stored_bars.parquet"]) == 0
+        assert main(command) == 0
         assert_same(BarStore(spark, str(tmp_path)).metrics.read(), run_sql(SQL["api_ingest_job"], folder))
 
 
 def test_the_csv_command_applies_files_in_order_of_arrival(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    for age, (name, close) in enumerate({"z.csv": "1.0", "März copy.CSV": "2.0", "a.csv": "-3.0", "b.txt": "4.0"}.items()):
+    closes = {"z.csv": "1.0", "März copy.CSV": "2.0", "a.csv": "-3.0", "b.txt": "4.0"}
+    for age, (name, close) in enumerate(closes.items()):
         (tmp_path / "in" / name).write_text(f"{HEADER}\n{csv_line(0, close=close)}")
         os.utime(tmp_path / "in" / name, (1e9 + age, 1e9 + age))
     assert main(["ingest-csv", f"--folder={tmp_path}/in", f"--store={tmp_path}/out"]) == 0

@@ -25,7 +25,7 @@ def version(case: str, cells: tuple) -> tuple:
 
 def tables(spark):
     stored = [version(case, held) for case, (held, *_) in CASES.items() if held]
-    incoming = [(order, *version(case, sent)) for case, (_, rows, *_) in CASES.items() for order, sent in enumerate(rows)]
+    incoming = [(order, *version(case, sent)) for case in CASES for order, sent in enumerate(CASES[case][1])]
     return frame_of(spark, "stored_bars", stored), frame_of(spark, "batch_bars", incoming[::-1])
 
 

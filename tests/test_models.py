@@ -56,7 +56,7 @@ def by_bar(table) -> pd.DataFrame:
 
 def bars_from(spark, returns: dict[str, np.ndarray]):
     closes = {ticker: 50 * np.cumprod(np.append(1, 1 + moves)) for ticker, moves in returns.items()}
-    return frame_of(spark, "stored_bars", [row for ticker, values in closes.items() for row in series_of(values, ticker)])
+    return frame_of(spark, "stored_bars", [row for ticker in closes for row in series_of(closes[ticker], ticker)])
 
 
 def test_the_volatility_forecast_is_the_least_squares_fit(spark, folder):
@@ -155,7 +155,7 @@ def test_garch_recovers_known_parameters(spark):
 def test_regimes_are_recovered_however_sequences_are_cut(spark, monkeypatch):
     chance = np.random.default_rng(2)
     truth = {f"T{n}": np.cumsum(chance.random(3000 if n == 0 else 400) < 0.02) % 2 == 1 for n in range(10)}
-    moves = {name: chance.normal(size=len(wild)) * np.where(wild, 3, 1) / chance.uniform(80, 900) for name, wild in truth.items()}
+    moves = {name: chance.normal(0, np.where(wild, 3, 1)) / chance.uniform(80, 900) for name, wild in truth.items()}
     odd = frame_of(spark, "stored_bars", series_of([5.0] * 9, "FLAT") + series_of([1.0, None, 0.0, 2.0], "ODD"))
     bars = bars_from(spark, moves).unionByName(odd)
     with setting(spark, SEGMENT_ROWS_SETTING, 700):
@@ -175,7 +175,8 @@ def test_planted_errors_outscore_held_out_bars(spark):
     for ticker, noise in {"CALM": 0.002, "USUAL": 0.015, "WILD": 0.04}.items():
         closes = 40 * np.exp(np.cumsum(chance.normal(0, noise, 206)))
         for number, (start, close) in enumerate(zip(closes, closes[1:])):
-            high, low = max(start, close) * (1 + noise * chance.random()), min(start, close) * (1 - noise * chance.random())
+            high = max(start, close) * (1 + noise * chance.random())
+            low = min(start, close) * (1 - noise * chance.random())
             row = bar(number, ticker, close, open=start, high=high, low=low, volume=int(chance.lognormal(12, 0.3)))
             (history if number < 200 else fresh).append(row)
     history += [bar(199.5, "CALM", 4000.0), bar(198.5, "CALM", None), bar(150.5, "WILD", 0.0)]

@@ -36,8 +36,8 @@ STATUSES = [
 
 def bars_of(spark, text: str) -> dict:
     responses = frame_of(spark, "api_responses", [(1, 1, "AAA", STAMP, 200, text)])
-    deliveries, universe = frame_of(spark, "deliveries", [(1, 1, STAMP)]), frame_of(spark, "ticker_universe", [("AAA",)])
-    rows = response_bars(responses, deliveries, universe).collect()
+    deliveries = frame_of(spark, "deliveries", [(1, 1, STAMP)])
+    rows = response_bars(responses, deliveries, frame_of(spark, "ticker_universe", [("AAA",)])).collect()
     assert len(rows) == len({row.date_text for row in rows})
     return {row.date_text: row for row in rows}
 

@@ -52,7 +52,8 @@ def test_thousands_of_cuts_keep_the_plan_small(spark, capsys):
 def test_a_crowded_series_is_cut_evenly(spark):
     rows = spark.range(300_000).selectExpr("IF(id < 200000, -1, id DIV 100) AS key", "id * id * id AS time")
     series = Series.plan(rows, ["key"], "time", lookback=10)
-    largest, total = series.split(rows).groupBy(*series.partition).count().selectExpr("max(count)", "sum(count)").first()
+    segments = series.split(rows).groupBy(*series.partition).count()
+    largest, total = segments.selectExpr("max(count)", "sum(count)").first()
     assert largest < 60_000
     assert total < 330_000
 
@@ -60,8 +61,9 @@ def test_a_crowded_series_is_cut_evenly(spark):
 @pytest.mark.parametrize("length", [5, 10_000])
 def test_exponential_averages_match_pandas(spark, rows, length):
     values = rows.selectExpr("key", "time", "sin(place) * 1000 AS value")
-    with setting(spark, SEGMENT_ROWS_SETTING, length), setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+    with setting(spark, SEGMENT_ROWS_SETTING, length):
         series = Series.plan(values, ["key"], "time")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
         averaged = with_exponential_averages(series.split(values), series, "value", {"slow": 0.999, "fast": 0.5})
         found = averaged.toArrow().to_pandas().sort_values(["key", "time"])
     for name, alpha in (("slow", 0.001), ("fast", 0.5)):

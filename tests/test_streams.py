@@ -47,7 +47,8 @@ def test_responses(spark, awkward_folder, tmp_path):
 
     feed_in_parts(awkward_folder, tmp_path, "api_responses", run, by="delivery_id")
     assert_same(store.metrics.read(), run_sql(SQL["api_ingest_job"], awkward_folder))
-    rejected = f"SELECT delivery_id AS batch_id FROM ({SQL['delivery_run_log']}) WHERE outcome NOT IN ('applied', 'empty')"
+    rejected = f"""SELECT delivery_id AS batch_id FROM ({SQL["delivery_run_log"]})
+                   WHERE outcome NOT IN ('applied', 'empty')"""
     logged = store.table("delivery_log").read().where("NOT accepted").select("batch_id")
     assert_same(logged, run_sql(rejected, awkward_folder))
 
@@ -70,7 +71,8 @@ def test_csv_files(spark, awkward_folder, tmp_path):
 
     feed_in_parts(awkward_folder, tmp_path, "csv_files", run, by="file_id")
     assert_same(store.bars.read(), run_sql(SQL["csv_drop_stream"], awkward_folder))
-    assert_same(store.table("file_log").read().select("file_id"), run_sql("SELECT file_id FROM csv_files", awkward_folder))
+    logged = store.table("file_log").read().select("file_id")
+    assert_same(logged, run_sql("SELECT file_id FROM csv_files", awkward_folder))
 
 
 @pytest.mark.parametrize(
