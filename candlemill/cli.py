@@ -19,11 +19,19 @@ from candlemill.sources.database import DEFAULT_TABLE, DatabaseTable
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.responses import response_bars
 from candlemill.sources.scratch import staging_scope
+from candlemill.streaming import monitors
 from candlemill.streaming.loads import stream_batches, stream_responses, watch_csv_folder
 from candlemill.streaming.runner import INTERVAL_UNITS, Schedule
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+_MONITORS = {
+    "health": ("api_responses", monitors.monitor_health),
+    "outages": ("api_responses", monitors.monitor_outages),
+    "latest-bars": ("batch_bars", monitors.monitor_latest_bars),
+    "distinct-bars": ("batch_bars", monitors.monitor_distinct_bars),
+    "volatility": ("stored_bars", monitors.monitor_volatility),
+}
 _OPTIONS = {
     "--inputs": {"required": True, "help": "folder of the input tables"},
     "--store": {"required": True, "help": "folder of the written tables"},
@@ -32,12 +40,14 @@ _OPTIONS = {
     "--time-format": {"help": "Spark datetime pattern of times that are not ISO, such as dd.MM.yyyy"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "--strict": {"action": "store_true", "help": "keep the old metrics and fail if a return divides by a zero close"},
+    "--quarantine": {"action": "store_true", "help": "set faulty rows aside instead of rejecting their batch"},
     "--every": {"type": int, "default": Schedule.every, "help": "length of the interval (default: %(default)s)"},
     "--unit": {"default": Schedule.unit, "help": f"one of {', '.join(INTERVAL_UNITS)} (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "take what has landed since the last run, then stop"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--table": {"default": DEFAULT_TABLE, "help": "database table (default: %(default)s)"},
     "--properties": {"type": argparse.FileType(), "help": "file of key=value JDBC options, such as user and password"},
+    "subject": {"choices": _MONITORS, "help": "what to watch"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 _STORE = ("--store", "--seed")
@@ -61,7 +71,8 @@ def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 def ingest_batches(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the typed batches, then rebuild the metrics."""
     store = _store(spark, args)
-    loads.load_batches(store, Inputs(spark, args.inputs).read_as_found("batch_bars"))
+    load = loads.load_with_quarantine if args.quarantine else loads.load_batches
+    load(store, Inputs(spark, args.inputs).read_as_found("batch_bars"))
     return _rebuild(store, args)
 
 
@@ -74,7 +85,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def rebuild_metrics(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the metrics alone."""
-    return _rebuild(_store(spark, args), args)
+    return _rebuild(_filled_store(spark, args), args)
 
 
 def count_fetches(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,15 +111,21 @@ def watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     watch_csv_folder(_store(spark, args), args.folder, args.schedule, args.time_format).awaitTermination()
 
 
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one of the tables that watch the feed."""
+    table, start = _MONITORS[args.subject]
+    start(Inputs(spark, args.inputs).stream(table), args.store, args.schedule).query.awaitTermination()
+
+
 def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the history to a new folder of CSV files."""
-    write_bars_csv(_store(spark, args).history(), args.folder)
+    write_bars_csv(_filled_store(spark, args).history(), args.folder)
 
 
 def export_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create or replace a database table with the history."""
     properties = dict(line.rstrip("\n").split("=", 1) for line in args.properties or () if "=" in line)
-    DatabaseTable(args.url, args.table, properties).replace(_store(spark, args).history())
+    DatabaseTable(args.url, args.table, properties).replace(_filled_store(spark, args).history())
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,13 +140,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 COMMANDS: dict[Command, tuple[str, ...]] = {
     ingest_api: ("--inputs", *_STORE, "--strict"),
     ingest_csv: ("--folder", "--time-format", *_STORE, "--strict"),
-    ingest_batches: ("--inputs", *_STORE, "--strict"),
+    ingest_batches: ("--inputs", *_STORE, "--quarantine", "--strict"),
     backfill: ("--inputs", *_STORE),
     rebuild_metrics: (*_STORE, "--strict"),
     count_fetches: ("--inputs",),
     watch_api: ("--inputs", *_STORE, *_SCHEDULE),
     watch_batches: ("--inputs", *_STORE, *_SCHEDULE),
     watch_csv: ("--folder", "--time-format", *_STORE, *_SCHEDULE),
+    monitor: ("subject", "--inputs", "--store", *_SCHEDULE),
     export_csv: ("--folder", *_STORE),
     export_database: ("--url", "--table", "--properties", *_STORE),
     query: ("name", "--inputs", "--output"),
@@ -175,6 +193,14 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> BarStore:
     return BarStore(spark, args.store, seed.selectExpr(*BAR_COLUMNS))
 
 
+def _filled_store(spark: SparkSession, args: argparse.Namespace) -> BarStore:
+    """The store, for commands that a mistyped path would otherwise make publish an empty table."""
+    store = _store(spark, args)
+    if store.seed is None and not store.bars.exists():
+        raise SystemExit(f"There is no bar table in {args.store}, and no --seed was given.")
+    return store
+
+
 def _rebuild(store: BarStore, args: argparse.Namespace) -> int:
     if args.strict:
         return 0 if store.rebuild_metrics_strictly().isEmpty() else 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.merge import changed_bars, overlay
 from candlemill.operators.metrics import bar_metrics, refreshed_metrics, zero_close_blockers
+from candlemill.operators.validation import require_unique_keys
 from candlemill.schemas import BAR_KEY, BAR_TYPES, MEASURES, METRIC_KEY
 from candlemill.sources.scratch import staged, staging_scope
 from candlemill.sources.tables import Table
@@ -37,7 +38,8 @@ class BarStore:
             return self.bars.read()
         if self.seed is not None:
             return self.seed
-        return self.spark.range(1).selectExpr(*(f"CAST(NULL AS {t}) AS {c}" for c, t in BAR_TYPES.items())).limit(0)
+        columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in BAR_TYPES.items())
+        return self.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
     def bars_with_measures(self) -> DataFrame:
         """The written bars beside their measures from the written metrics."""
@@ -50,11 +52,15 @@ class BarStore:
             self.put(staged(changed_bars(self.history(), accepted)), label)
 
     def put(self, changed: DataFrame, label: str | None = None) -> None:
-        """Write staged bars with unique keys over the history. Only the first write copies the seed as well."""
-        if self.seed is not None and not self.bars.exists():
+        """Write staged bars over the history. Only the first write copies the seed as well."""
+        if self.bars.exists():
+            if not changed.isEmpty():
+                self.bars.upsert(changed, label)
+        elif self.seed is not None:
             self.bars.create(overlay(self.seed, changed), label)
         elif not changed.isEmpty():
-            self.bars.upsert(changed, label)
+            require_unique_keys(changed)
+            self.bars.create(changed, label)
 
     def rebuild_metrics(self) -> DataFrame:
         """Replace the metrics table from all history, ordered by ticker and newest bar first."""

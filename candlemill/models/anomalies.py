@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.bars import is_sound
 from candlemill.functions.relational import aggregate
-from candlemill.operators.daily import BAR_DAY, BY_DAY, TICKER_DAY, priced
+from candlemill.operators.daily import AT_MIDNIGHT, BAR_DAY, BY_DAY, last_bars_of_days, priced
 from candlemill.schemas import BAR_COLUMNS, PRICES, VALUES
 from candlemill.sources.scratch import staged
 
@@ -25,19 +25,20 @@ NORMAL_QUARTILE_GAP = 1.349
 SALTS = 64
 
 # ``known`` describes the ticker's last two stored days before the bar's. A change is taken from the nearer of the
-# two, so that one bad stored bar does not taint the next.
+# two, so that one bad stored bar does not taint the next. Daily and intraday volumes are not compared.
 _CHANGE = """IF(abs(log_{0} - known.earlier_{0}) < abs(log_{0} - known.{0}),
                 log_{0} - known.earlier_{0}, log_{0} - known.{0})"""
 _FEATURES = {
     "price_jump": f"{_CHANGE.format('close')} / sqrt(date_diff(bar_day, known.day))",
     "open_to_close": "log_close - log_open",
     "high_to_low": "log_high - log_low",
-    "volume_change": _CHANGE.format("volume"),
+    "volume_change": f"IF(is_daily = known.is_daily, {_CHANGE.format('volume')}, NULL)",
 }
 _OUTSIDE_RANGE = "greatest(log_open - log_high, log_close - log_high, log_low - log_open, log_low - log_close)"
-_LOGARITHMS = (
+_INGREDIENTS = (
     *(f"ln(least(greatest({name}, 1e-9), 1e18)) AS log_{name}" for name in PRICES),
     "ln(1D + volume) AS log_volume",
+    f"{AT_MIDNIGHT} AS is_daily",
 )
 _EARLIER_DAYS = f"{BY_DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -49,7 +50,7 @@ def score_bars(history: DataFrame, batches: DataFrame, threshold: float = ANOMAL
     """
     days = staged(_history_days(history))
     salt = f"pmod(xxhash64(batch_id, date), {SALTS}) AS salt"
-    incoming = batches.where(is_sound()).selectExpr("batch_id", *BAR_COLUMNS, BAR_DAY, salt, *_LOGARITHMS)
+    incoming = batches.where(is_sound()).selectExpr("batch_id", *BAR_COLUMNS, BAR_DAY, salt, *_INGREDIENTS)
     market, profiles = _profiles(days)
     context = _last_known(days, incoming).join(profiles, "ticker", "left")
     described = incoming.join(context, ["ticker", "bar_day", "salt"], "left")
@@ -69,13 +70,12 @@ def score_bars(history: DataFrame, batches: DataFrame, threshold: float = ANOMAL
 
 def _history_days(history: DataFrame) -> DataFrame:
     """The features of each ticker's last sound bar per day, and the ``state`` that later bars are measured from."""
-    last_bar = (f"max_by({name}, date) AS {name}" for name in VALUES)
-    days = aggregate(priced(history).where(is_sound()), TICKER_DAY, *last_bar).selectExpr("*", *_LOGARITHMS)
+    days = last_bars_of_days(priced(history).where(is_sound()), VALUES).selectExpr("*", *_INGREDIENTS)
     levels = (
         f"log_{name} AS {name}, lag(log_{name}) OVER ({BY_DAY}) AS earlier_{name}" for name in ("close", "volume")
     )
     return (
-        days.selectExpr("*", f"struct(bar_day AS day, {', '.join(levels)}) AS state")
+        days.selectExpr("*", f"struct(bar_day AS day, is_daily, {', '.join(levels)}) AS state")
         .selectExpr("*", f"lag(state) OVER ({BY_DAY}) AS known")
         .selectExpr("ticker", "bar_day", "state", *(f"{formula} AS {name}" for name, formula in _FEATURES.items()))
     )
@@ -95,7 +95,7 @@ def _profiles(days: DataFrame) -> tuple[dict[str, tuple[float, float]], DataFram
                         (get({0}, int(size({0}) * 0.75)) - get({0}, int(size({0}) * 0.25))) / {1}D AS spread) AS {0}"""
     profiles = staged(values.selectExpr("ticker", *(profile.format(name, NORMAL_QUARTILE_GAP) for name in _FEATURES)))
     typical = """struct(coalesce(percentile_approx({0}.centre, 0.5), 0),
-                        coalesce(percentile_approx(nullif({0}.spread, 0), 0.5), 1)) AS {0}"""
+                        coalesce(percentile_approx({0}.spread, 0.5) FILTER (WHERE {0}.spread > 1e-9), 1)) AS {0}"""
     return profiles.selectExpr(*(typical.format(name) for name in _FEATURES)).first().asDict(), profiles
 
 

@@ -4,6 +4,8 @@ The reduction is a partial aggregation, so an intraday ticker shrinks before it
 ticker is at most 366 rows a year, and windows or arrays over a whole ticker are safe from there on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from candlemill.functions.bars import is_finite, simple_return
@@ -12,6 +14,7 @@ from candlemill.functions.relational import aggregate
 BY_DAY = "PARTITION BY ticker ORDER BY bar_day"
 BAR_DAY = "CAST(date AS date) AS bar_day"
 TICKER_DAY = ("ticker", BAR_DAY)
+AT_MIDNIGHT = "date = CAST(CAST(date AS date) AS timestamp_ntz)"
 
 
 def priced(bars: DataFrame) -> DataFrame:
@@ -19,19 +22,22 @@ def priced(bars: DataFrame) -> DataFrame:
     return bars.where(f"close > 0 AND {is_finite('close')}")
 
 
-def day_closes(bars: DataFrame) -> DataFrame:
-    """Each ticker's last finite, positive ``close`` of every ``bar_day`` that has one.
+def last_bars_of_days(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ticker and ``bar_day``, the ``date`` and the ``columns`` of its last bar.
 
-    A bar at midnight is its day's only one at that time, so it skips the aggregation and is shuffled just once.
+    A day has at most one bar at midnight, so daily bars skip the aggregation and are shuffled just once.
     """
-    rows = priced(bars).selectExpr(*TICKER_DAY, "date", "close")
-    at_midnight = "date = CAST(bar_day AS timestamp_ntz)"
-    later = aggregate(
-        rows.where(f"NOT {at_midnight}"), ["ticker", "bar_day"], "max(date) AS date", "max_by(close, date) AS close"
-    )
-    candidates = rows.where(at_midnight).unionByName(later)
-    closes = candidates.selectExpr("*", f"lead(bar_day) OVER ({BY_DAY}, date) <=> bar_day AS is_followed")
-    return closes.where("NOT is_followed").selectExpr("ticker", "bar_day", "close")
+    rows = bars.selectExpr(*TICKER_DAY, "date", *columns)
+    last = (f"max_by({name}, date) AS {name}" for name in columns)
+    intraday = aggregate(rows.where(f"NOT {AT_MIDNIGHT}"), ["ticker", "bar_day"], "max(date) AS date", *last)
+    candidates = rows.where(AT_MIDNIGHT).unionByName(intraday)
+    ordered = candidates.selectExpr("*", f"lead(bar_day) OVER ({BY_DAY}, date) <=> bar_day AS is_followed")
+    return ordered.where("NOT is_followed").drop("is_followed")
+
+
+def day_closes(bars: DataFrame) -> DataFrame:
+    """Each ticker's last finite, positive ``close`` of every ``bar_day`` that has one."""
+    return last_bars_of_days(priced(bars), ["close"]).drop("date")
 
 
 def with_day_returns(closes: DataFrame) -> DataFrame:

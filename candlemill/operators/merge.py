@@ -133,5 +133,7 @@ def _within_reach(history: DataFrame, accepted: DataFrame) -> DataFrame:
     found = spans.limit(MAX_BROADCAST_TICKERS + 1).toArrow()
     if found.num_rows > MAX_BROADCAST_TICKERS:
         return history
+    # The overall start is a plain filter, which lets the scan skip old files and row groups.
+    recent = history.where(f"date >= {time_literal(min(found['span_start'].to_pylist(), default=datetime.max))}")
     known = F.broadcast(history.sparkSession.createDataFrame(found, spans.schema))
-    return history.join(known, "ticker").where("date BETWEEN span_start AND span_end")
+    return recent.join(known, "ticker").where("date BETWEEN span_start AND span_end")

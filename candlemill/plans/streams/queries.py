@@ -49,9 +49,8 @@ def latest_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip re-deliveries from the feed, passing on each distinct version of a bar exactly once."""
-    path = scratch_folder(spark, "distinct_bars")
-    monitors.stream_distinct_bars(Inputs(spark, data_dir).stream("batch_bars"), path).awaitTermination()
-    return spark.read.schema(monitors.DISTINCT_BAR_SCHEMA).parquet(path)
+    batches = Inputs(spark, data_dir).stream("batch_bars")
+    return monitors.monitor_distinct_bars(batches, scratch_folder(spark, "monitor")).result()
 
 
 def volatility_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ EMBEDDED_SETTINGS = {
 class DatabaseTable:
     """A table behind a JDBC ``url``. ``properties`` holds further JDBC options, such as user and password.
 
-    At most ``connections`` tasks talk to the database at once, however large the cluster.
+    At most ``connections`` tasks talk to the database at once, however large the cluster. Times do not depend on
+    the session's zone, but JDBC passes them through the JVM's, which should have no daylight saving time.
     """
 
     url: str = field(repr=False)
@@ -77,11 +78,10 @@ class DatabaseTable:
         """The table's bars, fetched in parallel by ranges of ``date``."""
         date = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("date")
         first, last = self._ask(spark, f"MIN({date}) AS first_date, MAX({date}) AS last_date")
-        if first is None:
-            return spark.read.jdbc(self.url, self.name, properties=self._read_options)
-        width = (last - first) // self.connections + timedelta(seconds=1)
-        bounds = [f"{{ts '{first + number * width}'}}" for number in range(self.connections + 1)]
-        ranges = [f"{date} >= {start} AND {date} < {end}" for start, end in pairwise(bounds)]
+        shares = [number / self.connections for number in range(1, self.connections)] if first else []
+        earlier = [f"{date} < {{ts '{first + (last - first) * share}'}}" for share in shares]
+        # The outer ranges are open, so every row is read once even if the database sees the cuts in another zone.
+        ranges = [f"NOT ({start}) AND {end}" for start, end in pairwise(["1 = 0", *earlier, "1 = 1"])]
         return spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self._read_options)
 
     @property

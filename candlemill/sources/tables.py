@@ -45,7 +45,7 @@ class Version:
 
 
 class Table:
-    """A written table. ``create``, ``replace`` and ``append`` return their rows as read back.
+    """A written table. ``create``, ``replace`` and ``append`` return what they wrote, read back.
 
     An append or a patch with the label of the newest version is a replay, and writes nothing.
     """
@@ -109,7 +109,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key."""
-        return self._load([self.newest()]) if self.ends_with(label) else self._write(rows, APPEND, label)
+        return rows if self.ends_with(label) else self._write(rows, APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Put ``rows`` in the place of those with the same key, writing nothing else. Creates an absent table."""

@@ -1,5 +1,6 @@
 """Streams that watch the feed. Rows may come in any order, and each stream keeps one table below its ``folder``."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,26 +11,24 @@ from candlemill.analytics.risk import ALERT_VOLATILITY, volatility_alerts
 from candlemill.functions.bars import has_missing, is_sound
 from candlemill.functions.relational import aggregate
 from candlemill.operators.metrics import earliest_changes
-from candlemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_TYPES, METRIC_KEY, PRICES, VALUES
+from candlemill.schemas import BAR_COLUMNS, BAR_KEY, METRIC_KEY, PRICES, VALUES
 from candlemill.sources.responses import classify
 from candlemill.sources.scratch import staged
 from candlemill.sources.tables import Table
-from candlemill.streaming.runner import Schedule, on_each_trigger, stream_writer
-
-DISTINCT_BAR_SCHEMA = ", ".join(f"{name} {BAR_TYPES[name]}" for name in (*BAR_KEY, *VALUES))
+from candlemill.streaming.runner import Handler, Schedule, on_each_trigger, stream_writer
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A running stream and the table that it keeps."""
+    """A running stream, and a way to ``read`` the table that it keeps."""
 
     query: StreamingQuery
-    table: Table
+    read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
         """Wait for the stream to stop, and read the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.read()
 
 
 def monitor_health(responses: DataFrame, folder: str, schedule: Schedule | None = None) -> Monitor:
@@ -67,7 +66,7 @@ def monitor_outages(responses: DataFrame, folder: str, schedule: Schedule | None
             table.create(outages(failures), label)
 
     failed = classify(responses).where("status != 'ok'").dropDuplicates(["response_id"])
-    return Monitor(on_each_trigger(failed, handle, _checkpoint(table), schedule), table)
+    return _start(failed, handle, table, schedule)
 
 
 def monitor_volatility(
@@ -90,16 +89,18 @@ def monitor_volatility(
         outdated = table.read().join(starts, "ticker").where("bar_time >= since").drop("since")
         table.revise(staged(volatility_alerts(closes.read(), threshold, starts)), outdated, label)
 
-    return Monitor(on_each_trigger(bars.select(*BAR_KEY, "close"), handle, _checkpoint(table), schedule), table)
+    return _start(bars.select(*BAR_KEY, "close"), handle, table, schedule)
 
 
-def stream_distinct_bars(batches: DataFrame, path: str, schedule: Schedule | None = None) -> StreamingQuery:
-    """Append each distinct version of a complete bar to the Parquet table at ``path``, exactly once."""
+def monitor_distinct_bars(batches: DataFrame, folder: str, schedule: Schedule | None = None) -> Monitor:
+    """Append each distinct version of a complete bar exactly once, to a file sink that other streams can follow."""
+    path = f"{folder}/distinct_bars"
     # The state store compares bytes, and adding zero turns -0.0 into 0.0.
     versions = batches.where(f"NOT {has_missing([*BAR_KEY, *VALUES])}").selectExpr(
         *BAR_KEY, *(f"{name} + 0D AS {name}" for name in PRICES), "volume"
     )
-    return stream_writer(versions.dropDuplicates(), f"{path}/_checkpoint", schedule).format("parquet").start(path)
+    query = stream_writer(versions.dropDuplicates(), _checkpoint(path), schedule).format("parquet").start(path)
+    return Monitor(query, lambda: batches.sparkSession.read.schema(versions.schema).parquet(path))
 
 
 def _keep_updated(totals: DataFrame, table: Table, schedule: Schedule | None) -> Monitor:
@@ -112,8 +113,12 @@ def _keep_updated(totals: DataFrame, table: Table, schedule: Schedule | None) ->
         else:
             table.upsert(updated, label)
 
-    return Monitor(on_each_trigger(totals, handle, _checkpoint(table), schedule, "update"), table)
+    return _start(totals, handle, table, schedule, "update")
+
+
+def _start(rows: DataFrame, handle: Handler, table: Table, schedule: Schedule | None, mode: str = "append") -> Monitor:
+    return Monitor(on_each_trigger(rows, handle, _checkpoint(table.path), schedule, mode), table.read)
 
 
-def _checkpoint(table: Table) -> str:
-    return f"{table.path}/_checkpoint"
+def _checkpoint(table_path: str) -> str:
+    return f"{table_path}/_checkpoint"

@@ -10,6 +10,8 @@ from candlemill.sources.scratch import staging_scope
 
 INTERVAL_UNITS = ("seconds", "minutes", "hours", "days")
 
+Handler = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -37,11 +39,7 @@ def stream_writer(rows: DataFrame, checkpoint: str, schedule: Schedule | None) -
 
 
 def on_each_trigger(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    checkpoint: str,
-    schedule: Schedule | None,
-    output_mode: str = "append",
+    rows: DataFrame, handle: Handler, checkpoint: str, schedule: Schedule | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start a stream that calls ``handle`` with each trigger's rows and a label for its writes.
 

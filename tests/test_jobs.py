@@ -97,6 +97,18 @@ def test_a_strict_rebuild_keeps_the_old_metrics_when_blocked(spark, store, tmp_p
     assert rows_of(store.table("metrics_blockers").read()) == [("AAA", day(10), 13.0, day(9.5))]
 
 
+def test_a_mistyped_store_publishes_nothing(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no bar table"):
+        main(["export-csv", f"--store={tmp_path}/typo", f"--folder={tmp_path}/export"])
+    assert not any(tmp_path.iterdir())
+
+
+def test_the_monitor_command_keeps_its_table(spark, tmp_path):
+    land(tmp_path, "batch_bars", [(1, *bar(0)), (2, *bar(0))])
+    assert main(["monitor", "distinct-bars", f"--inputs={tmp_path}", f"--store={tmp_path}/out", "--once"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/distinct_bars")) == [bar(0)[:-1]]
+
+
 def test_the_dry_run_only_counts(spark, data_root, capsys):
     assert main(["count-fetches", f"--inputs={data_root}/sf0.001"]) == 0
     assert f" {run_sql(SQL['payload_bars'], data_root / 'sf0.001').num_rows}|" in capsys.readouterr().out

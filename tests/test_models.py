@@ -16,7 +16,7 @@ from candlemill.models.garch import START_ALPHAS, START_BETAS, fit_garch
 from candlemill.operators.daily import day_returns
 from candlemill.operators.series import SEGMENT_ROWS_SETTING
 from candlemill.sources.inputs import Inputs
-from tests.support import assert_same, bar, day, frame_of, run_sql, series_of, setting
+from tests.support import bar, day, frame_of, run_sql, series_of, setting
 
 CUTOFF = datetime(2024, 10, 1)
 FEATURE_SCHEMA = "typical_move double, log_volume double"

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from candlemill.jobs.store import BarStore
 from candlemill.sources.inputs import Inputs
-from candlemill.sources.tables import Table
 from candlemill.streaming import loads, monitors
 from candlemill.streaming.runner import Schedule
 from tests.awkward import HEADER, csv_line
@@ -81,6 +80,7 @@ def test_csv_files(spark, awkward_folder, tmp_path):
         ("response_health_stream", "api_responses", monitors.monitor_health),
         ("outage_sessions_stream", "api_responses", monitors.monitor_outages),
         ("latest_bar_stream", "batch_bars", monitors.monitor_latest_bars),
+        ("distinct_bars_stream", "batch_bars", monitors.monitor_distinct_bars),
         ("volatility_alerts_stream", "stored_bars", monitors.monitor_volatility),
     ],
 )
@@ -92,15 +92,6 @@ def test_monitors(spark, awkward_folder, tmp_path, name, table, start):
     assert_same(run(), run_sql(SQL[name], awkward_folder))
 
 
-def test_distinct_bars(spark, awkward_folder, tmp_path):
-    def run() -> None:
-        batches = Inputs(spark, str(tmp_path)).stream("batch_bars")
-        monitors.stream_distinct_bars(batches, f"{tmp_path}/out").awaitTermination()
-
-    feed_in_parts(awkward_folder, tmp_path, "batch_bars", run)
-    assert_same(spark.read.parquet(f"{tmp_path}/out"), run_sql(SQL["distinct_bars_stream"], awkward_folder))
-
-
 def test_a_late_failure_joins_two_outages(spark, tmp_path):
     def outages_after(*hours: int) -> list[tuple]:
         land(tmp_path, "api_responses", [(hour, 1, "AAA", day(hour / 24), 500, None) for hour in hours])
@@ -147,4 +138,4 @@ def test_a_daily_schedule_runs_at_the_start(spark, tmp_path):
         assert monitor.query.isActive
     finally:
         monitor.query.stop()
-    assert rows_of(Table(spark, f"{tmp_path}/latest_bars").read()) == [(*bar(0), 1, 1)]
+    assert rows_of(monitor.read()) == [(*bar(0), 1, 1)]

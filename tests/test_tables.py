@@ -85,3 +85,15 @@ def test_a_database_table_keeps_every_value_and_is_replaced(spark):
     for _ in range(2):
         target.replace(bars)
     assert_same(target.read(spark), bars, tolerance=0)
+
+
+def test_a_database_read_loses_no_rows_on_a_machine_outside_utc(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        bars, target = frame_of(spark, "stored_bars", map(bar, range(20))), DatabaseTable.from_session(spark)
+        target.replace(bars)
+        assert_same(target.read(spark), bars, tolerance=0)
+    finally:
+        zones.setDefault(usual)
