@@ -7,6 +7,7 @@ from candlemill.functions.bars import is_finite
 from candlemill.functions.frames import deviation_of, frame, mean_of
 from candlemill.functions.relational import aggregate
 from candlemill.operators.daily import BY_DAY, day_closes, day_returns, with_day_returns
+from candlemill.operators.lookup import look_up
 from candlemill.operators.metrics import SHORT_FRAME, split_since, ticker_series, with_returns
 from candlemill.operators.numbering import number_rows
 from candlemill.operators.recurrence import with_exponential_averages
@@ -61,7 +62,7 @@ def volatility_alerts(
         series = ticker_series(bars, lookback=SHORT_FRAME + 1)
         rows = series.split(bars)
     else:
-        rows, series = split_since(bars.join(starts, "ticker"), "since", lookback=SHORT_FRAME + 1)
+        rows, series = split_since(look_up(bars, starts, "ticker"), "since", lookback=SHORT_FRAME + 1)
     rows = (
         with_returns(rows, series)
         .selectExpr("*", *series.lagged("daily_return", SHORT_FRAME))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.bars import AVERAGE_PRICE, simple_return, time_literal
 from candlemill.functions.frames import deviation_of, frame, mean_of
 from candlemill.functions.relational import aggregate, top_rows
+from candlemill.operators.lookup import look_up
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_KEY, MEASURES
 from candlemill.sources.scratch import staged
@@ -100,7 +101,7 @@ def period_metrics(bars: DataFrame, start: datetime, end: datetime) -> DataFrame
 
 
 def earliest_changes(changed: DataFrame) -> DataFrame:
-    """Per ticker, the time of its earliest changed bar as ``since``. Staged, so that joins know how small it is."""
+    """Per ticker, the time of its earliest changed bar as ``since``."""
     return staged(aggregate(changed, ["ticker"], "min(date) AS since"))
 
 
@@ -112,7 +113,7 @@ def refreshed_metrics(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """
     kept = bars.join(changed, list(BAR_KEY), "left_anti").selectExpr("*", "false AS bar_changed")
     merged = kept.unionByName(changed.selectExpr("*", "true AS bar_changed"))
-    rows, series = split_since(merged.join(earliest_changes(changed), "ticker"), "since", lookback=REACH)
+    rows, series = split_since(look_up(merged, earliest_changes(changed), "ticker"), "since", lookback=REACH)
     reached = f"bool_or(bar_changed) OVER ({series.over} ROWS {REACH} PRECEDING) AS reached"
     measured = with_measures(rows.selectExpr("*", reached), series)
     return series.own(measured).where("reached").selectExpr(*_OUTPUT, "bar_changed")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from candlemill.functions.bars import has_missing, has_negative, is_missing, is_sound
 from candlemill.functions.relational import aggregate, any_of
 from candlemill.functions.text import quoted
+from candlemill.operators.lookup import look_up
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_TYPES, HEADER_NAMES, PRICES, TIMES, VALUES
 from candlemill.sources.csv_files import CELL_TYPES, INFERRED_COLUMNS
 from candlemill.sources.scratch import staged
@@ -98,7 +99,7 @@ def require_unique_keys(bars: DataFrame) -> None:
 
 def accepted_rows(batches: DataFrame, verdicts: DataFrame, key: str = "batch_id") -> DataFrame:
     """The rows of the batches or files that ``verdicts`` accepts: ``key`` as ``batch_id``, and the bar columns."""
-    accepted = batches.join(verdicts.where("NOT accepted"), key, "left_anti")
+    accepted = look_up(batches, verdicts.where("NOT accepted").selectExpr(key), key, "left_anti")
     return accepted.selectExpr(f"{key} AS batch_id", *BAR_COLUMNS)
 
 
@@ -116,7 +117,7 @@ def repeated_keys(batches: DataFrame) -> DataFrame:
 
 def count_repeated_keys(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add to the ``verdicts`` the number of distinct ``repeated_keys``, looking only at batches that have some."""
-    suspects = batches.join(verdicts.where("repeated_rows > 0"), "batch_id", "left_semi").where(_HAS_KEY)
+    suspects = look_up(batches, verdicts.where("repeated_rows > 0"), "batch_id", "left_semi").where(_HAS_KEY)
     keys = aggregate(suspects, _BATCH_KEY, "count(*) AS copies").where("copies > 1")
     counts = aggregate(keys, ["batch_id"], "count(*) AS repeated_keys")
     return verdicts.join(counts, "batch_id", "left").fillna(0, "repeated_keys")

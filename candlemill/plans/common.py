@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs.store import BarStore
+from candlemill.operators.lookup import look_up
 from candlemill.sources.inputs import Inputs
-from candlemill.sources.responses import configured
 from candlemill.sources.scratch import scratch_folder
 
 
@@ -15,7 +15,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def configured_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars of the tickers in the universe."""
-    return configured(read(spark, data_dir, "stored_bars"), read(spark, data_dir, "ticker_universe"))
+    inputs = Inputs(spark, data_dir)
+    return look_up(inputs.read("stored_bars"), inputs.read("ticker_universe"), "ticker", "left_semi")
 
 
 def empty_store(spark: SparkSession) -> BarStore:

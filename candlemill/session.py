@@ -1,23 +1,8 @@
-"""A Spark session with settings that suit these jobs. The library works with any other session too."""
+"""The command line's Spark session. The library works with any other session too."""
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    # Let adaptive execution split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams here never forget a key, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session without a web page. ``DEFAULTS`` fill in what neither ``settings`` nor the cluster set."""
-    spark = SparkSession.builder.config(map={"spark.ui.enabled": "false"} | (settings or {})).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in DEFAULTS.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    """Start a session with ``settings`` on top of the cluster's configuration, and without a web page."""
+    return SparkSession.builder.config(map={"spark.ui.enabled": "false"} | (settings or {})).getOrCreate()

@@ -1,7 +1,6 @@
 """Bars in a relational database, through JDBC."""
 
 from dataclasses import dataclass, field
-from datetime import timedelta
 from itertools import pairwise
 from typing import Self
 

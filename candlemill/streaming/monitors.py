@@ -1,8 +1,9 @@
 """Streams that watch the feed. Rows may come in any order, and each stream keeps one table below its ``folder``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +16,7 @@ from candlemill.schemas import BAR_COLUMNS, BAR_KEY, METRIC_KEY, PRICES, VALUES
 from candlemill.sources.responses import classify
 from candlemill.sources.scratch import staged
 from candlemill.sources.tables import Table
-from candlemill.streaming.runner import Handler, Schedule, on_each_trigger, stream_writer
+from candlemill.streaming.runner import Handler, Schedule, on_each_trigger, start_stream
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def monitor_health(responses: DataFrame, folder: str, schedule: Schedule | None
     table = Table(responses.sparkSession, f"{folder}/response_health", ["hour_start", "status"])
     hour = "CAST(CAST(requested_at AS date) AS timestamp_ntz) + make_dt_interval(0, hour(requested_at)) AS hour_start"
     counts = aggregate(
-        classify(responses).dropDuplicates(["response_id"]),
+        _drop_copies(classify(responses), ["response_id"]),
         [hour, "status"],
         "count(*) AS response_count",
         "sum(entry_count) AS entry_count",
@@ -65,7 +66,7 @@ def monitor_outages(responses: DataFrame, folder: str, schedule: Schedule | None
         else:
             table.create(outages(failures), label)
 
-    failed = classify(responses).where("status != 'ok'").dropDuplicates(["response_id"])
+    failed = _drop_copies(classify(responses).where("status != 'ok'"), ["response_id"])
     return _start(failed, handle, table, schedule)
 
 
@@ -94,13 +95,28 @@ def monitor_volatility(
 
 def monitor_distinct_bars(batches: DataFrame, folder: str, schedule: Schedule | None = None) -> Monitor:
     """Append each distinct version of a complete bar exactly once, to a file sink that other streams can follow."""
-    path = f"{folder}/distinct_bars"
+    spark, path = batches.sparkSession, f"{folder}/distinct_bars"
     # The state store compares bytes, and adding zero turns -0.0 into 0.0.
     versions = batches.where(f"NOT {has_missing([*BAR_KEY, *VALUES])}").selectExpr(
         *BAR_KEY, *(f"{name} + 0D AS {name}" for name in PRICES), "volume"
     )
-    query = stream_writer(versions.dropDuplicates(), _checkpoint(path), schedule).format("parquet").start(path)
-    return Monitor(query, lambda: batches.sparkSession.read.schema(versions.schema).parquet(path))
+    unique = _drop_copies(versions, versions.columns)
+    query = start_stream(unique.writeStream.format("parquet").option("path", path), spark, _checkpoint(path), schedule)
+    return Monitor(query, lambda: spark.read.schema(versions.schema).parquet(path))
+
+
+def _drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Pass each ``key`` on once, however late its copies come.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a flood of copies would meet in one task. Copies within
+    an Arrow batch are dropped first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(key)
 
 
 def _keep_updated(totals: DataFrame, table: Table, schedule: Schedule | None) -> Monitor:

@@ -3,13 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill.sources.scratch import staging_scope
 
 INTERVAL_UNITS = ("seconds", "minutes", "hours", "days")
 
+# Streams here never forget a key, so their state goes to disk unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Handler = Callable[[DataFrame, str], None]
 
 
@@ -32,10 +40,20 @@ class Schedule:
         return f"{self.every} {self.unit.lower()}"
 
 
-def stream_writer(rows: DataFrame, checkpoint: str, schedule: Schedule | None) -> DataStreamWriter:
-    """A checkpointed writer. Without a ``schedule`` the stream takes what has landed and then stops."""
+def start_stream(
+    writer: DataStreamWriter, spark: SparkSession, checkpoint: str, schedule: Schedule | None
+) -> StreamingQuery:
+    """Start a checkpointed stream. Without a ``schedule`` it takes what has landed and then stops."""
     trigger = {"processingTime": schedule.interval} if schedule else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    # A stream copies the session's settings as it starts, so the session can be left as it was found.
+    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STATE_DEFAULTS[key])
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def on_each_trigger(
@@ -52,4 +70,5 @@ def on_each_trigger(
         with staging_scope(batch.sparkSession):
             handle(batch, f"{stream_id}-{trigger_no}")
 
-    return stream_writer(rows, checkpoint, schedule).outputMode(output_mode).foreachBatch(run).start()
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(run)
+    return start_stream(writer, rows.sparkSession, checkpoint, schedule)

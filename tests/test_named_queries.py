@@ -2,7 +2,7 @@ import pytest
 
 from candlemill.plans.catalog import named_queries
 from candlemill.schemas import INPUT_SCHEMAS
-from tests.support import land
+from tests.support import SQL, land
 
 QUERIES = named_queries()
 
@@ -18,3 +18,9 @@ def empty_folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, empty_folder, name):
     assert QUERIES[name](spark, str(empty_folder)).collect() == []
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+def test_estimates_and_models_fill_their_columns_on_the_sample_tables(spark, data_root, name):
+    result = QUERIES[name](spark, str(data_root / "sf0.001")).drop("actual", "went_up", "daily_return").toArrow()
+    assert result.drop_null().num_rows == result.num_rows > 0

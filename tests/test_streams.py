@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from candlemill.jobs.store import BarStore
 from candlemill.sources.inputs import Inputs
 from candlemill.streaming import loads, monitors
-from candlemill.streaming.runner import Schedule
+from candlemill.streaming.runner import STATE_DEFAULTS, Schedule
 from tests.awkward import HEADER, csv_line
 from tests.support import SQL, assert_same, bar, day, land, rows_of, run_sql, series_of
 
@@ -138,4 +138,6 @@ def test_a_daily_schedule_runs_at_the_start(spark, tmp_path):
         assert monitor.query.isActive
     finally:
         monitor.query.stop()
+    assert "rocksdbGetCount" in monitor.query.lastProgress.stateOperators[0].customMetrics
+    assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
     assert rows_of(monitor.read()) == [(*bar(0), 1, 1)]
