@@ -56,7 +56,7 @@ def file_run_log(history: DataFrame, files: DataFrame) -> DataFrame:
     """Per CSV file, why it is rejected, or else how many bars it inserts, updates or leaves alone."""
     rows = staged(csv_rows(files))
     verdicts = staged(file_verdicts(rows))
-    effects = bar_effects(history, staged(accepted_rows(rows, verdicts, "file_id")))
+    effects = bar_effects(history, accepted_rows(rows, verdicts, "file_id"))
     counts = aggregate(effects, ["batch_id AS file_id"], *EFFECT_COUNTS)
     outcomes = verdicts.selectExpr("file_id", "row_count", "accepted", "get(errors, 0) AS first_error")
     return outcomes.join(counts, "file_id", "left").fillna(0)

@@ -15,7 +15,7 @@ from candlemill.schemas import BAR_COLUMNS
 from candlemill.session import build_session
 from candlemill.sources.csv_export import write_bars_csv
 from candlemill.sources.csv_files import read_folder
-from candlemill.sources.database import DEFAULT_TABLE, DatabaseTable
+from candlemill.sources.database import DatabaseTable
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.responses import response_bars
 from candlemill.sources.scratch import staging_scope
@@ -45,7 +45,8 @@ _OPTIONS = {
     "--unit": {"default": Schedule.unit, "help": f"one of {', '.join(INTERVAL_UNITS)} (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "take what has landed since the last run, then stop"},
     "--url": {"required": True, "help": "JDBC URL"},
-    "--table": {"default": DEFAULT_TABLE, "help": "database table (default: %(default)s)"},
+    "--table": {"required": True, "help": "database table to create or replace"},
+    "--metrics": {"action": "store_true", "help": "export the metrics instead of the bars"},
     "--properties": {"type": argparse.FileType(), "help": "file of key=value JDBC options, such as user and password"},
     "subject": {"choices": _MONITORS, "help": "what to watch"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -123,9 +124,10 @@ def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create or replace a database table with the history."""
+    """Create or replace a database table with the history or its metrics."""
     properties = dict(line.rstrip("\n").split("=", 1) for line in args.properties or () if "=" in line)
-    DatabaseTable(args.url, args.table, properties).replace(_filled_store(spark, args).history())
+    store = _filled_store(spark, args)
+    DatabaseTable(args.url, args.table, properties).replace(store.metrics.read() if args.metrics else store.history())
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,7 +151,7 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     watch_csv: ("--folder", "--time-format", *_STORE, *_SCHEDULE),
     monitor: ("subject", "--inputs", "--store", *_SCHEDULE),
     export_csv: ("--folder", *_STORE),
-    export_database: ("--url", "--table", "--properties", *_STORE),
+    export_database: ("--url", "--table", "--properties", "--metrics", *_STORE),
     query: ("name", "--inputs", "--output"),
 }
 

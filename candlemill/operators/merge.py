@@ -5,7 +5,7 @@ stamp only if one of its non-null values differs, so a re-delivered bar keeps it
 
 Keys do not affect each other, so instead of merging batch after batch, each key's incoming rows are laid out as a
 series and compared by window functions. ``accepted`` always means validated rows: complete, with a ``batch_id``, and
-with a key at most once per batch. They are read more than once, so they should come from a written table.
+with a key at most once per batch. They are read more than once, so stage anything costly first.
 """
 
 from datetime import datetime

@@ -104,8 +104,8 @@ def accepted_rows(batches: DataFrame, verdicts: DataFrame, key: str = "batch_id"
 
 
 def gate(batches: DataFrame) -> DataFrame:
-    """Check the batches and stage the rows of the accepted ones."""
-    return staged(accepted_rows(batches, staged(batch_verdicts(batches).selectExpr("batch_id", "accepted"))))
+    """Check the batches and return the rows of the accepted ones."""
+    return accepted_rows(batches, staged(batch_verdicts(batches).selectExpr("batch_id", "accepted")))
 
 
 def repeated_keys(batches: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Bars in a relational database, through JDBC."""
+"""Bars and metrics in a relational database, through JDBC."""
 
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from candlemill.schemas import BAR_COLUMNS
+from candlemill.schemas import BAR_KEY
 from candlemill.sources.filesystem import locate
 from candlemill.sources.scratch import scratch_folder
 
@@ -55,30 +56,29 @@ class DatabaseTable:
             spark._jvm.System.getProperties().putIfAbsent(key, str(value))
         return cls(f"jdbc:derby:{path}/bars;create=true", name)
 
-    def replace(self, bars: DataFrame) -> None:
-        """Create or replace the table with the eight bar columns.
+    def replace(self, rows: DataFrame) -> None:
+        """Create or replace the table with ``rows``, which are bars or metrics.
 
         Each task commits on its own, so one that is lost just after its commit inserts its rows again on retry.
         The rows are counted afterwards, and the table is written a second time if that happened.
         """
-        expected, longest = bars.selectExpr("count(*)", "max(octet_length(ticker))").first()
-        writer = (
-            bars.selectExpr(*BAR_COLUMNS)
-            .repartition(self.connections, "date", "ticker")
-            .write.options(batchsize=ROWS_PER_CALL, createTableColumnTypes=f"ticker VARCHAR({max(longest or 0, 255)})")
+        expected, longest = rows.selectExpr("count(*)", "greatest(max(octet_length(ticker)), 255)").first()
+        writer = rows.repartition(self.connections, *BAR_KEY).write.options(
+            batchsize=ROWS_PER_CALL, createTableColumnTypes=f"ticker VARCHAR({longest})"
         )
         for _ in range(2):
             writer.jdbc(self.url, self.name, mode="overwrite", properties=self.properties)
-            if (found := self._ask(bars.sparkSession, "COUNT(*) AS row_count")[0]) == expected:
+            if (found := self._ask(rows.sparkSession, "COUNT(*) AS row_count")[0]) == expected:
                 return
         raise RuntimeError(f"Table {self.name} holds {found} rows instead of {expected}.")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's bars, fetched in parallel by ranges of ``date``."""
+        """The table's rows, fetched in parallel by ranges of ``date``."""
         date = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("date")
         first, last = self._ask(spark, f"MIN({date}) AS first_date, MAX({date}) AS last_date")
         shares = [number / self.connections for number in range(1, self.connections)] if first else []
-        earlier = [f"{date} < {{ts '{first + (last - first) * share}'}}" for share in shares]
+        escape = "ts" if isinstance(first, datetime) else "d"
+        earlier = [f"{date} < {{{escape} '{first + (last - first) * share}'}}" for share in shares]
         # The outer ranges are open, so every row is read once even if the database sees the cuts in another zone.
         ranges = [f"NOT ({start}) AND {end}" for start, end in pairwise(["1 = 0", *earlier, "1 = 1"])]
         return spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self._read_options)

@@ -6,6 +6,7 @@ from candlemill.cli import main, parse_arguments
 from candlemill.jobs.loads import backfill, load_batches, load_with_quarantine, stage_batches
 from candlemill.jobs.store import BarStore
 from candlemill.operators.metrics import bar_metrics
+from candlemill.sources.database import DatabaseTable
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.responses import response_bars
 from tests.awkward import HEADER, csv_line
@@ -103,6 +104,14 @@ def test_a_mistyped_store_publishes_nothing(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_metrics_can_be_exported_to_a_database(spark, store):
+    metrics, target = store.rebuild_metrics(), DatabaseTable.from_session(spark)
+    store.bars.create(store.history())
+    options = [f"--url={target.url}", f"--table={target.name}", f"--store={store.folder}", "--metrics"]
+    assert main(["export-database", *options]) == 0
+    assert_same(target.read(spark), metrics, tolerance=0)
+
+
 def test_the_monitor_command_keeps_its_table(spark, tmp_path):
     land(tmp_path, "batch_bars", [(1, *bar(0)), (2, *bar(0))])
     assert main(["monitor", "distinct-bars", f"--inputs={tmp_path}", f"--store={tmp_path}/out", "--once"]) == 0
