@@ -8,7 +8,7 @@ from candlemill.functions.bars import has_missing
 from candlemill.functions.frames import deviation_of, frame, mean_of
 from candlemill.functions.relational import aggregate, any_of, compute_once
 from candlemill.operators.calendar import TradingCalendar
-from candlemill.operators.daily import BY_DAY, TICKER_DAY, day_closes
+from candlemill.operators.daily import BY_DAY, day_closes, last_bars_of_days
 from candlemill.operators.metrics import ticker_series, with_returns
 from candlemill.operators.numbering import number_rows
 from candlemill.schemas import BAR_KEY, PRICES, VALUES
@@ -41,7 +41,7 @@ def freshness(bars: DataFrame, universe: DataFrame, calendar: TradingCalendar) -
 
 def missing_day_runs(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """The runs of trading days without a bar, between each ticker's first and last bar."""
-    days = bars.selectExpr(*TICKER_DAY).distinct().selectExpr("*", f"lead(bar_day) OVER ({BY_DAY}) AS next_day")
+    days = last_bars_of_days(bars, []).selectExpr("*", f"lead(bar_day) OVER ({BY_DAY}) AS next_day")
     holes = (
         days.where("next_day > date_add(bar_day, 1)")
         .selectExpr(

@@ -17,6 +17,7 @@ from candlemill.functions.bars import time_literal
 from candlemill.functions.relational import aggregate, any_of
 from candlemill.operators.series import Series
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, VALUES
+from candlemill.sources.scratch import staged
 
 MAX_BROADCAST_TICKERS = 500_000
 
@@ -93,9 +94,12 @@ def bars_known_at(history: DataFrame, accepted: DataFrame, moment: datetime) ->
         f"max({known_batch}) AS known_batch_id",
         "max(batch_id) AS last_batch_id",
         "max_by(close, batch_id) AS last_close",
+        "bool_or(effect = 'insert') AS is_new",
     )
-    keys = history.join(changes, _KEY, "full").where(f"known_batch_id IS NOT NULL OR {known}")
-    return keys.selectExpr(
+    # Unlike a full outer join, this leaves the history unshuffled whenever the changes are small enough to broadcast.
+    changes = staged(changes)
+    keys = history.join(changes, _KEY, "left").unionByName(changes.where("is_new"), allowMissingColumns=True)
+    return keys.where(f"known_batch_id IS NOT NULL OR {known}").selectExpr(
         *_KEY,
         *(f"coalesce(known_{name}, {name}) AS {name}" for name in _CELLS),
         "NOT known_batch_id <=> last_batch_id AS superseded",

@@ -108,18 +108,22 @@ def gate(batches: DataFrame) -> DataFrame:
     return accepted_rows(batches, staged(batch_verdicts(batches).selectExpr("batch_id", "accepted")))
 
 
-def repeated_keys(batches: DataFrame) -> DataFrame:
-    """The keys that a batch holds more than once, with their numbers of rows and of distinct values."""
-    versions = aggregate(batches.where(_HAS_KEY), [*_BATCH_KEY, *VALUES], "count(*) AS copies")
+def repeated_keys(batches: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
+    """The keys that a batch holds more than once, with their numbers of rows and of distinct values.
+
+    Only batches with ``repeated_rows`` are shuffled. Pass their verdicts as ``repeats`` if they are at hand.
+    """
+    if repeats is None:
+        repeats = staged(_count_repeats(batches, "batch_id"))
+    suspects = look_up(batches.where(_HAS_KEY), repeats.where("repeated_rows > 0"), "batch_id", "left_semi")
+    versions = aggregate(suspects, [*_BATCH_KEY, *VALUES], "count(*) AS copies")
     keys = aggregate(versions, _BATCH_KEY, "sum(copies) AS row_count", "count(*) AS version_count")
     return keys.where("row_count > 1")
 
 
 def count_repeated_keys(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add to the ``verdicts`` the number of distinct ``repeated_keys``, looking only at batches that have some."""
-    suspects = look_up(batches, verdicts.where("repeated_rows > 0"), "batch_id", "left_semi").where(_HAS_KEY)
-    keys = aggregate(suspects, _BATCH_KEY, "count(*) AS copies").where("copies > 1")
-    counts = aggregate(keys, ["batch_id"], "count(*) AS repeated_keys")
+    """Add to the ``verdicts`` the number of distinct ``repeated_keys``."""
+    counts = aggregate(repeated_keys(batches, verdicts), ["batch_id"], "count(*) AS repeated_keys")
     return verdicts.join(counts, "batch_id", "left").fillna(0, "repeated_keys")
 
 
@@ -169,9 +173,7 @@ def file_errors(rows: DataFrame) -> DataFrame:
 
 def file_verdicts(rows: DataFrame) -> DataFrame:
     """One row per file in ``csv_rows``: whether it is ``accepted``, and the messages of its ``errors``."""
-    blocks = aggregate(rows, ["file_id", *_KEY_BLOCK], f"{_REPEATED_ROWS} AS repeats").where("repeats > 0")
-    repeats = aggregate(blocks, ["file_id"], "sum(repeats) AS repeated_rows")
-    findings = file_findings(rows).join(repeats, "file_id", "left")
+    findings = file_findings(rows).join(_count_repeats(rows, "file_id"), "file_id", "left")
     overflow = _error("volume_overflows", "readable", None, "'a volume does not fit in 64 bits'")
     broken_rules = _listed([*_rules(_file_types()), _key_rule(), overflow])
     errors = f"IF(status = 'ok', {broken_rules}, array({_error('true', 'readable', None, 'status')})).message"
@@ -186,6 +188,12 @@ def loadable_bars(rows: DataFrame) -> DataFrame:
     return bars.join(unloadable, "file_id", "left_anti")
 
 
+def _count_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The ``repeated_rows`` of each batch or file that has any."""
+    blocks = aggregate(rows, [key, *_KEY_BLOCK], f"{_REPEATED_ROWS} AS repeats").where("repeats > 0")
+    return aggregate(blocks, [key], "sum(repeats) AS repeated_rows")
+
+
 def _file_types() -> dict[str, str]:
     inferred = {name: f"get(array{CELL_TYPES}, {name}_type)" for name in INFERRED_COLUMNS}
     return inferred | {name: f"'{BAR_TYPES[name]}'" for name in TIMES}

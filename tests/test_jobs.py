@@ -73,7 +73,7 @@ def test_the_api_command_can_run_again_on_its_own_tables(spark, data_root, tmp_p
         assert_same(BarStore(spark, str(tmp_path)).metrics.read(), run_sql(SQL["api_ingest_job"], folder))
 
 
-def test_the_csv_command_applies_files_in_order_of_arrival(spark, tmp_path):
+def test_the_csv_command_applies_files_in_order_of_arrival(spark, tmp_path, caplog):
     (tmp_path / "in").mkdir()
     closes = {"z.csv": "1.0", "März copy.CSV": "2.0", "a.csv": "-3.0", "b.txt": "4.0"}
     for age, (name, close) in enumerate(closes.items()):
@@ -84,6 +84,7 @@ def test_the_csv_command_applies_files_in_order_of_arrival(spark, tmp_path):
     assert rows_of(store.bars.read().select("close")) == [(2.0,)]
     assert store.metrics.read().count() == 1
     (rejected,) = store.table("file_log").read().where("NOT accepted").collect()
+    assert "Accepted 2 batches and rejected 1" in caplog.text
     assert rejected.file_name.endswith("/a.csv")
     assert rejected.errors == ["Column 'Close' contains negative values."]
 

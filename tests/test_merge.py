@@ -1,6 +1,10 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from candlemill.operators import merge
-from candlemill.operators.merge import bar_effects, changed_bars
-from tests.support import bar, day, frame_of, rows_of
+from candlemill.operators.merge import bar_effects, changed_bars, overlay
+from candlemill.operators.series import SEGMENT_ROWS_SETTING
+from tests.support import bar, day, frame_of, rows_of, setting
 
 # Per case: the stored (close, volume, stamp), the incoming ones in order, their effects, and the changed bar if any.
 CASES = {
@@ -43,3 +47,27 @@ def test_a_load_too_wide_to_broadcast_gives_the_same(spark, monkeypatch):
     expected = rows_of(changed_bars(*tables(spark)))
     monkeypatch.setattr(merge, "MAX_BROADCAST_TICKERS", 2)
     assert rows_of(changed_bars(*tables(spark))) == expected
+
+
+def cells_of(closes: list, volumes: list) -> st.SearchStrategy:
+    return st.tuples(st.sampled_from(closes), st.sampled_from(volumes), st.integers(0, 3))
+
+
+HELD = st.none() | cells_of([None, 1.0, 2.0], [None, 1])
+SENT = st.lists(cells_of([1.0, 2.0], [1, 2]), min_size=1, max_size=25)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(HELD, SENT), min_size=30, max_size=30))
+def test_one_pass_equals_merging_batch_after_batch(spark, keys):
+    stored, incoming, expected = [], [], []
+    for key, (held, rows) in zip(map(str, range(len(keys))), keys):
+        stored += [version(key, held)] if held else []
+        for batch_id, sent in enumerate(rows):
+            incoming.append((batch_id, *version(key, sent)))
+            if held is None or any(old not in (None, new) for old, new in zip(held[:2], sent)):
+                held = sent
+        expected.append(version(key, held))
+    history, accepted = frame_of(spark, "stored_bars", stored), frame_of(spark, "batch_bars", incoming)
+    with setting(spark, SEGMENT_ROWS_SETTING, 2):
+        assert rows_of(overlay(history, changed_bars(history, accepted))) == sorted(expected)
