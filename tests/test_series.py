@@ -30,12 +30,15 @@ def test_frames_do_not_depend_on_the_cuts(spark, rows, length, newest_first):
     ]
 
 
-def test_running_values_cross_many_segments(rows, short_segments):
-    series = Series.plan(rows, ["key"], "time")
-    marked = series.with_last_seen(series.split(rows), "mark", "IF(place IN (1, 500), place, NULL)")
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_running_values_cross_many_segments(rows, short_segments, newest_first):
+    if newest_first:
+        rows = rows.selectExpr("key", "-time AS time", "place")
+    series = Series.plan(rows, ["key"], "time", newest_first=newest_first)
+    marked = series.with_last_seen(series.split(rows), "mark", "IF(place IN (1, 500, 501), place, NULL)")
     for row in series.with_rows_seen(marked, "seen").collect():
         assert row.seen == row.place
-        assert row.mark == (500 if row.place > 500 else 1 if row.place > 1 else None)
+        assert row.mark == max((place for place in (1, 500, 501) if place < row.place), default=None)
 
 
 def test_thousands_of_cuts_keep_the_plan_small(spark, capsys):
