@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.relational import aggregate
+from candlemill.operators.lookup import spread_join
 from candlemill.sources.scratch import staged
 
 # A graph that has shrunk to this many edges is finished by one task.
@@ -15,7 +16,7 @@ FINISHING_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Label each string ``node`` of the edges ``a``, ``b`` with one member of its ``component``.
+    """Label each ``node`` of the edges ``a``, ``b`` with one member of its ``component``.
 
     In every pass, each node merges into the neighbour with the lowest hash, or stays if its own is lower. That
     shrinks the graph by a constant factor, even along chains, and takes only aggregates and joins.
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
         passes.append(merges)
         merged = _relabel(_relabel(edges, "a", merges), "b", merges).where("a != b")
         edges = staged(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    labels = edges.coalesce(1).mapInArrow(_finish, "node string, component string")
+    labels = edges.coalesce(1).mapInArrow(_finish, edges.selectExpr("a AS node", "b AS component").schema)
     for merges in reversed(passes):
         labels = _relabel(merges, "component", staged(labels))
     return labels
@@ -47,7 +48,7 @@ def component_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndar
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF(column, "label"), column, "left")
+    joined = spread_join(rows, labels.toDF(column, "label"), column, ", ".join(rows.columns), "left")
     return joined.withColumn(column, F.coalesce("label", column)).selectExpr(*rows.columns)
 
 

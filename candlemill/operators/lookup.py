@@ -1,20 +1,36 @@
-"""Joins of bars to a table with about one row per ticker or batch, where one key may hold most of the bars."""
+"""Joins to a table with about one row per key, where one key may hold most of the other side's rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.session import shuffle_partitions
+
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 32
 
 
-def look_up(bars: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join on ``key`` that never sends all of a key's bars to one task.
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str = "date, ticker"
+) -> DataFrame:
+    """An inner or left join on ``key`` that never sends all of a key's rows to one task.
 
-    ``table`` is counted right away, and broadcast if it is small. Otherwise the join is salted, which also leaves
-    adaptive execution free to split it further: it would not split a plain join that feeds a window on ``key``.
+    ``table`` is counted right away, and broadcast if it is small. Otherwise the join is salted by the expressions
+    ``spread_by``, which also leaves adaptive execution free to split it further: it would not split a plain join
+    that feeds a window on ``key``.
     """
     if table.count() <= MAX_BROADCAST_ROWS:
-        return bars.join(F.broadcast(table), key, how)
-    salted = bars.selectExpr("*", f"pmod(hash(date, ticker), {SALTS}) AS salt")
+        return rows.join(F.broadcast(table), key, how)
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
     return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on ``key`` for a ``table`` that is about as large as ``rows``.
+
+    A key's rows are dealt over all partitions by the expressions ``spread_by``. Its row of ``table`` is copied only
+    to the salts in use, so rare keys cost no copies. ``rows`` is evaluated twice.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows.sparkSession)}) AS salt")
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")

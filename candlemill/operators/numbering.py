@@ -1,4 +1,4 @@
-"""Row numbers over a whole table, without sorting it in one task."""
+"""Row numbers and running totals over a whole table, without sorting it in one task."""
 
 from collections.abc import Sequence
 
@@ -26,3 +26,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ranked.join(F.broadcast(offsets), "range_no").selectExpr(
         f"serial_no + shift AS {name}", "* EXCEPT (range_no, serial_no, shift)"
     )
+
+
+def running_offsets(rows: DataFrame, position: str, size: str, name: str, block: int = 4096) -> DataFrame:
+    """Add the column ``name``: the total ``size`` of the rows at lower values of the unique integer ``position``.
+
+    Totals run within blocks of ``block`` positions, so only one row per block meets in a single task.
+    """
+    blocked = rows.selectExpr("*", f"{position} div {block} AS block_no")
+    before = aggregate(blocked, ["block_no"], f"sum({size}) AS total").selectExpr(
+        "block_no", "sum(total) OVER (ORDER BY block_no) - total AS before_block"
+    )
+    within = f"sum({size}) OVER (PARTITION BY block_no ORDER BY {position}) - {size}"
+    return blocked.join(before, "block_no").selectExpr(
+        "* EXCEPT (block_no, before_block)", f"before_block + {within} AS {name}"
+    )

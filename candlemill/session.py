@@ -6,3 +6,8 @@ from pyspark.sql import SparkSession
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with ``settings`` on top of the cluster's configuration, and without a web page."""
     return SparkSession.builder.config(map={"spark.ui.enabled": "false"} | (settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

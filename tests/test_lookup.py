@@ -1,6 +1,7 @@
 import pytest
 
 from candlemill.operators import lookup
+from candlemill.operators.numbering import running_offsets
 from tests.support import bar, frame_of, rows_of
 
 
@@ -11,3 +12,16 @@ def test_a_lookup_equals_the_plain_join(spark, monkeypatch, how, broadcast_rows)
     bars = frame_of(spark, "stored_bars", [*map(bar, range(99)), bar(0, "BBB"), bar(0, None), bar(0, date=None)])
     table = frame_of(spark, "ticker string, note int", [("AAA", 1), ("CCC", 2)])
     assert rows_of(lookup.look_up(bars, table, "ticker", how)) == rows_of(bars.join(table, "ticker", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_equals_the_plain_join(spark, how):
+    bars = frame_of(spark, "stored_bars", [*map(bar, range(99)), bar(0, "BBB"), bar(0, None), bar(0, date=None)])
+    table = frame_of(spark, "ticker string, note int", [("AAA", 1), ("CCC", 2)])
+    assert rows_of(lookup.spread_join(bars, table, "ticker", "date", how)) == rows_of(bars.join(table, "ticker", how))
+
+
+def test_running_offsets_continue_from_block_to_block(spark):
+    sizes = frame_of(spark, "position long, size long", [(0, 5), (1, 0), (2, 7), (9, 1), (10, 2)])
+    offsets = running_offsets(sizes, "position", "size", "before", block=2).select("position", "before")
+    assert rows_of(offsets) == [(0, 0), (1, 5), (2, 5), (9, 12), (10, 13)]
