@@ -16,14 +16,16 @@ from candlemill.llm.words import hash_spans, split_words
 STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 # Places that are convolved at a time, so that memory does not follow the length of a text.
 _STRETCH = 8192
+# Buckets that fewer training texts use start from zero, so that rare words cannot raise a score by chance.
+_COMMON_TEXTS = 20
 
 
 @dataclass(frozen=True)
 class Training:
     """The shape of the network and the course of its stochastic gradient descent."""
 
-    buckets: int = 1 << 20
-    dimensions: int = 4
+    buckets: int = 1 << 19
+    dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     steps: int = 600
@@ -134,7 +136,13 @@ def train_cnn(texts: Sequence[bytes], labels: np.ndarray, training: Training = T
     if not 0 < labels.sum() < len(labels):
         return network
     examples = _Texts.of(texts, training.buckets, widths.max())
-    network.embeddings[1:, 0] = _evidence(examples, labels, training.buckets)[1:]
+    seen = np.zeros((2, training.buckets), np.float32)
+    for label, start, stop in zip(labels, examples.offsets[:-1], examples.offsets[1:]):
+        seen[label, examples.buckets[examples.sequence[start:stop]]] += 1
+    seen[:, 0] = 0
+    common = np.flatnonzero(seen.sum(axis=0) >= _COMMON_TEXTS)
+    network.embeddings[common] = random.normal(0, 0.2, (len(common), training.dimensions))
+    network.embeddings[:, 0] = _evidence(seen, labels.mean())
     for step in range(training.steps):
         batch = random.integers(len(labels), size=training.batch_size)
         fading = min(1.0, 2 - 2 * step / training.steps)
@@ -142,15 +150,12 @@ def train_cnn(texts: Sequence[bytes], labels: np.ndarray, training: Training = T
     return network
 
 
-def _evidence(examples: _Texts, labels: np.ndarray, buckets: int) -> np.ndarray:
+def _evidence(seen: np.ndarray, base_rate: float) -> np.ndarray:
     """How surely each bucket marks label 1, from 0 to 1: a lower confidence bound on its precision, squared.
 
     Pooling passes the gradient to one window per filter. From a random start, that is hardly ever the one word in a
     thousand that explains a label, and the network learns the texts by heart. So one dimension starts from this.
     """
-    seen = np.zeros((2, buckets), np.float32)
-    for label, start, stop in zip(labels, examples.offsets[:-1], examples.offsets[1:]):
-        seen[label, examples.buckets[examples.sequence[start:stop]]] += 1
     count, z = np.maximum(seen.sum(axis=0), 1), 2.0
     wilson = (seen[1] + z * z / 2 - z * np.sqrt(seen[1] * seen[0] / count + z * z / 4)) / (count + z * z)
-    return np.square(np.maximum(wilson - labels.mean(), 0) / (1 - labels.mean()))
+    return np.square(np.maximum(wilson - base_rate, 0) / (1 - base_rate))
