@@ -51,7 +51,7 @@ class TextIndex:
         last_owner = buckets.agg(F.max("owner")).first()[0]
         owner_bits = (shuffle_partitions(self.spark) - 1 if last_owner is None else last_owner).bit_length()
         entries = self._entries(documents)
-        combined = entries.mapInArrow(_combine, entries.schema)
+        combined = entries.mapInArrow(_combine, entries.schema.toNullable())
         routed = combined.selectExpr(f"int(shiftright(key, {KEY_BITS - owner_bits})) AS owner", "*")
         work = routed.unionByName(buckets, allowMissingColumns=True).repartitionById(1 << owner_bits, "owner")
         own = _owner(f"{self.folder}/buckets", entries.columns, owner_bits, self.bucket_bytes)
@@ -113,7 +113,7 @@ class TextIndex:
                     yield from read_bucket(folder, name, list(columns)).to_batches()
 
         files = self.buckets().select("file").dropna().repartition(shuffle_partitions(self.spark), "file")
-        return files.mapInArrow(read_files, StructType([stored[name] for name in columns]))
+        return files.mapInArrow(read_files, StructType([stored[name] for name in columns]).toNullable())
 
 
 def duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
