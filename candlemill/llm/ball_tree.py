@@ -81,7 +81,7 @@ class BallTree:
         reaches, small = self.radii + _SLACK * extents, norms.max() * extents[0] < 2**52
 
         def bounded(node: int, active: np.ndarray) -> tuple[float, int, np.ndarray, np.ndarray]:
-            bounds = points[active] @ centres[node] + norms[active] * reaches[node]
+            bounds = np.maximum(points[active] @ centres[node] + norms[active] * reaches[node], NO_SCORE)
             return -bounds.max(), node, active, bounds
 
         waiting, scored = [bounded(0, np.arange(len(queries)))], 0
