@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import INPUT_SCHEMAS
 
+# By default a stream passes over files that are a week older than its newest, as moved or synced ones can be.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -31,8 +34,8 @@ class Inputs:
         return self.read("api_responses"), self.read("deliveries"), self.read("ticker_universe")
 
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first. By default a trigger takes every new file."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        """The table as a stream of its files, oldest first. By default a trigger takes every new one, however old."""
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
