@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and numpy matrices, for the helpers that run inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,3 +42,23 @@ def pack(matrix: np.ndarray) -> pa.Array:
 def unpack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The matrix whose rows ``pack`` turned into ``vectors``."""
     return np.frombuffer(b"".join(vectors.to_pylist())).reshape(len(vectors), -1)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows that are sorted by ``keys`` in tables that cut no group, each with every row's ascending group number."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if last := int(np.searchsorted(groups := _group_numbers(batch, keys), groups[-1])):
+            table, held = pa.Table.from_batches([*held, batch[:last]]), []
+            yield table, _group_numbers(table, keys)
+        elif held and not held[-1][:1].select(keys).equals(batch[:1].select(keys)):
+            table, held = pa.Table.from_batches(held), []
+            yield table, _group_numbers(table, keys)
+        held.append(batch[last:])
+    if held:
+        yield (table := pa.Table.from_batches(held)), _group_numbers(table, keys)
+
+
+def _group_numbers(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    columns = (rows[key].to_numpy(zero_copy_only=False) for key in keys)
+    return np.append(0, np.cumsum(np.logical_or.reduce([values[1:] != values[:-1] for values in columns])))

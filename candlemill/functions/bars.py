@@ -14,6 +14,11 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
+def month_of(time: str) -> str:
+    """The first day of the month of a date or wall-clock time."""
+    return f"trunc(CAST({time} AS date), 'MM')"
+
+
 def simple_return(price: str, previous: str) -> str:
     """The change from ``previous`` to ``price`` as a fraction; null after a zero."""
     return f"try_divide({price} - {previous}, {previous})"

@@ -16,13 +16,22 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
 
-def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
+def compute_once(rows: DataFrame, *columns: str, passing: Sequence[str] = ()) -> DataFrame:
     """Select costly ``columns`` so that later filters read their values.
 
     Spark pushes a filter below a plain projection by repeating the expressions that it names, which would parse
-    the same text many times over. Filters do not pass a generator.
+    the same text many times over. Filters do not pass a generator, except on the plain columns named in ``passing``.
     """
-    return rows.selectExpr(*columns).selectExpr("inline(array(struct(*)))")
+    selected = rows.selectExpr(*columns)
+    if not passing:
+        return selected.selectExpr("inline(array(struct(*)))")
+    generated = selected.selectExpr(*passing, f"inline(array(struct(* EXCEPT ({', '.join(passing)}))))")
+    return generated.selectExpr(*selected.columns)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``, which for a plain scan follows from its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.relational import estimated_bytes
 from candlemill.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -14,11 +15,11 @@ def look_up(
 ) -> DataFrame:
     """An inner or left join on ``key`` that never sends all of a key's rows to one task.
 
-    ``table`` is counted right away, and broadcast if it is small. Otherwise the join is salted by the expressions
-    ``spread_by``, which also leaves adaptive execution free to split it further: it would not split a plain join
-    that feeds a window on ``key``.
+    ``table`` is broadcast if its files are tiny, or else if a count right away shows few rows. Otherwise the join is
+    salted by the expressions ``spread_by``, which also leaves adaptive execution free to split it further: it would
+    not split a plain join that feeds a window on ``key``.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if estimated_bytes(table) <= MAX_BROADCAST_ROWS or table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")

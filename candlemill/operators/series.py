@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.frames import frame
@@ -56,16 +56,22 @@ class Series:
     ) -> Self:
         """Choose cuts for frames that reach ``lookback`` rows back and ``lookahead`` rows ahead.
 
-        This reads the key and order columns of ``rows`` right away. The plan also holds for any superset of them.
+        This samples the key and order columns of ``rows`` right away. The plan also holds for any superset of them.
         With ``newest_first``, segments and windows run from the greatest ``order`` down.
         """
         spark, whole = rows.sparkSession, cls(tuple(keys), order, newest_first)
-        total = rows.count()
-        length = max(int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS))), total // MAX_SEGMENTS)
-        if total < 2 * length:
-            return whole
-        cuts = _choose_cuts(rows, whole.keys, order, length, lookback, lookahead)
-        chosen = cuts.toArrow()
+        shortest, margin = shortest_segment(spark), lookback + lookahead
+        step = max(margin + 1, min(shortest, max(50, 10 * margin)))
+        # The one sample tells both the size of the table and where to cut it.
+        sample = rows.selectExpr(*keys, order).sample(fraction=min(1.0, step / shortest), seed=0).persist()
+        try:
+            if (sampled := sample.count()) < 2 * step:
+                return whole
+            thinned = sample.sample(fraction=min(1.0, step * MAX_SEGMENTS / sampled), seed=1)
+            cuts = _choose_cuts(thinned, keys, order, step, lookback, lookahead)
+            chosen = cuts.toArrow()
+        finally:
+            sample.unpersist()
         if not chosen.num_rows:
             return whole
         most_cuts = max(chosen["cut_count"].to_pylist())
@@ -164,18 +170,20 @@ class Series:
         )
 
 
+def shortest_segment(spark: SparkSession) -> int:
+    """The number of rows that a segment has in all but the largest tables."""
+    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+
+
 def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: str, length: int, lookback: int, lookahead: int
+    sampled: DataFrame, keys: Sequence[str], order: str, step: int, lookback: int, lookahead: int
 ) -> DataFrame:
     """One row per long series, with its ``cuts`` in order.
 
     Every ``step``-th sampled row starts a segment. Sampled rows are real rows, so going ``lookback`` of them back
     from a cut passes at least that many real rows, however the series is spread over time.
     """
-    margin = lookback + lookahead
-    step = max(margin + 1, min(length, max(50, 10 * margin)))
     over = Series(tuple(keys), order).over
-    sampled = rows.selectExpr(*keys, order).sample(fraction=min(1.0, step / length), seed=0)
     marks = sampled.selectExpr(
         *keys,
         f"""struct({order} AS start, lag({order}, {lookback}) OVER ({over}) AS lead_in,
