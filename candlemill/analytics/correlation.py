@@ -16,7 +16,16 @@ from candlemill.functions.arrays import on_axis, pack, slabs, unpack
 from candlemill.functions.relational import aggregate
 from candlemill.operators.components import connected_components
 from candlemill.operators.daily import return_series
-from candlemill.operators.similarity import BLOCK_ROWS, SearchPlan, map_tiles, similar_pairs, similarity_links
+from candlemill.operators.lookup import spread_join
+from candlemill.operators.similarity import (
+    BLOCK_ROWS,
+    SearchPlan,
+    hashed_blocks,
+    map_tiles,
+    similar_pairs,
+    similarity_links,
+    sum_over,
+)
 from candlemill.sources.scratch import staged
 
 MIN_RETURNS = 60
@@ -51,7 +60,8 @@ def correlation_matrix(bars: DataFrame, count: int = 500, min_days: int = 20) ->
     series = return_series(most_traded(bars, count), min_days).selectExpr(
         "ticker AS id", "days", "returns", "0L AS bucket", f"{math.ceil(count / MATRIX_BLOCK_ROWS)} AS blocks"
     )
-    pairs = map_tiles(series, compare, "a string, b string, common_days bigint, covariance double, correlation double")
+    schema = "a string, b string, common_days bigint, covariance double, correlation double"
+    pairs = map_tiles(hashed_blocks(series), compare, schema)
     return pairs.selectExpr("least(a, b) AS ticker_a", "greatest(a, b) AS ticker_b", "* EXCEPT (a, b)")
 
 
@@ -59,7 +69,8 @@ def return_vectors(bars: DataFrame, min_returns: int = MIN_RETURNS) -> tuple[Dat
     """Centred unit vectors, whose dot products are Pearson correlations, and an upper bound on their number.
 
     A vector has one entry per day on which any ticker has a return, with 0 where its own ticker has none. Tickers
-    with fewer than ``min_returns`` returns or a constant vector are left out.
+    with fewer than ``min_returns`` returns or a constant vector are left out. ``deviation`` is the sample standard
+    deviation of the entries before scaling.
     """
     series = staged(return_series(bars, 1))
     days, count = (
@@ -74,10 +85,12 @@ def return_vectors(bars: DataFrame, min_returns: int = MIN_RETURNS) -> tuple[Dat
             matrix = on_axis(slab["days"], slab["returns"], axis, 0.0)
             varies = np.ptp(matrix, axis=1) > 0
             centred = (matrix - matrix.mean(axis=1, keepdims=True))[varies]
-            units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
-            yield pa.record_batch({"id": slab["ticker"].filter(varies), "vector": pack(units)})
+            lengths = np.linalg.norm(centred, axis=1)
+            units, deviations = pack(centred / lengths[:, None]), lengths / math.sqrt(max(len(axis) - 1, 1))
+            yield pa.record_batch({"id": slab["ticker"].filter(varies), "vector": units, "deviation": deviations})
 
-    return series.where(f"size(days) >= {min_returns}").mapInArrow(standardise, "id string, vector binary"), count
+    eligible = series.where(f"size(days) >= {min_returns}")
+    return eligible.mapInArrow(standardise, "id string, vector binary, deviation double"), count
 
 
 def correlated_pairs(
@@ -89,20 +102,14 @@ def correlated_pairs(
     return pairs.toDF("ticker_a", "ticker_b", "correlation")
 
 
-def correlated_groups(
-    bars: DataFrame, threshold: float = CLOSE_CORRELATION, miss_chance: float = 1e-15, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Each ticker's group under chains of correlations of ``threshold`` or more.
-
-    The search is exhaustive up to about 500,000 tickers. Beyond that it hashes, and loses a link with at most
-    ``miss_chance``; 0 keeps it exhaustive at any size.
-    """
-    vectors, count = return_vectors(bars)
-    links = similarity_links(vectors, SearchPlan.choose(count, threshold, miss_chance, block_rows))
+def correlated_groups(bars: DataFrame, threshold: float = CLOSE_CORRELATION, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each ticker's group under chains of correlations of ``threshold`` or more. No link is lost at any size."""
+    vectors, _ = return_vectors(bars)
+    links = similarity_links(vectors, threshold, block_rows)
     labelled = vectors.selectExpr("id AS node").join(connected_components(links), "node", "left")
     members = staged(labelled.selectExpr("node AS ticker", "coalesce(component, node) AS component"))
     groups = aggregate(members, ["component"], "min(ticker) AS group_ticker", "count(*) AS group_size")
-    return members.join(groups, "component").drop("component")
+    return spread_join(members, groups, "component", "ticker").drop("component")
 
 
 def factor_loadings(bars: DataFrame) -> DataFrame:
@@ -112,9 +119,8 @@ def factor_loadings(bars: DataFrame) -> DataFrame:
     size is days by days however many tickers there are. Spark sums that one, and only it is decomposed locally.
     """
     vectors, _ = return_vectors(bars)
-    sums = aggregate(vectors.mapInArrow(_cross_products, "cell int, value double"), ["cell"], "sum(value) AS value")
-    cells = sums.toArrow().sort_by("cell")["value"].to_numpy()
-    weights, share = _leading_factor(cells) if len(cells) else (None, 0.0)
+    cells = sum_over(vectors, _cross_products)
+    weights, share = _leading_factor(cells) if cells.any() else (None, 0.0)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
@@ -123,15 +129,10 @@ def factor_loadings(bars: DataFrame) -> DataFrame:
     return vectors.mapInArrow(project, "ticker string, loading double").withColumn("explained_share", F.lit(share))
 
 
-def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lower triangle of [Z 1]' [Z 1] over one partition. Its last row holds the vectors' sum and number."""
-    total = None
-    for slab in slabs(batches):
-        matrix = np.column_stack([unpack(slab["vector"]), np.ones(len(slab))])
-        total = matrix.T @ matrix + (0 if total is None else total)
-    if total is not None:
-        cells = total[np.tril_indices(len(total))]
-        yield pa.record_batch({"cell": np.arange(len(cells), dtype=np.int32), "value": cells})
+def _cross_products(slab: pa.RecordBatch) -> np.ndarray:
+    """The lower triangle of [Z 1]' [Z 1]. Its last row holds the vectors' sum and number."""
+    matrix = np.column_stack([unpack(slab["vector"]), np.ones(len(slab))])
+    return (matrix.T @ matrix)[np.tril_indices(matrix.shape[1])]
 
 
 def _leading_factor(cells: np.ndarray) -> tuple[np.ndarray, float]:

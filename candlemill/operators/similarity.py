@@ -1,9 +1,11 @@
 """Search for unit vectors that point in nearly the same direction.
 
 Vectors are compared in tiles: a task gets two blocks of bounded size, multiplies them as matrices, and emits only
-the pairs that qualify. To keep the work below quadratic, vectors first go into buckets by the sides of random
-hyperplanes that they lie on (Charikar, 2002), in as many independent tables as the allowed chance of a miss needs.
-Where that would copy a vector more often than a single bucket does, a single bucket is used and nothing is missed.
+the pairs that qualify. There are two searches, and each works the same way at every size.
+
+- ``similar_pairs`` may miss a few pairs, and grows far slower than their number. It hashes vectors by the sides of
+  random hyperplanes that they lie on (Charikar, 2002), and shuffles only their ids and short signatures.
+- ``similarity_links`` loses no link. It skips only the tiles that a bound rules out, and so can be quadratic.
 
 ``vectors`` always has the columns ``id`` (a string) and ``vector`` (packed doubles of length 1).
 """
@@ -11,75 +13,131 @@ Where that would copy a vector more often than a single bucket does, a single bu
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candlemill.functions.arrays import slabs, unpack
+from candlemill.functions.arrays import pack, slabs, unpack
 from candlemill.functions.relational import aggregate
 from candlemill.operators.components import component_roots
+from candlemill.operators.lookup import look_up, spread_join
+from candlemill.operators.numbering import number_rows
 from candlemill.sources.scratch import staged
 
 BLOCK_ROWS = 4096
+SIGNATURE_BITS = 256
+MIN_BUCKET_BITS = 4
+# The partial sums of all tasks are added up in this many groups before they are collected.
+SUM_GROUPS = 16
 
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """Pairs with a cosine of at least ``threshold`` are sought in ``tables`` hash tables of ``bits`` bits each."""
+    """How pairs with a cosine of at least ``threshold`` are sought.
+
+    Candidates share a bucket in one of ``tables`` hash tables of ``bits`` bits each, and their signatures differ in
+    at most ``distance`` bits.
+    """
 
     threshold: float
     bits: int
     tables: int
-    count: int
+    distance: int
     block_rows: int
 
     @classmethod
     def choose(cls, count: int, threshold: float, miss_chance: float, block_rows: int = BLOCK_ROWS) -> Self:
-        """The cheaper plan for ``count`` vectors that misses a qualifying pair with at most ``miss_chance``."""
-        exhaustive = cls(threshold, 0, 1, count, block_rows)
-        blocks = math.ceil(count / block_rows)
-        if blocks <= 1 or miss_chance <= 0:
-            return exhaustive
+        """A plan for ``count`` vectors. Buckets and signatures each miss a pair with half of ``miss_chance``."""
+        if not 0 < miss_chance < 1:
+            raise ValueError("Hashing needs a chance of a miss between 0 and 1.")
         # Four buckets per block, so that most buckets fit in one block although real ones fill unevenly.
-        bits = math.ceil(math.log2(4 * blocks))
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
-        tables = math.ceil(math.log(miss_chance) / math.log1p(-collision)) if collision < 1 else 1
-        return cls(threshold, bits, tables, count, block_rows) if tables < blocks else exhaustive
+        bits = max((4 * count // block_rows).bit_length(), MIN_BUCKET_BITS)
+        flip = math.acos(threshold) / math.pi
+        tables = math.ceil(math.log(miss_chance / 2) / math.log1p(-((1 - flip) ** bits))) if flip else 1
+        size = SIGNATURE_BITS
+        tails = accumulate(math.comb(size, n) * flip**n * (1 - flip) ** (size - n) for n in range(size, 0, -1))
+        return cls(threshold, bits, tables, sum(tail > miss_chance / 2 for tail in tails), block_rows)
 
 
 def similar_pairs(vectors: DataFrame, plan: SearchPlan) -> DataFrame:
     """Each qualifying pair that the plan finds, once, as ``id_a`` < ``id_b`` with its true ``cosine``."""
 
-    def pairs(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows, columns, cosines = _matches(left, right, plan.threshold)
-        return pa.table({"a": left["id"].take(rows), "b": right["id"].take(columns), "cosine": cosines})
+    def candidates(left: pa.Table, right: pa.Table) -> pa.Table:
+        signs = _signs(left["signature"])
+        agreement = signs @ (signs if left is right else _signs(right["signature"])).T
+        close = agreement >= SIGNATURE_BITS - 2 * plan.distance
+        rows, columns = np.nonzero(np.triu(close, 1) if left is right else close)
+        return pa.table({"a": left["id"].take(rows), "b": right["id"].take(columns)})
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches):
+            cosines = (unpack(slab["vector_a"]) * unpack(slab["vector_b"])).sum(axis=1).clip(max=1)
+            yield slab.select(["id_a", "id_b"]).append_column("cosine", cosines).filter(cosines >= plan.threshold)
 
-    found = map_tiles(_bucketed(vectors, plan), pairs, "a string, b string, cosine double")
-    return aggregate(found, ["least(a, b) AS id_a", "greatest(a, b) AS id_b"], "least(max(cosine), 1D) AS cosine")
+    found = map_tiles(hashed_blocks(_bucketed(vectors, plan)), candidates, "a string, b string")
+    pairs = staged(found.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b").distinct())
+    for side, other in ("ab", "ba"):
+        named = vectors.selectExpr(f"id AS id_{side}", f"vector AS vector_{side}")
+        pairs = spread_join(pairs, named, f"id_{side}", f"id_{other}")
+    return pairs.mapInArrow(verify, "id_a string, id_b string, cosine double")
 
 
-def similarity_links(vectors: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the same groups as the qualifying pairs.
+def similarity_links(vectors: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the same groups as all pairs with a cosine of ``threshold`` or more.
 
     A tile emits at most one edge per vector, so a large group of near copies never gives all its pairs.
     """
 
     def links(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows, columns, _ = _matches(left, right, plan.threshold)
+        matrix = unpack(left["vector"])
+        rows, columns = np.nonzero(matrix @ (matrix if left is right else unpack(right["vector"])).T >= threshold)
         ids = left["id"] if left is right else pa.concat_tables([left, right])["id"]
         roots = component_roots(len(ids), rows, columns + len(ids) - len(right))
         members = np.flatnonzero(roots != np.arange(len(ids)))
         return pa.table({"a": ids.take(members), "b": ids.take(roots[members])})
 
-    return map_tiles(_bucketed(vectors, plan), links, "a string, b string")
+    return map_tiles(blocks_by_angle(vectors, threshold, block_rows), links, "a string, b string")
+
+
+def blocks_by_angle(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Sort the vectors into blocks by their angle to the mean direction, and pair only blocks that could link.
+
+    The angles of two vectors to any direction differ by no more than the angle between them.
+    """
+    total = sum_over(vectors, lambda slab: unpack(slab["vector"]).sum(axis=0))
+    axis = total / (np.linalg.norm(total) or 1)
+
+    def with_angles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches):
+            yield slab.append_column("angle", np.arccos((unpack(slab["vector"]) @ axis).clip(-1, 1)))
+
+    angled = vectors.select("id", "vector").mapInArrow(with_angles, "id string, vector binary, angle double")
+    blocked = number_rows(angled, ["angle", "id"], "place").selectExpr("*", f"place DIV {block_rows} AS block")
+    # A little more than the angle itself makes up for rounding.
+    reach = math.acos(threshold) + 1e-6
+    ends = aggregate(blocked, ["block"], "min(angle) AS lowest", "max(angle) AS highest")
+    nearby = f"OVER (ORDER BY angle RANGE BETWEEN {reach}D PRECEDING AND {reach}D FOLLOWING)"
+    within = ends.selectExpr("block", "explode(array(lowest, highest)) AS angle").selectExpr(
+        "block", f"min(block) {nearby} AS first", f"max(block) {nearby} AS last"
+    )
+    partners = aggregate(within, ["block"], "min(first) AS first_partner", "max(last) AS last_partner")
+    return look_up(blocked, staged(partners), "block", spread_by="id").selectExpr("*", "0L AS bucket")
+
+
+def hashed_blocks(rows: DataFrame) -> DataFrame:
+    """Hash the rows of each ``bucket`` by ``id`` into its number of ``blocks``, and pair every block with all."""
+    return rows.selectExpr(
+        "*", "pmod(xxhash64(id), blocks) AS block", "0L AS first_partner", "blocks - 1L AS last_partner"
+    )
 
 
 def map_tiles(rows: DataFrame, function: TileFunction, schema: str) -> DataFrame:
-    """Hash the rows of each ``bucket`` by ``id`` into ``blocks`` blocks, and apply ``function`` to every two.
+    """Apply ``function`` to each ``block`` of a ``bucket`` with those from ``first_partner`` to ``last_partner``.
 
     A block is also paired with itself; ``function`` then gets the same table twice.
     """
@@ -92,15 +150,28 @@ def map_tiles(rows: DataFrame, function: TileFunction, schema: str) -> DataFrame
             return function(single := tile.slice(0, 1), single)
         return function(tile.filter(in_first), tile.filter(~in_first))
 
-    copies = rows.selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+    copies = rows.selectExpr("*", "explode(sequence(first_partner, last_partner)) AS other")
     tiled = copies.selectExpr("*", "least(block, other) AS first_block", "greatest(block, other) AS second_block")
     return tiled.groupBy("bucket", "first_block", "second_block").applyInArrow(apply, schema)
 
 
+def sum_over(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of the flat arrays that ``function`` gives for slabs of ``rows``; a single zero if there are none."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if np.ndim(total := sum(map(function, slabs(batches)))):
+            yield pa.record_batch({"total": pack([total])})
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"total": pack([sum(unpack(batch["total"]).sum(axis=0) for batch in batches)])})
+
+    partial = rows.mapInArrow(add_up, "total binary").selectExpr("*", f"spark_partition_id() % {SUM_GROUPS} AS part")
+    totals = partial.groupBy("part").applyInArrow(combine, "total binary").toArrow()["total"]
+    return unpack(totals).sum(axis=0) if len(totals) else np.zeros(1)
+
+
 def _bucketed(vectors: DataFrame, plan: SearchPlan) -> DataFrame:
-    """One row per vector and table, with its ``bucket`` and the number of ``blocks`` that the bucket needs."""
-    if not plan.bits:
-        return vectors.selectExpr("*", "0L AS bucket", f"{max(math.ceil(plan.count / plan.block_rows), 1)} AS blocks")
+    """One row per vector and table: its ``signature``, its ``bucket`` and the number of ``blocks`` that this needs."""
     bits, tables = plan.bits, plan.tables
 
     def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,19 +179,20 @@ def _bucketed(vectors: DataFrame, plan: SearchPlan) -> DataFrame:
         for slab in slabs(batches):
             matrix = unpack(slab["vector"])
             if planes is None:
-                planes = np.random.default_rng(0).standard_normal((matrix.shape[1], tables * bits))
-            codes = (matrix @ planes > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
-            yield slab.append_column("buckets", pa.array(list(codes + (np.arange(tables) << bits))))
-
-    hashed = staged(vectors.mapInArrow(with_buckets, "id string, vector binary, buckets array<bigint>"))
-    members = hashed.selectExpr("id", "vector", "explode(buckets) AS bucket")
+                planes = np.random.default_rng(0).standard_normal((matrix.shape[1], SIGNATURE_BITS + tables * bits))
+            sides = matrix @ planes > 0
+            codes = sides[:, SIGNATURE_BITS:].reshape(-1, tables, bits) @ (1 << np.arange(bits))
+            signatures = [row.tobytes() for row in np.packbits(sides[:, :SIGNATURE_BITS], axis=1)]
+            buckets = list(codes + (np.arange(tables) << bits))
+            yield pa.record_batch({"id": slab["id"], "signature": signatures, "buckets": buckets})
+
+    hashed = staged(vectors.mapInArrow(with_buckets, "id string, signature binary, buckets array<bigint>"))
+    members = hashed.selectExpr("id", "signature", "explode(buckets) AS bucket")
     sizes = aggregate(members, ["bucket"], f"int(ceil(count(*) / {plan.block_rows})) AS blocks")
-    return members.join(staged(sizes.where("blocks > 1")), "bucket", "left").fillna(1, "blocks")
+    return look_up(members, staged(sizes.where("blocks > 1")), "bucket", "left", "id").fillna(1, "blocks")
 
 
-def _matches(left: pa.Table, right: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    matrix = unpack(left["vector"])
-    cosines = matrix @ (matrix if left is right else unpack(right["vector"])).T
-    close = cosines >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if left is right else close)
-    return rows, columns, cosines[rows, columns]
+def _signs(signatures: pa.ChunkedArray) -> np.ndarray:
+    """The bits as 1 and -1, so that a matrix product counts the bits in which signatures agree."""
+    bits = np.unpackbits(np.frombuffer(b"".join(signatures.to_pylist()), np.uint8))
+    return 2 * bits.reshape(-1, SIGNATURE_BITS).astype(np.float32) - 1
