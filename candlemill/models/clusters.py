@@ -1,5 +1,7 @@
 """Risk classes of tickers by k-means on their typical move and their liquidity."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -7,6 +9,8 @@ from candlemill.functions.relational import aggregate
 from candlemill.operators.daily import day_returns
 from candlemill.sources.scratch import staged
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ("typical_move", "log_volume")
 
 # Grid cells per unit of asinh(z). A standardised value is below the square root of the row count, so the grid
@@ -70,6 +74,8 @@ def _refine(points: DataFrame, centres: list[tuple[float, float]], count: int) -
         elif len(moved) == len(centres) and np.allclose(moved, centres, atol=SETTLED_DISTANCE):
             break
         centres = moved
+    else:
+        logger.warning("The clusters had not settled after %d passes.", MAX_PASSES)
     return centres
 
 

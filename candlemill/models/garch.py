@@ -5,6 +5,7 @@ many at once: its matrices have one row per day and one column per ticker. Squar
 mean, so every variance starts at 1, and the three rows of ``fit`` are omega on that scale, alpha and beta.
 """
 
+import logging
 from collections.abc import Iterator
 from itertools import product
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from candlemill.functions.arrays import padded, slabs
 from candlemill.operators.daily import return_series
 
+logger = logging.getLogger(__name__)
+
 # The search starts from the best stationary combination of these.
 START_ALPHAS = (0, 0.05, 0.1, 0.2)
 START_BETAS = (0, 0.5, 0.7, 0.85)
@@ -73,6 +76,8 @@ def _maximise(squares: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.
         damping[active] *= np.where(better, 0.3, 10)
         if not len(active := active[np.abs(gain) > SETTLED_GAIN]):
             break
+    else:
+        logger.warning("The fits of %d tickers had not settled after %d steps.", len(active), MAX_STEPS)
     return fit, likelihood
 
 

@@ -5,6 +5,7 @@ step and a logistic fit about three, where a general solver reads the data a doz
 expression, so scoring is a plain projection.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from candlemill.sources.scratch import staged, staging_scope
 
+logger = logging.getLogger(__name__)
+
 MAX_STEPS = 25
 # Newton's method stops once a step was expected to lower the mean log loss by less than this.
 SETTLED_GAIN = 1e-6
@@ -35,6 +38,8 @@ def logistic(rows: DataFrame, features: Sequence[str], outcome: str) -> str:
             weights += step
             if gain is None or gain < SETTLED_GAIN:
                 break
+        else:
+            logger.warning("The logistic fit had not settled after %d steps.", MAX_STEPS)
     return _probability(weights, features)
 
 

@@ -2,25 +2,33 @@
 
 Returns are measured in their ticker's own typical move, so a regime means "unusual for this ticker". In each regime
 they are normal around zero. The model is learned by Baum-Welch: every pass, Spark sums expected counts over all
-sequences. A sequence is cut into pieces of bounded length that overlap by a margin; the chain forgets within a few
-dozen bars, so a piece's probabilities match those of the whole sequence closely.
+sequences.
+
+Sequences are cut into pieces of bounded length, which a task advances side by side. No context is lost: a piece acts
+on the chain through one 2 by 2 transfer matrix, and products of those give each piece exactly what all bars before
+and after it say. The segments of a long ticker lie in different tasks, and exchange their products the same way.
 """
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candlemill.functions.arrays import padded, slabs
+from candlemill.functions.arrays import SLAB_ROWS, pack, padded, whole_groups
 from candlemill.functions.bars import is_finite
 from candlemill.functions.relational import aggregate
+from candlemill.operators.lookup import look_up
 from candlemill.operators.metrics import ticker_series, with_returns
 from candlemill.sources.scratch import staged
 
+logger = logging.getLogger(__name__)
+
 PIECE_BARS = 640
-MARGIN_BARS = 64
 
 # Larger moves, such as splits and slipped decimal points, count as this many typical ones.
 MOVE_CLIP = 6.0
@@ -29,6 +37,7 @@ SETTLED_CHANGE = 0.01
 
 # The mean logarithm of the absolute value of a standard normal variable.
 _NORMAL_LOG_MOVE = -0.6352
+_SEGMENT = ("ticker", "segment")
 _TOTALS = ("weight", "squares", "visits", "exits")
 _LABELS = "ticker string, bar_time timestamp_ntz, daily_return double, turbulent_probability double, scale double"
 
@@ -40,6 +49,13 @@ class RegimeModel(NamedTuple):
     exits: np.ndarray
 
 
+class _Context(NamedTuple):
+    """What the bars around a stretch say, as weights of the two regimes."""
+
+    before: np.ndarray  # the chances at its first bar, given all earlier bars
+    after: np.ndarray  # the likelihood of all later bars, given the regime at the first of them
+
+
 def label_regimes(bars: DataFrame) -> DataFrame:
     """Every bar with its ``regime``, the probability behind it and the regime's volatility for that ticker.
 
@@ -48,18 +64,19 @@ def label_regimes(bars: DataFrame) -> DataFrame:
     """
     pieces = return_pieces(bars)
     model = fit_regimes(pieces)
+    contexts = _segment_contexts(pieces, model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
-            owned, present = padded(slab["owned"])
-            turbulent, _ = _smooth(_squared_moves(slab), model)
-            piece = np.nonzero(owned)[0]
+        for slab, context in _in_context(batches, model, contexts):
+            squares, present = _squared_moves(slab)
+            turbulent, _ = _smooth(squares, present, model, context)
+            piece = np.nonzero(present.T)[0]
             yield pa.record_batch(
                 {
                     "ticker": slab["ticker"].take(piece),
-                    "bar_time": slab["times"].flatten().filter(owned[present]),
-                    "daily_return": slab["returns"].flatten().filter(owned[present]),
-                    "turbulent_probability": turbulent.T[owned].clip(0, 1),
+                    "bar_time": slab["times"].flatten(),
+                    "daily_return": slab["returns"].flatten(),
+                    "turbulent_probability": turbulent.T[present.T].clip(0, 1),
                     "scale": slab["scale"].take(piece),
                 }
             )
@@ -73,33 +90,26 @@ def label_regimes(bars: DataFrame) -> DataFrame:
 
 
 def return_pieces(bars: DataFrame) -> DataFrame:
-    """Pieces of each ticker's ``times`` and ``returns``, with its ``scale``. Each bar is ``owned`` by one piece."""
-    series = ticker_series(bars, lookback=MARGIN_BARS + 1, lookahead=MARGIN_BARS)
-    rows = with_returns(series.split(bars), series).selectExpr("*", f"row_number() OVER ({series.over}) AS position")
-    nearby = f"sequence((position - {MARGIN_BARS}) DIV {PIECE_BARS}, (position + {MARGIN_BARS}) DIV {PIECE_BARS})"
-    copies = rows.selectExpr("*", f"explode({nearby}) AS piece").selectExpr(
-        "*", f"NOT borrowed AND piece = position DIV {PIECE_BARS} AS owned"
-    )
-    log_move = f"IF(owned AND daily_return != 0 AND {is_finite('daily_return')}, ln(abs(daily_return)), NULL)"
+    """Pieces of each ticker's ``times`` and ``returns``, with its ``scale``. A segment's lie in order in one task."""
+    series = ticker_series(bars, lookback=1)
+    rows = series.own(with_returns(series.split(bars), series))
+    log_move = f"IF(daily_return != 0 AND {is_finite('daily_return')}, ln(abs(daily_return)), NULL)"
     collected = aggregate(
-        copies,
-        [*series.partition, "piece"],
-        "sort_array(collect_list(struct(date, daily_return, owned))) AS bars",
+        rows.selectExpr("*", f"(row_number() OVER ({series.over}) - 1) DIV {PIECE_BARS} AS piece"),
+        [*_SEGMENT, "piece"],
+        "sort_array(collect_list(struct(date, daily_return))) AS bars",
         f"sum({log_move}) AS log_moves",
         f"count({log_move}) AS moves",
     )
-    pieces = staged(
-        collected.selectExpr(
-            "ticker", "log_moves", "moves", "bars.date AS times", "bars.daily_return AS returns", "bars.owned"
-        )
-    )
+    pieces = staged(collected.selectExpr("* EXCEPT (bars)", "bars.date AS times", "bars.daily_return AS returns"))
     scale = f"exp(try_divide(sum(log_moves), sum(moves)) - ({_NORMAL_LOG_MOVE}D)) AS scale"
-    return pieces.drop("log_moves", "moves").join(staged(aggregate(pieces, ["ticker"], scale)), "ticker")
+    scaled = look_up(pieces, staged(aggregate(pieces, ["ticker"], scale)), "ticker", spread_by="segment, piece")
+    return scaled.drop("log_moves", "moves").repartition(*_SEGMENT).sortWithinPartitions(*_SEGMENT, "piece")
 
 
 def fit_regimes(pieces: DataFrame) -> RegimeModel:
     """Learn the model from ``return_pieces``."""
-    sequences = pieces.select("returns", "owned", "scale").persist()
+    sequences = pieces.drop("times").persist()
     try:
         logs = _fixed_point(lambda x: np.log(_reestimate(sequences, _as_model(x))), np.log([[0.7, 3], [0.03, 0.08]]))
     finally:
@@ -121,20 +131,20 @@ def _fixed_point(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray) ->
         change, bend = once - start, twice - 2 * once + start
         stride = np.clip(np.linalg.norm(change) / max(np.linalg.norm(bend), 1e-12), 1, 6)
         start = start + 2 * stride * change + stride**2 * bend
+    logger.warning("The regimes had not settled after %d passes.", 2 * MAX_CYCLES)
     return twice
 
 
 def _reestimate(sequences: DataFrame, model: RegimeModel) -> RegimeModel:
     """One Baum-Welch pass. A weight of one bar on the old values keeps a regime without evidence well defined."""
+    contexts = _segment_contexts(sequences, model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
-            owned, present = (matrix.T for matrix in padded(slab["owned"]))
-            squares = _squared_moves(slab)
-            turbulent, stays = _smooth(squares, model)
-            chances = np.stack([1 - turbulent, turbulent]) * owned
-            switches = np.stack([turbulent[1:] - stays, turbulent[:-1] - stays]) * (owned[:-1] & present[1:])
-            totals = (chances * (squares > 0), chances * squares, chances[:, :-1] * present[1:], switches)
+        for slab, context in _in_context(batches, model, contexts):
+            squares, present = _squared_moves(slab)
+            turbulent, switches = _smooth(squares, present, model, context)
+            chances = np.stack([1 - turbulent, turbulent]) * present
+            totals = (chances * (squares > 0), chances * squares, chances, switches * present)
             yield pa.record_batch([[0, 1], *(total.sum(axis=(1, 2)) for total in totals)], ["regime", *_TOTALS])
 
     expected = sequences.mapInArrow(expect, ", ".join(["regime bigint", *(f"{name} double" for name in _TOTALS)]))
@@ -145,27 +155,99 @@ def _reestimate(sequences: DataFrame, model: RegimeModel) -> RegimeModel:
     return RegimeModel((squares + model.variances) / (weight + 1), (exits + model.exits) / (visits + 1))
 
 
-def _squared_moves(slab: pa.RecordBatch) -> np.ndarray:
-    """Squared scaled returns, with one row per position and one column per piece; 0 where there is no evidence."""
-    moves = padded(slab["returns"])[0].T / slab["scale"].to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(np.where(np.isfinite(moves), np.minimum(np.abs(moves), MOVE_CLIP) ** 2, 0))
+def _segment_contexts(pieces: DataFrame, model: RegimeModel) -> dict[tuple, _Context]:
+    """The context of each segment of the cut tickers. ``Series`` bounds their number."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, groups in whole_groups(batches, _SEGMENT):
+            keys, transfers = _transfers_by_segment(table, groups, model)
+            products = pack([reduce(_product, matrices).ravel() for matrices in transfers])
+            yield from keys.append_column("transfer", products).to_batches()
+
+    found = pieces.where("segment != 0").mapInArrow(multiply, "ticker string, segment int, transfer binary").collect()
+    contexts = {}
+    for _, rows in groupby(sorted(found), lambda row: row.ticker):
+        keys, transfers = zip(*((row[:2], np.frombuffer(row.transfer).reshape(2, 2)) for row in rows))
+        contexts |= zip(keys, _chain(transfers, _no_context(model)))
+    return contexts
+
+
+def _in_context(
+    batches: Iterable[pa.RecordBatch], model: RegimeModel, segments: dict[tuple, _Context]
+) -> Iterator[tuple[pa.RecordBatch, _Context]]:
+    """Slabs of pieces, each with the contexts of its pieces stacked."""
+    for table, groups in whole_groups(batches, _SEGMENT):
+        keys, transfers = _transfers_by_segment(table, groups, model)
+        outer = (segments.get(key, _no_context(model)) for key in zip(*keys.to_pydict().values()))
+        contexts = np.array([context for chained in map(_chain, transfers, outer) for context in chained])
+        for start, slab in zip(range(0, len(table), SLAB_ROWS), _slabs_of(table)):
+            yield slab, _Context(*contexts[start : start + SLAB_ROWS].transpose(1, 2, 0))
+
+
+def _slabs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(table), SLAB_ROWS):
+        yield from table.slice(start, SLAB_ROWS).combine_chunks().to_batches()
+
+
+def _no_context(model: RegimeModel) -> _Context:
+    return _Context(model.exits[::-1], np.ones(2))
+
+
+def _chain(transfers: np.ndarray, outer: _Context) -> list[_Context]:
+    """The contexts of consecutive stretches, from their transfer matrices and the context of them all."""
+    before = accumulate(transfers[:-1], _product, initial=outer.before)
+    after = accumulate(transfers[:0:-1], lambda later, matrix: _product(matrix, later), initial=outer.after)
+    return list(map(_Context, before, reversed(list(after))))
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Only ratios matter, so products are scaled to stay within the range of a double."""
+    return (product := left @ right) / product.sum()
+
+
+def _transfers_by_segment(table: pa.Table, groups: np.ndarray, model: RegimeModel) -> tuple[pa.Table, list[np.ndarray]]:
+    """Each segment's key, and its pieces' weights of going from a regime at the first bar to one past the last."""
+    (enter, leave), found = model.exits, []
+    for slab in _slabs_of(table):
+        squares, present = _squared_moves(slab)
+        calm, wild = np.eye(2)[:, :, None].repeat(len(slab), axis=2)
+        for ratio, is_bar in zip(_likelihood_ratios(squares, model), present):
+            wild = wild * ratio
+            flow, total = (enter * calm - leave * wild) * is_bar, (calm + wild).sum(axis=0)
+            calm, wild = (calm - flow) / total, (wild + flow) / total
+        found.append(np.stack([calm, wild]).T)
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    return table.select(_SEGMENT).take(starts), np.split(np.concatenate(found), starts[1:])
+
+
+def _squared_moves(slab: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Squared scaled returns by position and piece, 0 where there is no evidence, and which of them are bars."""
+    returns, present = (np.ascontiguousarray(matrix.T) for matrix in padded(slab["returns"]))
+    moves = returns / slab["scale"].to_numpy(zero_copy_only=False)
+    return np.where(np.isfinite(moves), np.minimum(np.abs(moves), MOVE_CLIP) ** 2, 0), present
+
+
+def _likelihood_ratios(squares: np.ndarray, model: RegimeModel) -> np.ndarray:
+    calm, wild = model.variances
+    return np.exp(np.where(squares > 0, np.log(calm / wild) / 2 + squares * (1 / calm - 1 / wild) / 2, 0))
 
 
-def _smooth(squares: np.ndarray, model: RegimeModel) -> tuple[np.ndarray, np.ndarray]:
-    """Given a whole piece, the chance that a bar is turbulent, and that both it and the next one are."""
-    (calm, wild), (enter, leave) = model
-    log_ratio = np.log(calm / wild) / 2 + squares * (1 / calm - 1 / wild) / 2
-    ratios = np.exp(np.where(squares > 0, log_ratio, 0))
-    predicted, filtered = np.empty_like(ratios), np.empty_like(ratios)
-    prior = enter / (enter + leave)
+def _smooth(
+    squares: np.ndarray, present: np.ndarray, model: RegimeModel, context: _Context
+) -> tuple[np.ndarray, np.ndarray]:
+    """Given all of a ticker's bars: the chance that a bar is turbulent, and that each regime ends with it."""
+    (enter, leave), ratios = model.exits, _likelihood_ratios(squares, model)
+    filtered, prior = np.empty_like(ratios), context.before[1] / context.before.sum(axis=0)
     for position, ratio in enumerate(ratios):
-        predicted[position], weighted = prior, prior * ratio
-        filtered[position] = weighted / (weighted + 1 - prior)
+        filtered[position] = prior * ratio / (prior * ratio + 1 - prior)
         prior = enter + filtered[position] * (1 - enter - leave)
-    # The chance that a bar was turbulent, if the next one is turbulent and if it is calm.
-    if_turbulent = filtered[:-1] * (1 - leave) / predicted[1:]
-    if_calm = filtered[:-1] * leave / (1 - predicted[1:])
-    smoothed, contrast = filtered.copy(), if_turbulent - if_calm
-    for position in reversed(range(len(contrast))):
-        smoothed[position] = if_calm[position] + contrast[position] * smoothed[position + 1]
-    return smoothed, if_turbulent * smoothed[1:]
+    # How much likelier all later bars are if the next one is turbulent than if it is calm.
+    later, odds = np.empty_like(ratios), context.after[1] / context.after[0]
+    for position in reversed(range(len(ratios))):
+        later[position] = odds
+        stepped = ratios[position] * (leave + (1 - leave) * odds) / (1 - enter + enter * odds)
+        odds = np.where(present[position], stepped, odds)
+    switches = np.stack([(1 - filtered) * enter * later, filtered * leave])
+    turbulent = switches[1] + filtered * (1 - leave) * later
+    total = turbulent + switches[0] + (1 - filtered) * (1 - enter)
+    return turbulent / total, switches / total

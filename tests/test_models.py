@@ -166,7 +166,28 @@ def test_regimes_are_recovered_however_sequences_are_cut(spark, monkeypatch):
     assert hits.mean() > 0.9
     monkeypatch.setattr(regimes, "PIECE_BARS", 10_000)
     uncut = by_bar(regimes.label_regimes(bars).toArrow())
-    np.testing.assert_allclose(found.turbulent_probability, uncut.turbulent_probability, atol=1e-4)
+    np.testing.assert_allclose(found.turbulent_probability, uncut.turbulent_probability, rtol=0, atol=1e-9)
+
+
+def test_regimes_carry_across_frozen_stretches_as_in_one_plain_pass(spark, monkeypatch):
+    model = regimes.RegimeModel(np.array([0.6, 4.0]), np.array([0.002, 0.004]))
+    monkeypatch.setattr(regimes, "fit_regimes", lambda _: model)
+    monkeypatch.setattr(regimes, "PIECE_BARS", 37)
+    moves = np.random.default_rng(6).normal(0, np.repeat([0.03, 0, 0.01, 0, 0.03], [60, 400, 5, 300, 30]))
+    bars = bars_from(spark, {"LONG": moves})
+    with setting(spark, SEGMENT_ROWS_SETTING, 150), setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 3):
+        found = by_bar(regimes.label_regimes(bars).toArrow())
+
+    returns = found.daily_return.fillna(0).to_numpy()
+    scaled = np.minimum(np.abs(returns) / regimes.return_pieces(bars).first().scale, regimes.MOVE_CLIP)[:, None]
+    evidence = np.where(scaled > 0, np.exp(-(scaled**2) / model.variances / 2) / np.sqrt(model.variances), 1)
+    steps = np.array([[0.998, 0.002], [0.004, 0.996]])
+    forward, backward = [evidence[0] * [2, 1]], [np.ones(2)]
+    for ahead, behind in zip(evidence[1:], evidence[:0:-1]):
+        forward.append(forward[-1] @ steps * ahead / forward[-1].sum())
+        backward.append(steps @ (behind * backward[-1]) / backward[-1].sum())
+    weights = np.array(forward) * backward[::-1]
+    np.testing.assert_allclose(found.turbulent_probability, weights[:, 1] / weights.sum(axis=1), rtol=0, atol=1e-9)
 
 
 def test_planted_errors_outscore_held_out_bars(spark):
