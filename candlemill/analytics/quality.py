@@ -65,23 +65,28 @@ def missing_day_runs(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
 def requests_needed(bars: DataFrame, universe: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """The requests that would complete the configured tickers' histories up to the newest stored day.
 
-    A ``compact`` request will do if every missing trading day is among the last 100; a ticker without bars needs a
-    ``full`` one. Those tickers get the first places, then those that miss most, and the service's daily limit
-    spreads the places over days.
+    Tickers without bars get the first places, then those that miss most, and the service's daily limit spreads the
+    places over the days after the newest stored one. Each of those days can add a bar. A ``compact`` request will do
+    only if every missing trading day is still among the last 100 on the request's own day.
     """
     gaps = aggregate(
         missing_day_runs(bars, calendar), ["ticker"], "sum(missing_days) AS gap_days", "min(gap_start) AS first_gap"
     )
     since_gap = f"{calendar.count_through('CAST(last_bar_time AS date)')} - {calendar.count_before('first_gap')}"
-    is_recent = f"days_behind + IF(first_gap IS NULL, 0, {since_gap}) <= {COMPACT_BARS}"
     tickers = freshness(bars, universe, calendar).where("configured").join(gaps, "ticker", "left")
     needs = tickers.selectExpr(
         "ticker",
         "days_behind + coalesce(gap_days, 0) AS missing_days",
-        f"IF({is_recent}, 'compact', 'full') AS output_size",
+        f"days_behind + IF(first_gap IS NULL, 0, {since_gap}) AS oldest_age",
     )
     queue = number_rows(needs.where("NOT missing_days <=> 0"), [F.desc_nulls_first("missing_days"), "ticker"], "ahead")
-    return queue.selectExpr(*needs.columns, "ahead + 1 AS place", f"ahead DIV {DAILY_REQUEST_LIMIT} + 1 AS day_no")
+    return queue.selectExpr("*", f"ahead DIV {DAILY_REQUEST_LIMIT} + 1 AS day_no").selectExpr(
+        "ticker",
+        "missing_days",
+        f"IF(oldest_age + day_no <= {COMPACT_BARS}, 'compact', 'full') AS output_size",
+        "ahead + 1 AS place",
+        "day_no",
+    )
 
 
 def consistency_faults(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
