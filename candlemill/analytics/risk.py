@@ -7,13 +7,14 @@ from candlemill.functions.bars import is_finite
 from candlemill.functions.frames import deviation_of, frame, mean_of
 from candlemill.functions.relational import aggregate
 from candlemill.operators.daily import BY_DAY, day_closes, day_returns, with_day_returns
-from candlemill.operators.lookup import look_up
-from candlemill.operators.metrics import SHORT_FRAME, split_since, ticker_series, with_returns
+from candlemill.operators.metrics import SHORT_FRAME, ticker_series, with_returns
 from candlemill.operators.numbering import number_rows
 from candlemill.operators.recurrence import with_exponential_averages
 from candlemill.operators.series import Series
 
 ALERT_VOLATILITY = 0.05
+# An alert compares two frames, and so reads this many earlier bars.
+ALERT_REACH = SHORT_FRAME + 1
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -51,20 +52,11 @@ def weighted_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     return rows.selectExpr("ticker", "date AS bar_time", "daily_return", "sqrt(variance) AS ewma_volatility")
 
 
-def volatility_alerts(
-    bars: DataFrame, threshold: float = ALERT_VOLATILITY, starts: DataFrame | None = None
-) -> DataFrame:
-    """The bars on which a ticker's 7-bar return volatility rises above ``threshold``.
-
-    With ``starts``, only the tickers in it are looked at, each from its time ``since`` on.
-    """
-    if starts is None:
-        series = ticker_series(bars, lookback=SHORT_FRAME + 1)
-        rows = series.split(bars)
-    else:
-        rows, series = split_since(look_up(bars, starts, "ticker"), "since", lookback=SHORT_FRAME + 1)
+def volatility_alerts(bars: DataFrame, threshold: float = ALERT_VOLATILITY) -> DataFrame:
+    """The bars on which a ticker's 7-bar return volatility rises above ``threshold``."""
+    series = ticker_series(bars, lookback=ALERT_REACH)
     rows = (
-        with_returns(rows, series)
+        with_returns(series.split(bars), series)
         .selectExpr("*", *series.lagged("daily_return", SHORT_FRAME))
         .selectExpr("*", f"{deviation_of(frame('daily_return', SHORT_FRAME))} AS return_volatility_7d")
         .selectExpr("*", f"{series.before('return_volatility_7d')} AS previous_volatility")

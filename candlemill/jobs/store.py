@@ -1,15 +1,19 @@
 """The bar table and the metrics table derived from it."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.functions.bars import month_of
+from candlemill.functions.relational import aggregate
 from candlemill.operators.merge import changed_bars, overlay
-from candlemill.operators.metrics import bar_metrics, refreshed_metrics, zero_close_blockers
+from candlemill.operators.metrics import REACH, bar_metrics, beside_measures, refreshed_metrics, zero_close_blockers
+from candlemill.operators.spans import Spans
 from candlemill.operators.validation import require_unique_keys
-from candlemill.schemas import BAR_KEY, BAR_TYPES, MEASURES, METRIC_KEY
+from candlemill.schemas import BAR_KEY, BAR_TYPES, METRIC_KEY
 from candlemill.sources.scratch import staged, staging_scope
-from candlemill.sources.tables import Table
+from candlemill.sources.tables import PATCH, Table
 
 logger = logging.getLogger(__name__)
 
@@ -18,15 +22,16 @@ class BarStore:
     """The tables below one output ``folder``: ``bars``, ``metrics`` and the logs of the loads.
 
     Until the bar table is first written, the history is ``seed``, or empty without one. A write that fails raises
-    and leaves the table as it was.
+    and leaves the table as it was. The bars lie in month folders, and a load reads only the months that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
         self.seed = seed
-        self.bars = self.table("bars", *BAR_KEY)
-        self.metrics = self.table("metrics", *METRIC_KEY)
+        self.bars = Table(spark, f"{folder}/bars", BAR_KEY, time="date", by_month=True)
+        self.metrics = Table(spark, f"{folder}/metrics", METRIC_KEY, time="date")
+        self.errors = self.table("error_log", "delivery_id", "seq")
 
     def table(self, name: str, *key: str) -> Table:
         """A table of this store."""
@@ -41,15 +46,21 @@ class BarStore:
         columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in BAR_TYPES.items())
         return self.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
+    def within(self, incoming: DataFrame, spans: Spans) -> DataFrame:
+        """The held bars within the ``spans`` of the ``incoming`` ones, read from those bars' months alone."""
+        if not self.bars.exists():
+            return spans.narrow(self.history())
+        return self.bars.read(incoming.selectExpr(f"collect_set({month_of('date')})").first()[0], spans.narrow)
+
     def bars_with_measures(self) -> DataFrame:
         """The written bars beside their measures from the written metrics."""
-        measures = self.metrics.read().selectExpr("bar_time AS date", "ticker", *MEASURES)
-        return self.bars.read().join(measures, list(BAR_KEY))
+        return beside_measures(self.bars.read(), self.metrics.read())
 
     def upsert(self, accepted: DataFrame, label: str | None = None) -> None:
         """Merge validated batches into the bar table."""
         with staging_scope(self.spark):
-            self.put(staged(changed_bars(self.history(), accepted)), label)
+            spans = Spans.of(accepted)
+            self.put(staged(changed_bars(self.within(accepted, spans), accepted, spans)), label)
 
     def put(self, changed: DataFrame, label: str | None = None) -> None:
         """Write staged bars over the history. Only the first write copies the seed as well."""
@@ -78,7 +89,9 @@ class BarStore:
 
     def patch_metrics(self, changed: DataFrame, label: str | None = None) -> DataFrame:
         """Write over the metrics table only the rows that the ``changed`` bars reach, and return those rows."""
-        refreshed = staged(refreshed_metrics(self.history(), changed))
+        spans = Spans.of(changed)
+        bars = read_around(self.bars, spans, REACH) if self.bars.exists() else self.history()
+        refreshed = staged(refreshed_metrics(bars, changed, spans))
         self.metrics.upsert(refreshed.drop("bar_changed"), label)
         return refreshed
 
@@ -90,10 +103,32 @@ class BarStore:
         labels, metrics = self._bar_labels(), self.metrics.newest()
         if metrics is None or metrics.label not in labels:
             self.rebuild_metrics()
-        elif patches := self.bars.versions()[labels.index(metrics.label) + 1 :]:
+            return
+        later = self.bars.versions()[labels.index(metrics.label) + 1 :]
+        if patches := [version for version in later if version.kind == PATCH]:
             with staging_scope(self.spark):
                 self.patch_metrics(self.bars.read_patches(patches).drop("withdrawn"), labels[-1])
 
     def _bar_labels(self) -> list[str]:
         """Each version of the metrics is labelled with the version of the bars that it reflects."""
         return [f"bars{version.number}" for version in self.bars.versions()]
+
+
+def read_around(bars: Table, spans: Spans, reach: int) -> DataFrame:
+    """From a table written by month: the bars in ``spans``, and at least ``reach`` on either side where there are any.
+
+    The neighbouring months usually hold them. Only for tickers that fall short there are the other months searched.
+    """
+    start, end = f"add_months({month_of('since')}, -1)", f"add_months({month_of('until')}, 1)"
+    is_near = f"{month_of('date')} BETWEEN {start} AND {end}"
+    near = staged(bars.read(spans.months(margin=1), partial(spans.narrow, condition=is_near)))
+    if not (held := bars.months()):
+        return near
+    counts = ("count_if(date < since) AS earlier", "count_if(date > until) AS later")
+    sides = aggregate(spans.attach(near), ["ticker"], *counts)
+    falls_short = f"""(earlier < {reach} AND {start} > DATE '{min(held)}')
+                      OR (later < {reach} AND {end} < DATE '{max(held)}')"""
+    short = Spans.fixed(spans.rows.join(sides, "ticker", "left").fillna(0).where(falls_short).drop("earlier", "later"))
+    if not short.longest:
+        return near
+    return near.unionByName(bars.read(narrow=partial(short.narrow, condition=f"NOT ({is_near})")))

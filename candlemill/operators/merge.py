@@ -11,16 +11,14 @@ with a key at most once per batch. They are read more than once, so stage anythi
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.functions.bars import time_literal
 from candlemill.functions.relational import aggregate, any_of
-from candlemill.operators.series import Series
+from candlemill.operators.series import Series, shortest_segment
+from candlemill.operators.spans import Spans
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, VALUES
 from candlemill.sources.scratch import staged
 
-MAX_BROADCAST_TICKERS = 500_000
-
 _KEY = list(BAR_KEY)
 _CELLS = (*VALUES, "curr_timestamp")
 _BAR = f"struct({', '.join(_CELLS)})"
@@ -41,9 +39,12 @@ def bar_effects(history: DataFrame, accepted: DataFrame) -> DataFrame:
     return _effects(history, accepted)[0].selectExpr("batch_id", *BAR_COLUMNS, "effect")
 
 
-def changed_bars(history: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The net result of all batches: the final bars that ``history`` lacks or holds differently."""
-    applied = _effects(history, accepted)[0].where("effect != 'unchanged'")
+def changed_bars(history: DataFrame, accepted: DataFrame, spans: Spans | None = None) -> DataFrame:
+    """The net result of all batches: the final bars that ``history`` lacks or holds differently.
+
+    A caller that has already narrowed ``history`` to the ``spans`` of the accepted rows passes them along.
+    """
+    applied = _effects(history, accepted, spans)[0].where("effect != 'unchanged'")
     final = aggregate(
         applied,
         _KEY,
@@ -107,14 +108,19 @@ def bars_known_at(history: DataFrame, accepted: DataFrame, moment: datetime) ->
     )
 
 
-def _effects(history: DataFrame, accepted: DataFrame) -> tuple[DataFrame, Series]:
+def _effects(history: DataFrame, accepted: DataFrame, spans: Spans | None = None) -> tuple[DataFrame, Series]:
     """The accepted rows with their ``effect`` and their key's ``stored`` bar, and the plan of their windows.
 
     The stored bar stays until a row contradicts one of its non-null values. From then on the held bar is complete
     and equals the previous incoming row, so a row is an update exactly if it differs from that one.
     """
-    series = Series.plan(accepted, _KEY, "batch_id", lookback=1)
-    stored = series.spread(_within_reach(history, accepted).selectExpr(*_KEY, f"{_BAR} AS stored"))
+    if spans is None:
+        spans = Spans.of(accepted)
+        history = spans.narrow(history)
+    # No key has more rows than its ticker, so most loads need no search for keys to cut.
+    is_long = spans.longest >= 2 * shortest_segment(accepted.sparkSession)
+    series = Series.plan(accepted, _KEY, "batch_id", lookback=1) if is_long else Series(BAR_KEY, "batch_id")
+    stored = series.spread(history.selectExpr(*_KEY, f"{_BAR} AS stored"))
     contradicts = any_of(f"{name} != stored.{name}" for name in VALUES)
     rows = series.split(accepted).join(stored, series.partition, "left")
     rows = rows.selectExpr(
@@ -126,16 +132,3 @@ def _effects(history: DataFrame, accepted: DataFrame) -> tuple[DataFrame, Series
                      WHEN (displaces OR displaced) AND NOT offered <=> offered_before THEN 'update'
                      ELSE 'unchanged' END"""
     return rows.selectExpr("*", f"{effect} AS effect"), series
-
-
-def _within_reach(history: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The history within the span of time that the load covers for each ticker. The rest need not be shuffled.
-
-    A load with too many tickers to broadcast their spans gets the whole history.
-    """
-    spans = aggregate(accepted, ["ticker"], "min(date) AS span_start", "max(date) AS span_end")
-    found = spans.limit(MAX_BROADCAST_TICKERS + 1).toArrow()
-    if found.num_rows > MAX_BROADCAST_TICKERS:
-        return history
-    known = F.broadcast(history.sparkSession.createDataFrame(found, spans.schema))
-    return history.join(known, "ticker").where("date BETWEEN span_start AND span_end")

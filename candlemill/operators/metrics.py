@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.bars import AVERAGE_PRICE, simple_return, time_literal
 from candlemill.functions.frames import deviation_of, frame, mean_of
-from candlemill.functions.relational import aggregate, top_rows
-from candlemill.operators.lookup import look_up
+from candlemill.functions.relational import top_rows
 from candlemill.operators.series import Series
+from candlemill.operators.spans import Spans
 from candlemill.schemas import BAR_KEY, MEASURES
 from candlemill.sources.scratch import staged
 
@@ -18,6 +18,17 @@ SHORT_FRAME, LONG_FRAME = 7, 10
 # The oldest return of the long frame needs the close before it, so a metric row reads this many earlier bars.
 REACH = LONG_FRAME
 
+_SHORT_RETURNS, _LONG_RETURNS = frame("daily_return", SHORT_FRAME), frame("daily_return", LONG_FRAME)
+
+# The five rolling measures, over rows that hold their frames side by side.
+FRAME_MEASURES = (
+    f"{mean_of(_SHORT_RETURNS)} AS avg_return_7d",
+    f"{mean_of(_LONG_RETURNS)} AS avg_return_10d",
+    f"{deviation_of(frame('avg_daily_price', SHORT_FRAME))} AS price_volatility_7d",
+    f"{deviation_of(_SHORT_RETURNS)} AS return_volatility_7d",
+    f"{deviation_of(_LONG_RETURNS)} AS return_volatility_10d",
+)
+
 _OUTPUT = ("curr_timestamp", "CAST(date AS date) AS date", "ticker", *MEASURES, "date AS bar_time")
 
 
@@ -50,18 +61,10 @@ def with_measures(rows: DataFrame, series: Series) -> DataFrame:
     Frames count bars. Nulls take a place in them but are skipped.
     """
     base = with_returns(rows, series).selectExpr("*", f"{AVERAGE_PRICE} AS avg_daily_price")
-    short, long = frame("daily_return", SHORT_FRAME), frame("daily_return", LONG_FRAME)
     framed = base.selectExpr(
         "*", *series.lagged("daily_return", LONG_FRAME), *series.lagged("avg_daily_price", SHORT_FRAME)
     )
-    return framed.selectExpr(
-        "*",
-        f"{mean_of(short)} AS avg_return_7d",
-        f"{mean_of(long)} AS avg_return_10d",
-        f"{deviation_of(frame('avg_daily_price', SHORT_FRAME))} AS price_volatility_7d",
-        f"{deviation_of(short)} AS return_volatility_7d",
-        f"{deviation_of(long)} AS return_volatility_10d",
-    )
+    return framed.selectExpr("*", *FRAME_MEASURES)
 
 
 def bar_metrics(bars: DataFrame, *, ordered: bool = False) -> DataFrame:
@@ -80,6 +83,11 @@ def bar_metrics(bars: DataFrame, *, ordered: bool = False) -> DataFrame:
     return measured.selectExpr(*_OUTPUT)
 
 
+def beside_measures(bars: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The ``bars`` with the seven measures of their rows in ``metrics``."""
+    return bars.join(metrics.selectExpr("bar_time AS date", "ticker", *MEASURES), list(BAR_KEY))
+
+
 def zero_close_blockers(bars: DataFrame) -> DataFrame:
     """The bars whose return would divide by the zero close of the bar before them."""
     series = ticker_series(bars, lookback=1)
@@ -100,20 +108,26 @@ def period_metrics(bars: DataFrame, start: datetime, end: datetime) -> DataFrame
     return series.own(with_measures(rows, series)).selectExpr(*_OUTPUT)
 
 
-def earliest_changes(changed: DataFrame) -> DataFrame:
-    """Per ticker, the time of its earliest changed bar as ``since``."""
-    return staged(aggregate(changed, ["ticker"], "min(date) AS since"))
+def surroundings(bars: DataFrame, changed: DataFrame, spans: Spans, reach: int) -> DataFrame:
+    """``bars`` with the ``changed`` ones put in, cut down to each ticker's span and ``reach`` bars on either side.
+
+    The result is staged, and has the spans' columns and the flag ``bar_changed``. Other bars are not shuffled.
+    """
+    held, is_inside = spans.attach(bars), "date BETWEEN since AND until"
+    sides = held.where(f"NOT ({is_inside})").selectExpr("*", "date < since AS is_before")
+    beside = top_rows(sides, ["ticker", "is_before"], "abs(date - since)", reach).drop("is_before", "place")
+    kept = held.where(is_inside).join(changed, list(BAR_KEY), "left_anti").unionByName(beside)
+    new = spans.attach(changed).selectExpr("*", "true AS bar_changed")
+    return staged(kept.selectExpr("*", "false AS bar_changed").unionByName(new))
 
 
-def refreshed_metrics(bars: DataFrame, changed: DataFrame) -> DataFrame:
-    """The metric rows that the ``changed`` bars reach once they are put over ``bars``.
+def refreshed_metrics(bars: DataFrame, changed: DataFrame, spans: Spans) -> DataFrame:
+    """The metric rows that the ``changed`` bars, whose ``spans`` are given, reach once they are put over ``bars``.
 
-    These are the changed bars, marked ``bar_changed``, and the ten after each. Other tickers and older bars are
-    scanned but not shuffled or computed.
+    These are the changed bars, marked ``bar_changed``, and the ten after each.
     """
-    kept = bars.join(changed, list(BAR_KEY), "left_anti").selectExpr("*", "false AS bar_changed")
-    merged = kept.unionByName(changed.selectExpr("*", "true AS bar_changed"))
-    rows, series = split_since(look_up(merged, earliest_changes(changed), "ticker"), "since", lookback=REACH)
+    nearby = surroundings(bars, changed, spans, REACH)
+    series = ticker_series(nearby, lookback=REACH)
     reached = f"bool_or(bar_changed) OVER ({series.over} ROWS {REACH} PRECEDING) AS reached"
-    measured = with_measures(rows.selectExpr("*", reached), series)
+    measured = with_measures(series.split(nearby).selectExpr("*", reached), series)
     return series.own(measured).where("reached").selectExpr(*_OUTPUT, "bar_changed")

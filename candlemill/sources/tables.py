@@ -5,29 +5,36 @@ folder below the table's path, and counts only once Spark has marked it ``_SUCCE
 
     00000001-full     all rows
     00000002-patch    rows that replace, add or withdraw single keys
-    00000003-append   further rows of a log
+    00000003-fold     the months that the patches so far have touched, rewritten with those patches applied
+    00000004-append   further rows of a log
 
 Nothing is ever deleted, and a table has one writer at a time.
 """
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlemill.functions.bars import month_of
 from candlemill.functions.relational import top_rows
 from candlemill.sources.filesystem import exists, literal, names_in
 
 logger = logging.getLogger(__name__)
 
-FULL, PATCH, APPEND = "full", "patch", "append"
+FULL, PATCH, FOLD, APPEND = "full", "patch", "fold", "append"
 MAX_PATCHES = 8
 
-_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{PATCH}|{APPEND})(?:-(.+))?")
+_FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{PATCH}|{FOLD}|{APPEND})(?:-(.+))?")
+_MONTH_FOLDER = "month="
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, order=True)
@@ -48,16 +55,23 @@ class Table:
     """A written table. ``create``, ``replace`` and ``append`` return what they wrote, read back.
 
     An append or a patch with the label of the newest version is a replay, and writes nothing.
+
+    A table with a ``time`` column, whose month the key fixes, can be read month by month, and folds its patches into
+    the touched months alone. If it is also ``by_month``, its rows lie in one folder per month, sorted by key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), time: str | None = None, by_month: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.time = time
+        self.by_month = by_month
         self._schemas: dict[str, StructType] = {}
 
     def versions(self) -> list[Version]:
-        """The versions that make up the table now, oldest first. Folders with lower numbers are obsolete."""
+        """The last full write and all later ones, oldest first. Folders with lower numbers are obsolete."""
         live = []
         for version in self._finished():
             live.append(version)
@@ -77,25 +91,41 @@ class Table:
         """Whether the newest version carries ``label``."""
         return label is not None and (newest := self.newest()) is not None and newest.label == label
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(
+        self, months: Collection[date] | None = None, narrow: Narrowing = lambda rows: rows, before: str | None = None
+    ) -> DataFrame:
+        """The current rows: all, or those of the ``months`` that start on the given days.
+
+        ``narrow`` filters by key ahead of the patches, so that only its rows are shuffled to apply them. If the newest
+        write has the label ``before``, the table is read as it stood before that one.
+        """
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        base = self._load([version for version in versions if version.kind != PATCH])
-        patches = [version for version in versions if version.kind == PATCH]
-        if not patches:
+        if before is not None and versions[-1].label == before:
+            if len(versions) == 1:
+                return self.read().limit(0)
+            versions.pop()
+        base = narrow(self._base(versions, months))
+        if not (patches := _open_patches(versions)):
             return base
-        patched = self.read_patches(patches)
+        patched = self.read_patches(patches, lambda rows: narrow(self._in_months(rows, months)))
         untouched = base.join(patched, self.key, "left_anti").selectExpr(*base.columns)
         return untouched.unionByName(patched.where("NOT withdrawn").drop("withdrawn"))
 
-    def read_patches(self, patches: Sequence[Version]) -> DataFrame:
+    def read_patches(self, patches: Sequence[Version], narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The newest row of each key in ``patches``, with the flag ``withdrawn``."""
         if len(patches) == 1:
-            return self._load(patches)
+            return narrow(self._load(patches))
         numbered = (self._load([patch]).selectExpr("*", f"{patch.number} AS version") for patch in patches)
-        return top_rows(reduce(DataFrame.unionByName, numbered), self.key, "version DESC", 1).drop("version", "place")
+        rows = narrow(reduce(DataFrame.unionByName, numbered))
+        return top_rows(rows, self.key, "version DESC", 1).drop("version", "place")
+
+    def months(self) -> set[date]:
+        """The first days of the months that a table written ``by_month`` has rows in."""
+        versions = self.versions()
+        held = {month for version in versions if version.kind != PATCH for month in self._month_folders(version)}
+        return held | self._patched_months(versions)
 
     def create(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write the first version; refuse if the table is there already."""
@@ -127,10 +157,56 @@ class Table:
     def _patch(self, rows: DataFrame, label: str | None) -> None:
         if self.ends_with(label):
             return
-        if len(self.versions()) > MAX_PATCHES:
-            self.replace(self.read())
+        if len(_open_patches(versions := self.versions())) >= MAX_PATCHES:
+            self._fold(versions)
         self._write(rows, PATCH, label)
 
+    def _fold(self, versions: list[Version]) -> None:
+        # A month that withdrawals had emptied would get no folder, and its older rows would show again.
+        if self.time and self._load(_open_patches(versions)).where("withdrawn").isEmpty():
+            self._write(self.read(self._patched_months(versions)), FOLD, None)
+        else:
+            self.replace(self.read())
+
+    def _base(self, versions: list[Version], months: Collection[date] | None) -> DataFrame:
+        """The rows below the open patches: each month from the newest fold that has it, or from the full write."""
+        parts, folded = [], set()
+        for fold in (version for version in reversed(versions) if version.kind == FOLD):
+            own = self._month_folders(fold) - folded
+            if wanted := own if months is None else own & set(months):
+                parts.append(self._in_months(self._load([fold]), wanted))
+            folded |= own
+        rest = self._load([version for version in versions if version.kind in (FULL, APPEND)])
+        if months is not None:
+            rest = self._in_months(rest, set(months) - folded)
+        elif folded:
+            rest = rest.where(f"NOT {self._is_in(rest, folded)}")
+        return reduce(DataFrame.unionByName, map(self._without_month, [rest, *parts]))
+
+    def _in_months(self, rows: DataFrame, months: Collection[date] | None) -> DataFrame:
+        return rows if months is None else rows.where(self._is_in(rows, months))
+
+    def _is_in(self, rows: DataFrame, months: Collection[date]) -> str:
+        """A condition that prunes month folders, or else at least the row groups that end before the first month."""
+        listed = ", ".join(f"DATE '{month}'" for month in sorted(months))
+        if not months:
+            return "false"
+        if "month" in rows.columns:
+            return f"(month IN ({listed}))"
+        return f"({self.time} >= DATE '{min(months)}' AND {month_of(self.time)} IN ({listed}))"
+
+    def _without_month(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("month") if self.time else rows
+
+    def _month_folders(self, version: Version) -> set[date]:
+        names = (name.partition(_MONTH_FOLDER)[2] for name in names_in(self.spark, f"{self.path}/{version.folder}"))
+        return {date.fromisoformat(name) for name in names if name[:1].isdigit()}
+
+    def _patched_months(self, versions: list[Version]) -> set[date]:
+        if not (patches := _open_patches(versions)):
+            return set()
+        return set(self._load(patches).selectExpr(f"collect_set({month_of(self.time)})").first()[0])
+
     def _begun(self) -> list[Version]:
         names = (_FOLDER_NAME.fullmatch(name) for name in names_in(self.spark, self.path))
         return sorted((Version(int(name[1]), name[2], name[3]) for name in names if name), reverse=True)
@@ -140,14 +216,28 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         version = Version(max((begun.number for begun in self._begun()), default=0) + 1, kind, label)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version.folder}")
-        logger.info("Wrote %s/%s", self.path, version.folder)
-        self._schemas = {version.folder: rows.schema}
-        return self._load([version])
+        folder = f"{self.path}/{version.folder}"
+        if kind == FOLD or (kind == FULL and self.by_month):
+            order = sorted(self.key, key=lambda name: name == self.time)
+            rows = rows.selectExpr("*", f"{month_of(self.time)} AS month")
+            writer = rows.hint("rebalance", "month").sortWithinPartitions("month", *order).write.partitionBy("month")
+        else:
+            writer = rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        if kind == FULL and self.by_month and not any(_MONTH_FOLDER in name for name in names_in(self.spark, folder)):
+            # Without a row there is no month folder, and so no file that would tell readers the columns.
+            rows.limit(0).write.mode("append").parquet(folder)
+        logger.info("Wrote %s", folder)
+        self._schemas = ({} if kind == FULL else self._schemas) | {kind: rows.schema}
+        return self._without_month(self._load([version]))
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read
-        if schema := self._schemas.get(versions[-1].folder):
+        if schema := self._schemas.get(versions[-1].kind):
             reader = reader.schema(schema)
         return reader.parquet(*(f"{literal(self.path)}/{version.folder}" for version in versions))
+
+
+def _open_patches(versions: Sequence[Version]) -> list[Version]:
+    """The patches that no fold has taken in yet."""
+    return list(takewhile(lambda version: version.kind == PATCH, reversed(versions)))[::-1]

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.analytics.feed import outages
-from candlemill.analytics.risk import ALERT_VOLATILITY, volatility_alerts
+from candlemill.analytics.risk import ALERT_REACH, ALERT_VOLATILITY, volatility_alerts
 from candlemill.functions.bars import has_missing, is_sound
 from candlemill.functions.relational import aggregate
-from candlemill.operators.metrics import earliest_changes
+from candlemill.jobs.store import read_around
+from candlemill.operators.metrics import surroundings
+from candlemill.operators.spans import Spans
 from candlemill.schemas import BAR_COLUMNS, BAR_KEY, METRIC_KEY, PRICES, VALUES
 from candlemill.sources.responses import classify
 from candlemill.sources.scratch import staged
@@ -76,19 +78,25 @@ def monitor_volatility(
     """Keep the alerts for volatility rising above ``threshold``. A key comes at most once per trigger.
 
     A late bar can fall anywhere in its ticker's history, which is too long for a state store entry. So the closes
-    go to a table, and alerts are worked out again from each touched ticker's earliest new bar on.
+    go to a table, and only the alerts that a trigger's bars reach are worked out again.
     """
     table = Table(bars.sparkSession, f"{folder}/volatility_alerts", METRIC_KEY)
-    closes = Table(bars.sparkSession, f"{folder}/volatility_closes", BAR_KEY)
+    closes = Table(bars.sparkSession, f"{folder}/volatility_closes", BAR_KEY, time="date", by_month=True)
 
     def handle(batch: DataFrame, label: str) -> None:
         closes.upsert(batch, label)
         if not table.exists():
             table.create(volatility_alerts(closes.read(), threshold), label)
             return
-        starts = earliest_changes(batch)
-        outdated = table.read().join(starts, "ticker").where("bar_time >= since").drop("since")
-        table.revise(staged(volatility_alerts(closes.read(), threshold, starts)), outdated, label)
+        spans = Spans.of(batch)
+        nearby = surroundings(read_around(closes, spans, ALERT_REACH), batch, spans, ALERT_REACH)
+        reached = nearby.where("date >= since").selectExpr("ticker", "date AS bar_time")
+
+        def within_reach(alerts: DataFrame) -> DataFrame:
+            return alerts.join(reached, list(METRIC_KEY), "left_semi")
+
+        alerts = staged(within_reach(volatility_alerts(nearby, threshold)))
+        table.revise(alerts, table.read(narrow=within_reach), label)
 
     return _start(bars.select(*BAR_KEY, "close"), handle, table, schedule)
 

@@ -1,7 +1,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlemill.operators import merge
+from candlemill.operators import spans
 from candlemill.operators.merge import bar_effects, changed_bars, overlay
 from candlemill.operators.series import SEGMENT_ROWS_SETTING
 from tests.support import bar, day, frame_of, rows_of, setting
@@ -45,7 +45,7 @@ def test_net_changes(spark):
 
 def test_a_load_too_wide_to_broadcast_gives_the_same(spark, monkeypatch):
     expected = rows_of(changed_bars(*tables(spark)))
-    monkeypatch.setattr(merge, "MAX_BROADCAST_TICKERS", 2)
+    monkeypatch.setattr(spans, "MAX_BROADCAST_TICKERS", 2)
     assert rows_of(changed_bars(*tables(spark))) == expected
 
 
