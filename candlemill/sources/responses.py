@@ -4,21 +4,29 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.relational import compute_once
+from candlemill.functions.relational import aggregate, compute_once, estimated_bytes, top_rows
 from candlemill.functions.text import parse_decimal, parse_integer, parse_time
+from candlemill.operators.lookup import look_up
 from candlemill.schemas import PRICES
+from candlemill.sources.scratch import staged
 
 # The member of a body that holds the series, and the members of each of its entries.
 SERIES_MEMBER = "Time Series (Daily)"
 ENTRY_MEMBERS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close", "volume": "5. volume"}
 
+# Responses whose files are smaller than this are all shuffled, which also spreads their parsing over the cluster.
+MAX_SHUFFLED_BYTES = 256 << 20
+
 _ENVELOPE = ("response_id", "delivery_id", "ticker", "requested_at")
+_IDS = ("response_id", "delivery_id", "ticker")
 _HTTP_ERROR = "(http_status IS NULL OR http_status BETWEEN 400 AND 599)"
+_STATUS = f"""CASE WHEN {_HTTP_ERROR} THEN 'http_error' WHEN NOT is_object THEN 'bad_json'
+                   WHEN size(entries) > 0 THEN 'ok' ELSE 'no_series' END AS status"""
 
 
-def configured(rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """Keep the rows whose ticker is in ``universe``, matched exactly."""
-    return rows.join(universe, "ticker", "left_semi")
+def configured(responses: DataFrame, universe: DataFrame) -> DataFrame:
+    """Keep the responses whose ticker is in ``universe``, matched exactly."""
+    return look_up(responses, universe, "ticker", "left_semi", "response_id")
 
 
 def classify(responses: DataFrame) -> DataFrame:
@@ -26,10 +34,8 @@ def classify(responses: DataFrame) -> DataFrame:
 
     The status is ``http_error``, ``bad_json`` (not one complete object), ``no_series`` or ``ok``.
     """
-    status = f"""CASE WHEN {_HTTP_ERROR} THEN 'http_error' WHEN NOT is_object THEN 'bad_json'
-                      WHEN size(series) > 0 THEN 'ok' ELSE 'no_series' END"""
-    entry_count = "bigint(greatest(size(array_distinct(map_keys(series))), 0))"
-    return compute_once(_decode(responses, ()), *_ENVELOPE, f"{status} AS status", f"{entry_count} AS entry_count")
+    entry_count = "bigint(greatest(size(array_distinct(entries.key)), 0)) AS entry_count"
+    return compute_once(_decode(responses, ()), *_ENVELOPE, _STATUS, entry_count, passing=_IDS)
 
 
 def response_statuses(responses: DataFrame) -> DataFrame:
@@ -42,17 +48,24 @@ def response_bars(responses: DataFrame, deliveries: DataFrame, universe: DataFra
 
     A failed response gives no rows. An unreadable value gives null, which is left for validation to find.
     """
+    return usable_bars(response_rows(responses, deliveries, universe))
+
+
+def usable_bars(rows: DataFrame) -> DataFrame:
+    """The bars among ``response_rows``."""
+    return rows.where("status = 'ok'").drop("status", "http_status")
+
+
+def response_rows(responses: DataFrame, deliveries: DataFrame, universe: DataFrame) -> DataFrame:
+    """The ``response_bars`` with ``status`` and ``http_status``, and one row without a bar for each failed response."""
+    body = f"IF({_HTTP_ERROR}, NULL, body) AS body"
+    wanted = configured(responses, universe).selectExpr(*_IDS, "http_status", body)
+    unique = _one_copy(wanted) if estimated_bytes(responses) <= MAX_SHUFFLED_BYTES else _only_repeats_shuffled(wanted)
     stamps = deliveries.selectExpr("delivery_id", "fetched_at AS curr_timestamp")
-    requests = configured(responses.selectExpr("response_id", "delivery_id", "ticker").distinct(), universe)
-    answers = responses.where(f"NOT {_HTTP_ERROR}").selectExpr("response_id", "http_status", "body")
-    # The lookups run on ids alone, so bodies are shuffled once, by response, which also spreads the parsing evenly.
-    # They compress so well that, without the hint, Spark would take them for small enough to broadcast.
-    stamped = requests.join(stamps, "delivery_id", "left").hint("merge")
-    unique = answers.dropDuplicates(["response_id"]).join(stamped, "response_id")
-    entries = _last_entries(_decode(unique, ENTRY_MEMBERS.values()))
+    decoded = _decode(look_up(unique, stamps, "delivery_id", "left", "response_id"), ENTRY_MEMBERS.values())
     cells = {name: f"value.`{member}`" for name, member in ENTRY_MEMBERS.items()}
     return compute_once(
-        entries,
+        _last_entries(decoded.selectExpr("*", _STATUS)),
         "response_id",
         "delivery_id",
         "key AS date_text",
@@ -61,50 +74,74 @@ def response_bars(responses: DataFrame, deliveries: DataFrame, universe: DataFra
         *(f"{parse_decimal(cells[name], exponent=True)} AS {name}" for name in PRICES),
         f"{parse_integer(cells['volume'])} AS volume",
         "curr_timestamp",
+        "status",
+        "http_status",
+        passing=_IDS,
     )
 
 
+def _one_copy(responses: DataFrame) -> DataFrame:
+    """Copies are identical, so grouping by all ids changes nothing, and lets a filter on any of them pass."""
+    return top_rows(responses.repartition(*_IDS), _IDS, "response_id", 1).drop("place")
+
+
+def _only_repeats_shuffled(responses: DataFrame) -> DataFrame:
+    """One copy of each response. A pass over the ids spares all other bodies, the widest data there is, a shuffle."""
+    repeated = staged(aggregate(responses, ["response_id"], "count(*) AS copies").where("copies > 1"))
+    singles, copies = (look_up(responses, repeated, "response_id", how, "ticker") for how in ("left_anti", "left_semi"))
+    return singles.unionByName(top_rows(copies, _IDS, "response_id", 1).drop("place"))
+
+
 def _decode(responses: DataFrame, members: Collection[str]) -> DataFrame:
-    """Add ``is_object`` and ``series``, a map from each date text to the text of the entry's ``members``.
+    """Add ``is_object`` and the series' ``entries``: each date text as ``key``, its ``members``' texts as ``value``.
 
     A sound body is parsed once. One that does not fit the declared schema is parsed again more loosely, to tell
     broken JSON from a series that is no object, and to save the entries beside one that is no object.
     """
     entry = f"struct<{', '.join(f'`{member}`: string' for member in members)}>"
-    # The reader stops after the first value. Inside this wrapper, it has to get past any trailing text as well.
-    wrapped = f"""IF({_HTTP_ERROR}, NULL, concat('{{"bodies": [', body, '], "complete": true}}'))"""
-    strict = compute_once(responses, "*", f"{_parse(wrapped, f'map<string, {entry}>')} AS strict")
+    # The reader stops after the first value. So the body stands between two marks, which it cannot forge since they
+    # hold its own hash, and counts as one complete value only if the reader finds nothing else between them.
+    mark = """concat('{"mark": "', mark, '"}')"""
+    wrapped = f"""IF({_HTTP_ERROR}, NULL, concat('{{"bodies": [', {mark}, ',', body, ',', {mark}, ']}}'))"""
+    marked = responses.selectExpr("*", "string(xxhash64(body)) AS mark")
+    strict = compute_once(marked, "*", f"{_parse(wrapped, f'map<string, {entry}>')} AS strict", passing=_IDS)
+    # The loose reader gives the same text for an object and for a string that spells one. Without its escaped
+    # quotes, the string no longer does.
+    unescaped = r"""regexp_replace(strict.unfit, r'\\(\\|"|u0022)', '_')"""
     loose = strict.selectExpr(
         "*",
         f"{_parse('strict.unfit', 'string')} AS outline",
         f"{_parse('strict.unfit', 'map<string, string>')} AS loose",
+        f"{_parse(unescaped, 'map<string, string>')} AS objects",
     )
-    salvaged = f"transform_values({_series('loose')}, (key, text) -> from_json(text, '{entry}'))"
+    salvaged = f"""zip_with(map_keys({_series('loose')}), map_values({_series('objects')}), (key, text) ->
+                       struct(key AS key, from_json(text, '{entry}', map('allowSingleQuotes', 'false')) AS value))"""
     return loose.selectExpr(
         *responses.columns,
         f"({_is_object('strict')} OR {_is_object('outline')}) <=> true AS is_object",
-        f"""CASE WHEN {_is_object('strict')} THEN {_series('strict')}
-                 WHEN {_is_object('outline')} THEN {salvaged} END AS series""",
+        f"""CASE WHEN {_is_object('strict')} THEN map_entries({_series('strict')})
+                 WHEN {_is_object('outline')} THEN {salvaged} END AS entries""",
     )
 
 
 def _last_entries(decoded: DataFrame) -> DataFrame:
-    """One row per ``key`` and ``value`` of each series. The JSON reader keeps repeated keys; the last one counts."""
-    numbered = "transform(map_entries(series), (entry, place) -> struct(entry.key AS key, place, entry))"
-    by_key = f"IF(size(array_distinct(map_keys(series))) < size(series), sort_array({numbered}), NULL) AS by_key"
+    """One row per ``key`` and ``value``, or one of nulls. The JSON reader keeps repeated keys; the last one counts."""
+    numbered = "transform(entries, (entry, place) -> struct(entry.key AS key, place, entry))"
+    by_key = f"IF(size(array_distinct(entries.key)) < size(entries), sort_array({numbered}), NULL) AS by_key"
     last = "filter(by_key, (item, place) -> NOT item.key <=> get(by_key, place + 1).key).entry"
-    return decoded.selectExpr("*", by_key).selectExpr("*", f"inline(coalesce({last}, map_entries(series)))")
+    return decoded.selectExpr("*", by_key).selectExpr("*", f"inline_outer(coalesce({last}, entries))")
 
 
 def _parse(wrapped: str, series_type: str) -> str:
-    schema = f"bodies array<struct<`{SERIES_MEMBER}`: {series_type}>>, complete boolean, unfit string"
+    schema = f"bodies array<struct<`{SERIES_MEMBER}`: {series_type}, mark: string>>, unfit string"
     return f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unfit'))"
 
 
 def _is_object(parsed: str) -> str:
-    one_body = f"size({parsed}.bodies) = 1 AND get({parsed}.bodies, 0) IS NOT NULL"
-    return f"({parsed}.unfit IS NULL AND {parsed}.complete AND {one_body})"
+    between_marks = " AND ".join(f"get({parsed}.bodies, {place}).mark = mark" for place in (0, 2))
+    one_body = f"size({parsed}.bodies) = 3 AND get({parsed}.bodies, 1) IS NOT NULL"
+    return f"({parsed}.unfit IS NULL AND {one_body} AND {between_marks})"
 
 
 def _series(parsed: str) -> str:
-    return f"get({parsed}.bodies, 0).`{SERIES_MEMBER}`"
+    return f"get({parsed}.bodies, 1).`{SERIES_MEMBER}`"

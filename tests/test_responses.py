@@ -5,9 +5,11 @@ from datetime import datetime
 
 import pytest
 
+from candlemill.sources import responses as responses_module
+from candlemill.sources.inputs import Inputs
 from candlemill.sources.responses import response_bars, response_statuses
 from tests.awkward import body, entry
-from tests.support import STAMP, frame_of, setting
+from tests.support import SQL, STAMP, assert_same, frame_of, run_sql, setting
 
 SOUND = body({"2024-01-02": entry()})
 
@@ -25,6 +27,9 @@ STATUSES = [
         for text in (None, "", " ", "<html>", "[]", "null", "5", '"x"', f"[{SOUND}]", SOUND[:-1], SOUND[:40])
     ),
     *((200, SOUND + tail, "bad_json", 0) for tail in ("x", "}", "]", "{}", ",{}", ",")),
+    *((200, SOUND + tail, "bad_json", 0) for tail in ('], "x": [1', '], "complete": true} <html>', ',{"mark": "1"}]}')),
+    (200, '1], "bodies": [{}, ' + SOUND, "bad_json", 0),
+    (200, '{"mark": [1], "Time Series (Daily)": {"a": {}}}', "ok", 1),
     (200, SOUND.replace('"', "'"), "bad_json", 0),
     (200, body({"a": 5})[:-1], "bad_json", 0),
     *((200, body(series), "no_series", 0) for series in (None, {}, [], [{"a": {}}], 5, "", '{"a": {}}')),
@@ -75,3 +80,26 @@ def test_a_repeated_date_keeps_its_last_entry_beside_a_bad_one(spark, neighbour)
     found = bars_of(spark, f'{{"Time Series (Daily)": {{"a": {first}, "b": {neighbour}, "a": {last}}}}}')
     assert {key: row.close for key, row in found.items()} == {"a": 2.0, "b": None}
     assert (found["a"].ticker, found["a"].curr_timestamp) == ("AAA", STAMP)
+
+
+def test_a_string_that_spells_an_entry_is_no_entry(spark):
+    spelled = json.dumps(entry("1.0"))
+    text = body({"a": spelled, "b": spelled.replace('"', "'"), 'c"\\': entry("2.0") | {"note": '"\\'}})
+    for variant in (text, text.replace('close\\"', "close\\u0022")):
+        assert {key: row.close for key, row in bars_of(spark, variant).items()} == {"a": None, "b": None, 'c"\\': 2.0}
+
+
+def test_unwanted_bodies_are_dropped_before_they_are_shuffled_or_parsed(spark, data_root, capsys):
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        response_bars(*Inputs(spark, str(data_root / "sf0.001")).feed()).where("ticker = 'AAA'").explain()
+    above, below = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "from_json" in above and "from_json" not in below
+    assert "LeftSemi" in below and "EqualTo(ticker,AAA)" in below.partition("api_responses")[2].splitlines()[0]
+
+
+def test_a_large_input_shuffles_only_the_bodies_that_repeat(spark, awkward_folder, monkeypatch, capsys):
+    monkeypatch.setattr(responses_module, "MAX_SHUFFLED_BYTES", 0)
+    bars = response_bars(*Inputs(spark, str(awkward_folder)).feed())
+    bars.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out.partition("FileScan")[0]
+    assert_same(bars, run_sql(SQL["payload_bars"], awkward_folder))
