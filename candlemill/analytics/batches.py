@@ -1,5 +1,6 @@
 """Reports on incoming batches: what they hold, how old it is and how much of it was sent before."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +24,17 @@ def preview(batches: DataFrame, rows: int = 5) -> DataFrame:
 
 
 def with_running_index(batches: DataFrame) -> DataFrame:
-    """All rows of a Parquet table with an ``index`` from 0, by ticker and newest date first.
+    """All rows with an ``index`` from 0, by ticker and newest date first, then by ``batch_id`` if there is one.
 
     Identical rows are told apart by their place in the files, which a retried task sees the same way. So even a
-    mass of copies is spread over many tasks.
+    mass of copies is spread over many tasks. Rows that do not come straight from Parquet are staged to get a place.
     """
-    rows = batches.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS origin")
-    rest = map(F.asc_nulls_last, ("batch_id", *VALUES, "curr_timestamp", "origin"))
+    try:
+        rows = batches.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS origin")
+    except AnalysisException:
+        rows = staged(batches.selectExpr("*", "monotonically_increasing_id() AS origin"))
+    batch = ["batch_id"] if "batch_id" in batches.columns else []
+    rest = map(F.asc_nulls_last, (*batch, *VALUES, "curr_timestamp", "origin"))
     return number_rows(rows, [F.asc_nulls_last("ticker"), F.desc_nulls_last("date"), *rest], "index").drop("origin")
 
 

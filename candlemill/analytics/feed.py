@@ -1,13 +1,17 @@
 """Reports on the service feed: what was fetched, what it changed and what it cost."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.bars import is_sound
 from candlemill.functions.relational import aggregate, top_rows
+from candlemill.functions.text import quoted
+from candlemill.operators.lookup import look_up
 from candlemill.operators.merge import EFFECT_COUNTS, bar_effects
-from candlemill.operators.validation import accepted_rows, batch_verdicts
-from candlemill.schemas import BAR_COLUMNS, BAR_KEY, VALUES
-from candlemill.sources.responses import configured, response_statuses
+from candlemill.operators.series import Series, shortest_segment
+from candlemill.operators.validation import MESSAGES, accepted_rows, batch_verdicts
+from candlemill.schemas import BAR_COLUMNS, BAR_KEY, HEADER_NAMES, VALUES
+from candlemill.sources.responses import configured, response_statuses, usable_bars
 from candlemill.sources.scratch import staged
 
 # The service's terms: requests per account and day, and bars in a compact answer.
@@ -16,11 +20,17 @@ COMPACT_BARS = 100
 
 OUTAGE_GAP_HOURS = 25
 
+_SKIP_DETAILS = ("response_id", "ticker", "http_status")
+
 
 def with_configured_flag(rows: DataFrame, universe: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``configured``: whether the ticker is in ``universe``. A ``full`` join also adds tickers without rows."""
+    """Add ``configured``: whether the ticker is in ``universe``.
+
+    A ``left`` join takes responses. A ``full`` one takes one row per ticker, and also adds tickers without a row.
+    """
     listed = universe.distinct().selectExpr("ticker", "true AS listed")
-    return rows.join(listed, "ticker", how).selectExpr(*rows.columns, "listed IS NOT NULL AS configured")
+    joined = rows.join(listed, "ticker", how) if how == "full" else look_up(rows, listed, "ticker", how, "response_id")
+    return joined.selectExpr(*rows.columns, "listed IS NOT NULL AS configured")
 
 
 def as_batches(fetched: DataFrame) -> DataFrame:
@@ -31,13 +41,13 @@ def as_batches(fetched: DataFrame) -> DataFrame:
 def fetch_counts(responses: DataFrame, deliveries: DataFrame, universe: DataFrame) -> DataFrame:
     """Per delivery, its configured responses, how many of them are skipped, and the records in the others."""
     counts = aggregate(
-        configured(response_statuses(responses), universe),
+        response_statuses(configured(responses, universe)),
         ["delivery_id"],
         "count(*) AS response_count",
         "count_if(status != 'ok') AS skipped_count",
         "sum(entry_count) AS record_count",
     )
-    every = _all_deliveries(responses, deliveries).join(counts, "delivery_id", "left").fillna(0)
+    every = all_deliveries(responses, deliveries).join(counts, "delivery_id", "left").fillna(0)
     return every.selectExpr("*", "record_count = 0 AS is_empty")
 
 
@@ -50,13 +60,59 @@ def run_log(history: DataFrame, fetched: DataFrame, responses: DataFrame, delive
     outcome = """CASE WHEN row_count IS NULL THEN 'empty' WHEN missing_rows + negative_rows > 0 THEN 'invalid'
                       WHEN repeated_rows > 0 THEN 'repeated_key' ELSE 'applied' END"""
     return (
-        _all_deliveries(responses, deliveries)
+        all_deliveries(responses, deliveries)
         .join(runs, "delivery_id", "left")
         .selectExpr("delivery_id", f"{outcome} AS outcome", "row_count AS record_count", *effects.columns[1:])
         .fillna(0)
     )
 
 
+def delivery_verdicts(rows: DataFrame) -> DataFrame:
+    """The verdict on each delivery of ``response_rows``, with the number of skipped responses and their reasons.
+
+    ``accepted`` is null if no response brought a bar, since there was nothing to accept or reject.
+    """
+    reasons = "sort_array(collect_set(status)) AS skip_reasons"
+    skips = aggregate(rows.where("status != 'ok'"), ["delivery_id AS batch_id"], "count(*) AS skipped_count", reasons)
+    verdicts = batch_verdicts(as_batches(usable_bars(rows))).join(skips, "batch_id", "full").fillna(0)
+    return verdicts.withColumns({name: F.expr(f"coalesce({name}, array())") for name in ("errors", "skip_reasons")})
+
+
+def delivery_errors(rows: DataFrame, verdicts: DataFrame, delivery_ids: DataFrame) -> DataFrame:
+    """What went wrong in each of ``delivery_ids``, given their ``response_rows`` and ``delivery_verdicts``.
+
+    ``seq`` counts a delivery's skipped responses in the order of their ids, and then the faults of its bars.
+    """
+    skipped = rows.where("status != 'ok'").selectExpr("delivery_id", "status AS reason", *_SKIP_DETAILS)
+    series = Series(("delivery_id",), "response_id")
+    if not verdicts.where(f"skipped_count >= {2 * shortest_segment(rows.sparkSession)}").isEmpty():
+        series = Series.plan(skipped, series.keys, series.order)
+    numbered = series.with_rows_seen(series.split(skipped), "earlier")
+
+    def fault(condition: str, reason: str, column: str = "string(NULL)") -> str:
+        return f"IF({condition}, struct('{reason}' AS reason, {column} AS column_name), NULL)"
+
+    negatives = (
+        fault(f"array_contains(errors, {quoted(MESSAGES['non_negative'] % name)})", "non_negative", quoted(name))
+        for name in map(HEADER_NAMES.get, VALUES)
+    )
+    faults = [
+        fault("coalesce(row_count, 0) = 0", "no_data"),
+        fault("missing_rows > 0", "missing_values"),
+        *negatives,
+        fault("repeated_rows > 0", "repeated_key"),
+    ]
+    faulty = (
+        delivery_ids.join(verdicts.withColumnRenamed("batch_id", "delivery_id"), "delivery_id", "left")
+        .selectExpr("*", f"posexplode(array_compact(array({', '.join(faults)}))) AS (place, fault)")
+        .selectExpr("delivery_id", "coalesce(skipped_count, 0) + place AS earlier", "fault.*")
+    )
+    level = "IF(reason IN ('no_series', 'no_data'), 'warning', 'error') AS level"
+    return numbered.unionByName(faulty, allowMissingColumns=True).selectExpr(
+        "delivery_id", "int(earlier + 1) AS seq", level, "reason", *_SKIP_DETAILS, "column_name"
+    )
+
+
 def quota_usage(responses: DataFrame, deliveries: DataFrame, limit: int = DAILY_REQUEST_LIMIT) -> DataFrame:
     """Each account's requests per day against the service's ``limit``, with the time of the first one too many."""
     requests = (
@@ -127,5 +183,6 @@ def outages(failures: DataFrame, known: DataFrame | None = None, gap_hours: int
     ).drop("outage_no")
 
 
-def _all_deliveries(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
+def all_deliveries(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each ``delivery_id`` that either table names."""
     return deliveries.selectExpr("delivery_id").union(responses.selectExpr("delivery_id")).distinct()

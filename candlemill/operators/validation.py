@@ -183,9 +183,9 @@ def file_verdicts(rows: DataFrame) -> DataFrame:
 
 def loadable_bars(rows: DataFrame) -> DataFrame:
     """The bars in ``csv_rows`` of the files that can be loaded at all, not validated."""
-    unloadable = file_findings(rows).where("status != 'ok'").select("file_id")
+    unloadable = staged(file_findings(rows).where("status != 'ok'").select("file_id"))
     bars = rows.where("row_no IS NOT NULL").selectExpr("file_id", "row_no", *BAR_COLUMNS)
-    return bars.join(unloadable, "file_id", "left_anti")
+    return look_up(bars, unloadable, "file_id", "left_anti", "row_no")
 
 
 def _count_repeats(rows: DataFrame, key: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.analytics.batches import column_profile, most_redelivered, overlap_by_day, preview, with_running_index
-from candlemill.jobs.loads import stage_batches
+from candlemill.analytics.batches import column_profile, most_redelivered, overlap_by_day, preview
+from candlemill.jobs.loads import replace_load, stage_batches
 from candlemill.operators.validation import batch_errors, count_repeated_keys, repeated_keys
 from candlemill.plans.common import empty_store, read
 from candlemill.sources.inputs import Inputs
@@ -38,7 +38,7 @@ def batch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table outright with all incoming rows and a running index, without validation or a key."""
-    return empty_store(spark).table("raw_load").replace(with_running_index(read(spark, data_dir, "batch_bars")))
+    return replace_load(empty_store(spark), read(spark, data_dir, "batch_bars"))
 
 
 def feed_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:

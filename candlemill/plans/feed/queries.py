@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics.feed import fetch_counts, quota_usage, reconcile_sources, run_log, with_configured_flag
-from candlemill.jobs.loads import backfill, load_responses
+from candlemill.jobs.loads import backfill, load_responses, log_responses
 from candlemill.operators.validation import loadable_bars
-from candlemill.plans.common import read, seeded_store
+from candlemill.plans.common import empty_store, read, seeded_store
 from candlemill.sources.csv_files import csv_rows
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.responses import response_bars, response_statuses
@@ -42,6 +42,13 @@ def delivery_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log(read(spark, data_dir, "stored_bars"), fetched, responses, deliveries)
 
 
+def ingest_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the load's log of skipped responses, runs without data and broken rules, and return it."""
+    store = empty_store(spark)
+    log_responses(store, *Inputs(spark, data_dir).feed())
+    return store.errors.read()
+
+
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill holes in a copy of the history from the responses, and return the bars added."""
     return backfill(seeded_store(spark, data_dir), payload_bars(spark, data_dir))

@@ -4,12 +4,14 @@ Spark's CSV source binds columns by position and infers one schema for all files
 header and is checked alone, so the text is cut into cells with built-in functions and bound by name.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.relational import any_of, compute_once
 from candlemill.functions.text import parse_decimal, parse_integer, parse_time, quoted
 from candlemill.operators.numbering import number_rows
 from candlemill.schemas import BAR_COLUMNS, HEADER_NAMES, PRICES, TIMES, VALUES
+from candlemill.sources.filesystem import files_in, literal
 
 # Cell texts that stand for a missing value.
 MISSING_CELLS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
@@ -19,37 +21,55 @@ CELL_TYPES = ("bigint", "double", "string")
 INFERRED_COLUMNS = ("ticker", *VALUES)
 
 LINES_PER_BLOCK = 1000
+# A file is one value, which one task cuts into lines.
+MAX_FILE_BYTES = 512 << 20
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_PATTERN = "*.[cC][sS][vV]"
+_LISTING = pa.struct({"file_name": pa.string(), "modified": pa.int64(), "length": pa.int64()})
 _MISSING = ", ".join(map(quoted, MISSING_CELLS))
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder as rows of ``file_id``, ``file_name`` and ``content``."""
-    return number_files(spark.read.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN).load(folder))
+def read_folder(spark: SparkSession, folder: str, known: DataFrame | None = None, first_id: int = 0) -> DataFrame:
+    """The CSV files of a folder, with a ``file_id`` in order of arrival: by modification time, then by path.
 
+    Every file gives a row. If its text cannot be had, ``content`` is null and ``fault`` says why: ``not_utf8``,
+    ``too_large``, or ``hidden_name`` for a name that starts with a dot or an underscore, which Spark does not read.
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files dropped into a folder, as a stream whose triggers ``number_files`` takes."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.option("pathGlobFilter", _FILE_PATTERN).load(folder)
-
-
-def number_files(binary_files: DataFrame) -> DataFrame:
-    """Decode files as UTF-8 and give them ids in order of arrival: by modification time, then by path."""
-    ids = number_rows(binary_files.select("modificationTime", "path"), ["modificationTime", "path"], "file_id")
-    return binary_files.join(ids, "path").selectExpr("file_id", "path AS file_name", "string(content) AS content")
+    A file is its ``file_name``, ``modified_at`` and ``length`` together, so one that is replaced counts as new. Those
+    in ``known``, an earlier result or its log, are left out.
+    """
+    found = pa.array(files_in(spark, folder, _FILE_PATTERN), _LISTING)
+    listed = spark.createDataFrame(pa.Table.from_struct_array(found)).selectExpr(
+        "file_name",
+        "timestamp_millis(modified) AS modified_at",
+        "length",
+        f"""CASE WHEN file_name RLIKE '/[._][^/]*$' THEN 'hidden_name'
+                 WHEN length > {MAX_FILE_BYTES} THEN 'too_large' END AS fault""",
+    )
+    if known is not None:
+        listed = listed.join(known, ["file_name", "modified_at", "length"], "left_anti")
+    files = number_rows(listed, ["modified_at", "file_name"], "place")
+    paths = [literal(row.file_name) for row in files.where("fault IS NULL AND length > 0").collect()]
+    loaded = spark.read.format("binaryFile").load(paths)
+    contents = loaded.selectExpr("path AS file_name", "string(content) AS text")
+    return files.join(contents, "file_name", "left").selectExpr(
+        f"place + {first_id} AS file_id",
+        "file_name",
+        "modified_at",
+        "length",
+        "IF(NOT is_valid_utf8(text), 'not_utf8', fault) AS fault",
+        "try_validate_utf8(text) AS content",
+    )
 
 
-def csv_rows(files: DataFrame, time_format: str | None = None) -> DataFrame:
+def csv_rows(files: DataFrame, time_format: str | None = None, exponents: bool = False) -> DataFrame:
     """One row per data line, with its ``row_no``, its bar columns and what validation needs to know of its text.
 
     That is ``column_count``, the flags ``too_long``, ``lacks_time``, ``bad_time`` and ``has_missing``, the volume
     read as any number in ``volume_number``, and per inferred column ``<name>_type``: a place in ``CELL_TYPES``, or
     null if the header lacks it. A file without data lines gives one row with a null ``row_no``.
 
-    Times are ISO or in the Spark datetime pattern ``time_format``.
+    Times are ISO or in the Spark datetime pattern ``time_format``. With ``exponents``, a price may be ``1e-05``.
     """
     has_missing = f"size(fields) < column_count OR arrays_overlap(fields, array({_MISSING}))"
     cells = compute_once(
@@ -62,7 +82,10 @@ def csv_rows(files: DataFrame, time_format: str | None = None) -> DataFrame:
     parsed = cells.selectExpr(
         "*",
         *(f"{parse_time(f'{name}_text', time_format)} AS {name}" for name in TIMES),
-        *(f"{parse_decimal(f'{name}_text')} AS {name}_number" for name in INFERRED_COLUMNS),
+        *(
+            f"{parse_decimal(f'{name}_text', exponent=exponents and name in PRICES)} AS {name}_number"
+            for name in INFERRED_COLUMNS
+        ),
     )
     return compute_once(
         parsed,
@@ -120,7 +143,8 @@ def _cell(name: str) -> str:
 
 
 def _is_integer(name: str) -> str:
-    return f"{name}_number IS NOT NULL AND NOT contains({name}_text, '.')"
+    is_fraction = any_of(f"contains({name}_text, '{sign}')" for sign in ".eE")
+    return f"{name}_number IS NOT NULL AND NOT {is_fraction}"
 
 
 def _cell_type(name: str) -> str:

@@ -29,3 +29,11 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def files_in(spark: SparkSession, path: str, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, modification time in milliseconds and length of each file in ``path`` that matches ``pattern``."""
+    system, location = locate(spark, path)
+    matching = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    files = (status for status in matching if status.isFile())
+    return [(file.getPath().toString(), file.getModificationTime(), file.getLen()) for file in files]

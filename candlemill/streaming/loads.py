@@ -8,20 +8,30 @@ and the metric rows that they reach are written.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.jobs.loads import load_batches, load_csv_files, load_responses
+from candlemill.jobs.loads import load_batches, load_csv_files, load_csv_folder, load_responses
 from candlemill.jobs.store import BarStore
-from candlemill.sources.csv_files import number_files, stream_folder
+from candlemill.operators.lookup import look_up
 from candlemill.sources.inputs import Inputs
+from candlemill.sources.scratch import scratch_folder, staged
 from candlemill.streaming.runner import Schedule, on_each_trigger
 
 
 def stream_responses(
     store: BarStore, inputs: Inputs, schedule: Schedule | None = None, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Load responses as they land. The delivery log and the ticker universe are read anew on every trigger."""
+    """Load responses as they land. The delivery log and the ticker universe are read anew on every trigger.
+
+    ``response_log`` lists the responses of all triggers, so a copy that lands later cannot undo a newer correction.
+    """
+    seen = store.table("response_log")
 
     def handle(responses: DataFrame, label: str) -> None:
+        if seen.exists():
+            ids = responses.select("response_id").distinct()
+            known = staged(seen.read(before=label).join(ids, "response_id", "left_semi"))
+            responses = look_up(responses, known, "response_id", "left_anti", "ticker")
         load_responses(store, responses, inputs.read("deliveries"), inputs.read("ticker_universe"), label)
+        seen.append(responses.select("response_id"), label)
         store.refresh_metrics()
 
     landed = inputs.stream("api_responses", files_per_trigger)
@@ -48,12 +58,21 @@ def stream_csv_files(store: BarStore, files: DataFrame, schedule: Schedule | Non
 
 
 def watch_csv_folder(
-    store: BarStore, folder: str, schedule: Schedule | None = None, time_format: str | None = None
+    store: BarStore,
+    folder: str,
+    schedule: Schedule | None = None,
+    time_format: str | None = None,
+    exponents: bool = False,
 ) -> StreamingQuery:
-    """Load the CSV files dropped into ``folder`` in order of arrival, and keep the metrics in step."""
+    """Load the CSV files dropped into ``folder`` in order of arrival, and keep the metrics in step.
+
+    Spark's file source would never read a name twice, nor see an empty or hidden file. So the stream only keeps the
+    time: each trigger holds the folder's listing against ``file_log``, which is all the state there is.
+    """
 
-    def handle(dropped: DataFrame, label: str) -> None:
-        load_csv_files(store, number_files(dropped), label, time_format)
+    def handle(_tick: DataFrame, _label: str) -> None:
+        load_csv_folder(store, folder, only_new=True, time_format=time_format, exponents=exponents)
         store.refresh_metrics()
 
-    return on_each_trigger(stream_folder(store.spark, folder), handle, f"{store.folder}/checkpoints/drop", schedule)
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return on_each_trigger(ticks, handle, scratch_folder(store.spark, "clock"), schedule)

@@ -1,5 +1,7 @@
 """Streams give the batch result however rows are grouped into triggers, and wherever a run breaks off."""
 
+import os
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -9,12 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill.jobs.store import BarStore
+from candlemill.sources import csv_files
 from candlemill.sources.inputs import Inputs
 from candlemill.streaming import loads, monitors
 from candlemill.streaming.runner import STATE_DEFAULTS, Schedule
-from tests.awkward import HEADER, csv_line
+from tests.awkward import HEADER, body, csv_line, entry
 from tests.support import SQL, assert_same, bar, day, land, rows_of, run_sql, series_of
 
+A_MONTH_AGO = time.time() - 30 * 24 * 3600
+
 
 def forget_last_commit(folder: Path) -> None:
     """Leave the checkpoint as a crash would just after the trigger's writes, so that the trigger is replayed."""
@@ -25,12 +30,17 @@ def forget_last_commit(folder: Path) -> None:
 
 
 def feed_in_parts(source: Path, folder: Path, table: str, run: Callable[[], object], by: str | None = None) -> None:
-    """Land a table in three parts, in the order of ``by`` or at random, with a restart and a replay in between."""
+    """Land a table in three parts, in the order of ``by`` or at random, with a restart and a replay in between.
+
+    The last part keeps a modification time of a month ago, as a file that is moved in from elsewhere does.
+    """
     rows = pq.read_table(source / f"{table}.parquet")
     order = rows[by].to_numpy() if by else np.random.default_rng(0).random(len(rows))
     parts = np.searchsorted(np.quantile(order, [0.4, 0.8]), order)
     for part in range(3):
         land(folder, table, rows.filter(parts == part))
+        if part == 2:
+            os.utime(folder / f"{table}.parquet" / "part-2.parquet", (A_MONTH_AGO, A_MONTH_AGO))
         run()
         if part < 2:
             forget_last_commit(folder)
@@ -50,6 +60,60 @@ def test_responses(spark, awkward_folder, tmp_path):
                    WHERE outcome NOT IN ('applied', 'empty')"""
     logged = store.table("delivery_log").read().where("NOT accepted").select("batch_id")
     assert_same(logged, run_sql(rejected, awkward_folder))
+    assert_same(store.errors.read(), run_sql(SQL["ingest_error_log"], awkward_folder))
+
+
+def fail(*_) -> None:
+    raise OSError("disk full")
+
+
+def test_a_response_that_lands_again_does_not_undo_a_correction(spark, tmp_path, monkeypatch):
+    def deliver(number: int, close: str) -> None:
+        land(tmp_path, "api_responses", [(number, number, "AAA", day(9), 200, body({"2024-01-01": entry(close)}))])
+        loads.stream_responses(store, Inputs(spark, str(tmp_path))).awaitTermination()
+
+    land(tmp_path, "deliveries", [(number, 1, day(number)) for number in (1, 2, 3)])
+    land(tmp_path, "ticker_universe", [("AAA",)])
+    store = BarStore(spark, f"{tmp_path}/out")
+    deliver(1, "1.0")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(store, "upsert", fail)
+        deliver(2, "2.0")
+    land(tmp_path, "api_responses", [(3, 3, "AAA", day(9), 503, None)])
+    deliver(1, "1.0")
+    assert rows_of(store.bars.read().select("close")) == [(2.0,)]
+    logged = store.table("delivery_log").read().select("batch_id", "accepted", "skip_reasons")
+    assert rows_of(logged) == [(1, True, []), (2, True, []), (3, None, ["http_error"])]
+    assert rows_of(store.errors.read().select("delivery_id", "reason")) == [(3, "http_error"), (3, "no_data")]
+
+
+def test_every_dropped_file_gets_one_verdict_and_a_replaced_one_applies_again(spark, tmp_path, monkeypatch):
+    def drop(name: str, *lines: str, encoding: str = "utf-8") -> None:
+        (folder / name).write_text("\n".join(lines), encoding)
+
+    monkeypatch.setattr(csv_files, "MAX_FILE_BYTES", 1000)
+    folder, store = tmp_path / "drop [1]", BarStore(spark, f"{tmp_path}/out")
+    folder.mkdir()
+    drop("März 5%+.csv", HEADER, csv_line(0, close="1.0"))
+    drop("empty.csv")
+    drop("latin.csv", HEADER, csv_line(0, "ÅB"), csv_line(1, "ÖB"), encoding="latin-1")
+    drop("_x.csv", HEADER, csv_line(5))
+    drop("huge.csv", HEADER, *map(csv_line, range(30)))
+    loads.watch_csv_folder(store, str(folder)).awaitTermination()
+    drop("März 5%+.csv", HEADER, csv_line(0, close="2.0"))
+    os.utime(folder / "März 5%+.csv", (A_MONTH_AGO, A_MONTH_AGO))
+    for _ in range(2):
+        loads.watch_csv_folder(store, str(folder)).awaitTermination()
+    assert rows_of(store.bars.read().select("ticker", "close")) == [("AAA", 2.0)]
+    logged = store.table("file_log").read().collect()
+    assert sorted(row.file_id for row in logged) == list(range(6))
+    assert sorted((Path(row.file_name).name, row.status, row.accepted) for row in logged) == [
+        *[("März 5%+.csv", "ok", True)] * 2,
+        ("_x.csv", "hidden_name", False),
+        ("empty.csv", "no_content", False),
+        ("huge.csv", "too_large", False),
+        ("latin.csv", "not_utf8", False),
+    ]
 
 
 def test_batches(spark, awkward_folder, tmp_path):
@@ -113,9 +177,6 @@ def test_a_late_bar_withdraws_an_alert(spark, tmp_path):
 
 
 def test_metrics_catch_up_after_a_failure_between_the_two_tables(spark, tmp_path, monkeypatch):
-    def fail(*_) -> None:
-        raise OSError("disk full")
-
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "a.csv").write_text(f"{HEADER}\n{csv_line(0)}\n{csv_line(1, close='11.0')}")
     store = BarStore(spark, f"{tmp_path}/out")
