@@ -4,21 +4,21 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics.feed import fetch_counts
 from candlemill.jobs import loads
+from candlemill.jobs.database import load_into_database
 from candlemill.jobs.store import BarStore
 from candlemill.operators.validation import require_bar_columns, require_unique_keys
 from candlemill.plans.catalog import named_queries
 from candlemill.schemas import BAR_COLUMNS
 from candlemill.session import build_session
 from candlemill.sources.csv_export import write_bars_csv
-from candlemill.sources.csv_files import read_folder
-from candlemill.sources.database import DatabaseTable
+from candlemill.sources.database import DEFAULT_METRICS_TABLE, DEFAULT_TABLE, DatabaseTable
 from candlemill.sources.inputs import Inputs
 from candlemill.sources.responses import response_bars
-from candlemill.sources.scratch import staging_scope
+from candlemill.sources.scratch import staged, staging_scope
 from candlemill.streaming import monitors
 from candlemill.streaming.loads import stream_batches, stream_responses, watch_csv_folder
 from candlemill.streaming.runner import INTERVAL_UNITS, Schedule
@@ -35,9 +35,11 @@ _MONITORS = {
 _OPTIONS = {
     "--inputs": {"required": True, "help": "folder of the input tables"},
     "--store": {"required": True, "help": "folder of the written tables"},
-    "--seed": {"help": "Parquet bars that the history starts from while the store has no bar table"},
+    "--seed": {"help": "Parquet path or JDBC URL of the bars that the history starts from while there is none"},
+    "--seed-table": {"default": DEFAULT_TABLE, "help": "table behind a JDBC seed (default: %(default)s)"},
     "--folder": {"required": True, "help": "folder of CSV files"},
     "--time-format": {"help": "Spark datetime pattern of times that are not ISO, such as dd.MM.yyyy"},
+    "--exponents": {"action": "store_true", "help": "also take prices with an exponent, such as 1e-05"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "--strict": {"action": "store_true", "help": "keep the old metrics and fail if a return divides by a zero close"},
     "--quarantine": {"action": "store_true", "help": "set faulty rows aside instead of rejecting their batch"},
@@ -45,13 +47,15 @@ _OPTIONS = {
     "--unit": {"default": Schedule.unit, "help": f"one of {', '.join(INTERVAL_UNITS)} (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "take what has landed since the last run, then stop"},
     "--url": {"required": True, "help": "JDBC URL"},
-    "--table": {"required": True, "help": "database table to create or replace"},
+    "--table": {"required": True, "help": "name of the table to write"},
+    "--metrics-table": {"default": DEFAULT_METRICS_TABLE, "help": "name of the metrics table (default: %(default)s)"},
     "--metrics": {"action": "store_true", "help": "export the metrics instead of the bars"},
     "--properties": {"type": argparse.FileType(), "help": "file of key=value JDBC options, such as user and password"},
     "subject": {"choices": _MONITORS, "help": "what to watch"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
 }
-_STORE = ("--store", "--seed")
+_STORE = ("--store", "--seed", "--seed-table", "--properties")
+_CSV = ("--folder", "--time-format", "--exponents")
 _SCHEDULE = ("--every", "--unit", "--once")
 
 
@@ -65,7 +69,7 @@ def ingest_api(spark: SparkSession, args: argparse.Namespace) -> int:
 def ingest_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a folder of CSV files, oldest first, then rebuild the metrics."""
     store = _store(spark, args)
-    loads.load_csv_files(store, read_folder(spark, args.folder), time_format=args.time_format)
+    loads.load_csv_folder(store, args.folder, time_format=args.time_format, exponents=args.exponents)
     return _rebuild(store, args)
 
 
@@ -77,6 +81,19 @@ def ingest_batches(spark: SparkSession, args: argparse.Namespace) -> int:
     return _rebuild(store, args)
 
 
+def ingest_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the typed batches into a keyed database table, then replace the database's metrics table."""
+    bars, log = DatabaseTable(args.url, args.table, args.properties), BarStore(spark, args.store).table("batch_log")
+    seed = None if bars.exists(spark) else _seed(spark, args)
+    batches = Inputs(spark, args.inputs).read_as_found("batch_bars")
+    load_into_database(bars, bars.beside(args.metrics_table), batches, log, seed)
+
+
+def replace_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a table of the store with all typed batches and a running index, without validation."""
+    loads.replace_load(BarStore(spark, args.store), Inputs(spark, args.inputs).read_as_found("batch_bars"), args.table)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the bars that the history lacks from the landed responses, and refresh the metrics that they reach."""
     store = _store(spark, args)
@@ -109,7 +126,8 @@ def watch_batches(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep bars and metrics current as CSV files are dropped into a folder."""
-    watch_csv_folder(_store(spark, args), args.folder, args.schedule, args.time_format).awaitTermination()
+    store = _store(spark, args)
+    watch_csv_folder(store, args.folder, args.schedule, args.time_format, args.exponents).awaitTermination()
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,9 +143,8 @@ def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create or replace a database table with the history or its metrics."""
-    properties = dict(line.rstrip("\n").split("=", 1) for line in args.properties or () if "=" in line)
-    store = _filled_store(spark, args)
-    DatabaseTable(args.url, args.table, properties).replace(store.metrics.read() if args.metrics else store.history())
+    store, target = _filled_store(spark, args), DatabaseTable(args.url, args.table, args.properties)
+    target.replace(store.metrics.read() if args.metrics else store.history())
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,17 +158,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 COMMANDS: dict[Command, tuple[str, ...]] = {
     ingest_api: ("--inputs", *_STORE, "--strict"),
-    ingest_csv: ("--folder", "--time-format", *_STORE, "--strict"),
+    ingest_csv: (*_CSV, *_STORE, "--strict"),
     ingest_batches: ("--inputs", *_STORE, "--quarantine", "--strict"),
+    ingest_database: ("--inputs", "--url", "--table", "--metrics-table", *_STORE),
+    replace_table: ("--inputs", "--store", "--table"),
     backfill: ("--inputs", *_STORE),
     rebuild_metrics: (*_STORE, "--strict"),
     count_fetches: ("--inputs",),
     watch_api: ("--inputs", *_STORE, *_SCHEDULE),
     watch_batches: ("--inputs", *_STORE, *_SCHEDULE),
-    watch_csv: ("--folder", "--time-format", *_STORE, *_SCHEDULE),
+    watch_csv: (*_CSV, *_STORE, *_SCHEDULE),
     monitor: ("subject", "--inputs", "--store", *_SCHEDULE),
     export_csv: ("--folder", *_STORE),
-    export_database: ("--url", "--table", "--properties", "--metrics", *_STORE),
+    export_database: ("--url", "--table", "--metrics", *_STORE),
     query: ("name", "--inputs", "--output"),
 }
 
@@ -166,6 +185,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         for option in options:
             sub.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
+    if "properties" in args:
+        args.properties = dict(line.rstrip("\n").split("=", 1) for line in args.properties or () if "=" in line)
     if "every" in args:
         try:
             schedule = Schedule(args.every, args.unit)
@@ -187,12 +208,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> BarStore:
     store = BarStore(spark, args.store)
-    if not args.seed or store.bars.exists():
-        return store
-    seed = spark.read.parquet(args.seed)
+    return store if store.bars.exists() else BarStore(spark, args.store, _seed(spark, args))
+
+
+def _seed(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    if not args.seed:
+        return None
+    if args.seed.startswith("jdbc:"):
+        seed = staged(DatabaseTable(args.seed, args.seed_table, args.properties).read(spark))
+    else:
+        seed = spark.read.parquet(args.seed)
     require_bar_columns(seed)
     require_unique_keys(seed)
-    return BarStore(spark, args.store, seed.selectExpr(*BAR_COLUMNS))
+    return seed.selectExpr(*BAR_COLUMNS)
 
 
 def _filled_store(spark: SparkSession, args: argparse.Namespace) -> BarStore:

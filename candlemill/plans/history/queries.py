@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics.batches import age_profile
+from candlemill.jobs.database import database_bars_with_measures, load_into_database
 from candlemill.jobs.loads import load_batches, load_with_quarantine, publish_changes, publish_versions
 from candlemill.operators.merge import bars_known_at
 from candlemill.operators.validation import gate
 from candlemill.plans.common import empty_store, read, seeded_store
-from candlemill.sources.database import DatabaseTable
+from candlemill.sources.database import DEFAULT_METRICS_TABLE, METRICS_TABLE_SETTING, DatabaseTable
 
 
 def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,12 @@ def database_roundtrip(spark: SparkSession, data_dir: str, table: DatabaseTable
     table = table or DatabaseTable.from_session(spark)
     table.replace(read(spark, data_dir, "stored_bars"))
     return table.read(spark)
+
+
+def database_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the valid batches into a keyed database table, rebuild the metrics there, and read both back."""
+    bars = DatabaseTable.from_session(spark)
+    metrics = bars.beside(spark.conf.get(METRICS_TABLE_SETTING, DEFAULT_METRICS_TABLE))
+    log = empty_store(spark).table("batch_log")
+    load_into_database(bars, metrics, read(spark, data_dir, "batch_bars"), log, read(spark, data_dir, "stored_bars"))
+    return database_bars_with_measures(spark, bars, metrics)

@@ -1,11 +1,23 @@
-"""Bars and metrics in a relational database, through JDBC."""
+"""Bars and metrics in a relational database, through JDBC.
 
-from dataclasses import dataclass, field
+Tasks never write to the target. They fill a staging table, and one transaction moves its rows on, so a failure
+leaves the target as it was; for ``replace`` that takes a database whose DDL is transactional, such as PostgreSQL.
+
+JDBC passes timestamps through the JVM's zone, which loses an hour a year if that has daylight saving time. So times
+travel as text, and the database converts them.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import pairwise
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.schemas import BAR_KEY
 from candlemill.sources.filesystem import locate
@@ -13,12 +25,19 @@ from candlemill.sources.scratch import scratch_folder
 
 URL_SETTING = "spark.candlemill.jdbc.url"
 TABLE_SETTING = "spark.candlemill.jdbc.table"
+METRICS_TABLE_SETTING = "spark.candlemill.jdbc.metricsTable"
 DEFAULT_TABLE = "raw_data"
+DEFAULT_METRICS_TABLE = "bar_metrics"
 ROWS_PER_CALL = 10_000
 
+# Databases may ignore case or trailing spaces when they compare text, so a key holds the ticker's digest instead.
+TICKER_DIGEST = "ticker_digest"
+SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "date": "DATE", "double": "DOUBLE PRECISION", "bigint": "BIGINT"}
+
 # Large pages and log buffers, without which the embedded database takes nearly twice as long for a bulk load.
 EMBEDDED_SETTINGS = {
     "derby.storage.pageSize": 32_768,
+    "derby.storage.pageCacheSize": 4_000,
     "derby.storage.logBufferSize": 4_000_000,
     "derby.storage.logSwitchInterval": 32_000_000,
     "derby.storage.checkpointInterval": 128_000_000,
@@ -29,8 +48,7 @@ EMBEDDED_SETTINGS = {
 class DatabaseTable:
     """A table behind a JDBC ``url``. ``properties`` holds further JDBC options, such as user and password.
 
-    At most ``connections`` tasks talk to the database at once, however large the cluster. Times do not depend on
-    the session's zone, but JDBC passes them through the JVM's, which should have no daylight saving time.
+    At most ``connections`` tasks talk to the database at once, however large the cluster.
     """
 
     url: str = field(repr=False)
@@ -56,32 +74,102 @@ class DatabaseTable:
             spark._jvm.System.getProperties().putIfAbsent(key, str(value))
         return cls(f"jdbc:derby:{path}/bars;create=true", name)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Create or replace the table with ``rows``, which are bars or metrics.
+    def beside(self, name: str) -> Self:
+        """Another table of the same database."""
+        return replace(self, name=name)
 
-        Each task commits on its own, so one that is lost just after its commit inserts its rows again on retry.
-        The rows are counted afterwards, and the table is written a second time if that happened.
-        """
-        expected, longest = rows.selectExpr("count(*)", "greatest(max(octet_length(ticker)), 255)").first()
-        writer = rows.repartition(self.connections, *BAR_KEY).write.options(
-            batchsize=ROWS_PER_CALL, createTableColumnTypes=f"ticker VARCHAR({longest})"
-        )
-        for _ in range(2):
-            writer.jdbc(self.url, self.name, mode="overwrite", properties=self.properties)
-            if (found := self._ask(rows.sparkSession, "COUNT(*) AS row_count")[0]) == expected:
-                return
-        raise RuntimeError(f"Table {self.name} holds {found} rows instead of {expected}.")
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the database has the table."""
+        with closing(self._connect(spark)) as connection:
+            return _jdbc(spark).JdbcUtils.tableExists(connection, self._options(spark))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Create or replace the table with ``rows``, which are bars or metrics."""
+        spark = rows.sparkSession
+        with self._staging(rows) as staging:
+            drop = [f"DROP TABLE {self.name}"] if self.exists(spark) else []
+            self._transact(spark, *drop, *staging.copy_to(self.name))
+
+    def create_keyed(self, bars: DataFrame) -> None:
+        """Create the table from ``bars``, with a key by which the database allows one row per date and ticker."""
+        with self._staging(_with_digest(bars)) as staging:
+            self._transact(bars.sparkSession, *staging.copy_to(self.name, key=("date", TICKER_DIGEST)))
+
+    def merge(self, bars: DataFrame) -> None:
+        """Insert or update all of ``bars`` in a table from ``create_keyed``, or none. Other rows are not touched."""
+        with self._staging(_with_digest(bars)) as staging:
+            self._transact(bars.sparkSession, staging.merge_into(self.name, key=("date", TICKER_DIGEST)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, fetched in parallel by ranges of ``date``."""
-        date = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("date")
+        quote = self._dialect(spark).quoteIdentifier
+        types = dict(spark.read.jdbc(self.url, self.name, properties=self._read_options).drop(TICKER_DIGEST).dtypes)
+        selected, columns = [quote(name) for name in types], dict(zip(types, types))
+        for name in (name for name, kind in types.items() if kind == "timestamp_ntz"):
+            selected.append(f"CAST(CAST({quote(name)} AS DATE) AS CHAR(10)) AS {quote(f'{name}_day')}")
+            selected.append(f"CAST(CAST({quote(name)} AS TIME) AS CHAR(8)) AS {quote(f'{name}_clock')}")
+            text = f"concat({name}_day, ' ', {name}_clock, date_format({name}, '.SSSSSS'))"
+            columns[name] = f"CAST({text} AS timestamp_ntz) AS {name}"
+
+        date = quote("date")
         first, last = self._ask(spark, f"MIN({date}) AS first_date, MAX({date}) AS last_date")
         shares = [number / self.connections for number in range(1, self.connections)] if first else []
         escape = "ts" if isinstance(first, datetime) else "d"
         earlier = [f"{date} < {{{escape} '{first + (last - first) * share}'}}" for share in shares]
         # The outer ranges are open, so every row is read once even if the database sees the cuts in another zone.
         ranges = [f"NOT ({start}) AND {end}" for start, end in pairwise(["1 = 0", *earlier, "1 = 1"])]
-        return spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self._read_options)
+        query = f"(SELECT {', '.join(selected)} FROM {self.name}) stored"
+        found = spark.read.jdbc(self.url, query, predicates=ranges, properties=self._read_options)
+        return found.selectExpr(*columns.values())
+
+    @contextmanager
+    def _staging(self, rows: DataFrame) -> Iterator["_Staging"]:
+        """A new table with ``rows``, which is dropped on exit.
+
+        Each task commits on its own, so one that is lost just after its commit inserts its rows again on retry.
+        The rows are counted afterwards, and the table is written a second time if that happened.
+        """
+        spark, types = rows.sparkSession, dict(rows.dtypes)
+        table = self.beside(f"{self.name}_{uuid.uuid4().hex[:12]}")
+        expected, longest = rows.selectExpr("count(*)", "greatest(max(octet_length(ticker)), 255)").first()
+        texts = [name for name, kind in types.items() if kind in ("string", "date", "timestamp_ntz")]
+        plain = rows.repartition(self.connections, *BAR_KEY).withColumns({n: F.col(n).cast("string") for n in texts})
+        writer = plain.write.options(
+            batchsize=ROWS_PER_CALL, createTableColumnTypes=", ".join(f"{name} VARCHAR({longest})" for name in texts)
+        )
+        try:
+            for _ in range(2):
+                writer.jdbc(self.url, table.name, mode="overwrite", properties=self.properties)
+                if (found := table._ask(spark, "COUNT(*) AS row_count")[0]) == expected:
+                    break
+            else:
+                raise RuntimeError(f"The database took {found} rows for {self.name} instead of {expected}.")
+            declared = {name: (SQL_TYPES | {"string": f"VARCHAR({longest})"})[kind] for name, kind in types.items()}
+            quoted = {name: self._dialect(spark).quoteIdentifier(name) for name in types}
+            yield _Staging(table.name, declared, quoted, self.url.startswith("jdbc:derby"))
+        finally:
+            if table.exists(spark):
+                self._transact(spark, f"DROP TABLE {table.name}")
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        with closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        return self._dialect(spark).createConnectionFactory(self._options(spark)).apply(-1)
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _options(self, spark: SparkSession) -> JavaObject:
+        return _jdbc(spark).JdbcOptionsInWrite(self.url, self.name, spark._jvm.PythonUtils.toScalaMap(self.properties))
 
     @property
     def _read_options(self) -> dict[str, str]:
@@ -90,3 +178,42 @@ class DatabaseTable:
     def _ask(self, spark: SparkSession, aggregates: str) -> Row:
         query = f"(SELECT {aggregates} FROM {self.name}) answer"
         return spark.read.jdbc(self.url, query, properties=self._read_options).collect()[0]
+
+
+@dataclass(frozen=True)
+class _Staging:
+    """A filled staging table, and the statements that move its rows on with their final ``types``."""
+
+    name: str
+    types: dict[str, str]
+    quoted: dict[str, str]
+    is_derby: bool
+
+    def copy_to(self, target: str, key: Sequence[str] = ()) -> list[str]:
+        columns = (f"{self.quoted[name]} {kind}{' NOT NULL' * (name in key)}" for name, kind in self.types.items())
+        return [
+            f"CREATE TABLE {target} ({', '.join(columns)})",
+            f"INSERT INTO {target} SELECT {', '.join(map(self._value, self.types))} FROM {self.name} incoming",
+            *([f"ALTER TABLE {target} ADD PRIMARY KEY ({', '.join(map(self.quoted.get, key))})"] if key else []),
+        ]
+
+    def merge_into(self, target: str, key: Sequence[str]) -> str:
+        same_key = " AND ".join(f"held.{self.quoted[name]} = {self._value(name)}" for name in key)
+        updates = ", ".join(f"{self.quoted[name]} = {self._value(name)}" for name in self.types if name not in key)
+        columns, values = ", ".join(self.quoted.values()), ", ".join(map(self._value, self.types))
+        return f"""MERGE INTO {target} held USING {self.name} incoming ON {same_key}
+                   WHEN MATCHED THEN UPDATE SET {updates} WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})"""
+
+    def _value(self, name: str) -> str:
+        if self.is_derby and self.types[name] == "TIMESTAMP":
+            # Derby's cast, unlike its function, goes through the JVM's zone.
+            return f"TIMESTAMP(incoming.{self.quoted[name]})"
+        return f"CAST(incoming.{self.quoted[name]} AS {self.types[name]})"
+
+
+def _with_digest(bars: DataFrame) -> DataFrame:
+    return bars.withColumn(TICKER_DIGEST, F.md5("ticker"))
+
+
+def _jdbc(spark: SparkSession) -> JavaObject:
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc

@@ -3,7 +3,14 @@ import os
 import pytest
 
 from candlemill.cli import main, parse_arguments
-from candlemill.jobs.loads import backfill, load_batches, load_with_quarantine, stage_batches
+from candlemill.jobs.loads import (
+    backfill,
+    load_batches,
+    load_csv_folder,
+    load_with_quarantine,
+    replace_load,
+    stage_batches,
+)
 from candlemill.jobs.store import BarStore
 from candlemill.operators.metrics import bar_metrics
 from candlemill.sources.database import DatabaseTable
@@ -113,6 +120,35 @@ def test_metrics_can_be_exported_to_a_database(spark, store):
     assert_same(target.read(spark), metrics, tolerance=0)
 
 
+def test_a_database_holds_the_history_and_can_seed_a_store(spark, tmp_path):
+    land(tmp_path, "stored_bars", HISTORY)
+    land(tmp_path, "batch_bars", [(1, *bar(0, close=5.0)), (1, *bar(0, "AAA ")), (2, *bar(1, volume=-1))])
+    expected, bars = [bar(0, close=5.0), bar(0, "AAA "), *HISTORY[1:]], DatabaseTable.from_session(spark)
+    command = ["ingest-database", f"--inputs={tmp_path}", f"--url={bars.url}", f"--table={bars.name}"]
+    for _ in range(2):
+        assert main([*command, f"--store={tmp_path}/logs", f"--seed={tmp_path}/stored_bars.parquet"]) == 0
+        assert rows_of(bars.read(spark)) == expected
+    assert main(["rebuild-metrics", f"--store={tmp_path}/out", f"--seed={bars.url}"]) == 0
+    assert_same(bars.beside("bar_metrics").read(spark), BarStore(spark, f"{tmp_path}/out").metrics.read())
+
+
+def test_any_rows_can_replace_a_table(spark, store, tmp_path):
+    land(tmp_path, "batch_bars", [(1, *bar(0))])
+    assert main(["replace-table", f"--inputs={tmp_path}", f"--store={store.folder}", "--table=copy"]) == 0
+    assert rows_of(store.table("copy").read()) == [(0, 1, *bar(0))]
+    replaced = replace_load(store, frame_of(spark, "stored_bars", [bar(1), bar(2), bar(1)]), "copy")
+    assert rows_of(replaced) == [(0, *bar(2)), (1, *bar(1)), (2, *bar(1))]
+
+
+def test_prices_with_an_exponent_load_only_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_line(0, close='1e-05')}")
+    store = BarStore(spark, f"{tmp_path}/out")
+    load_csv_folder(store, str(tmp_path))
+    assert not store.bars.exists()
+    load_csv_folder(store, str(tmp_path), exponents=True)
+    assert rows_of(store.bars.read().select("close")) == [(1e-05,)]
+
+
 def test_the_monitor_command_keeps_its_table(spark, tmp_path):
     land(tmp_path, "batch_bars", [(1, *bar(0)), (2, *bar(0))])
     assert main(["monitor", "distinct-bars", f"--inputs={tmp_path}", f"--store={tmp_path}/out", "--once"]) == 0

@@ -1,9 +1,10 @@
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from candlemill.schemas import BAR_KEY
 from candlemill.sources import tables
 from candlemill.sources.database import DatabaseTable
 from candlemill.sources.scratch import staged, staging_scope
@@ -63,6 +64,29 @@ def test_patches_apply_in_order_and_are_folded_in(table, pairs, monkeypatch):
     assert content(table) == {"a": 5, "b": 3, "c": 1, "d": 4}
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_a_fold_rewrites_only_the_touched_months(spark, tmp_path, monkeypatch, by_month):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 1)
+    held = {}
+    for close, days in enumerate([(0, 40, 70), (40,), (100,), (41, 0), (0,)]):
+        held |= (bars := {day: bar(day, close=float(close)) for day in days})
+        table = Table(spark, str(tmp_path), BAR_KEY, time="date", by_month=by_month)
+        table.upsert(frame_of(spark, "stored_bars", bars.values()))
+    folded = [path.name[-5:-3] for path in sorted(tmp_path.glob("*-fold/month=*"))]
+    assert folded == ["02", "04", "01", "02"]
+    assert rows_of(table.read()) == sorted(held.values())
+    assert rows_of(table.read([date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1)])) == [held[0], held[70], held[100]]
+
+
+def test_an_empty_table_by_month_keeps_its_columns(spark, tmp_path):
+    def reopened() -> Table:
+        return Table(spark, str(tmp_path), BAR_KEY, time="date", by_month=True)
+
+    reopened().create(frame_of(spark, "stored_bars", []))
+    reopened().upsert(frame_of(spark, "stored_bars", [bar(0)]))
+    assert rows_of(reopened().read()) == [bar(0)]
+
+
 def test_a_replayed_write_is_skipped(table, pairs):
     for label in ("first", "second", "second"):
         assert table.append(pairs(a=1), label).count() == 1
@@ -87,13 +111,30 @@ def test_a_database_table_keeps_every_value_and_is_replaced(spark):
     assert_same(target.read(spark), bars, tolerance=0)
 
 
-def test_a_database_read_loses_no_rows_on_a_machine_outside_utc(spark):
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York"])
+def test_a_database_keeps_all_rows_and_times_on_a_machine_outside_utc(spark, zone):
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    zones.setDefault(zones.getTimeZone(zone))
+    clock_changes = [datetime(2024, *day, hour, 30, 0, 5) for day in ((3, 10), (11, 3)) for hour in range(9)]
     try:
-        bars, target = frame_of(spark, "stored_bars", map(bar, range(20))), DatabaseTable.from_session(spark)
+        bars = frame_of(spark, "stored_bars", [*map(bar, range(20)), *(bar(0, date=time) for time in clock_changes)])
+        target = DatabaseTable.from_session(spark)
         target.replace(bars)
         assert_same(target.read(spark), bars, tolerance=0)
     finally:
         zones.setDefault(usual)
+
+
+def test_a_failed_export_or_merge_leaves_the_database_table_as_it_was(spark):
+    bars = frame_of(spark, "stored_bars", [bar(0, "A"), bar(0, "a"), bar(0, "A ")])
+    target = DatabaseTable.from_session(spark)
+    with pytest.raises(Exception, match="duplicate key"):
+        target.create_keyed(bars.union(bars))
+    assert not target.exists(spark)
+    target.create_keyed(bars)
+    far_stamp = "IF(ticker = 'a', timestamp_ntz '+12024-01-01', curr_timestamp) AS curr_timestamp"
+    for write in (target.replace, target.merge):
+        with pytest.raises(Exception, match="SQLDataException"):
+            write(bars.selectExpr("* EXCEPT (volume, curr_timestamp)", "7L AS volume", far_stamp))
+        assert_same(target.read(spark), bars, tolerance=0)
