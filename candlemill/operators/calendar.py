@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,12 @@ class TradingCalendar:
         """Load the column ``trading_day``."""
         return cls(tuple(trading_days.selectExpr("sort_array(collect_set(unix_date(trading_day)))").first()[0]))
 
+    def week_ends(self, through: date) -> Self:
+        """The last trading day of each week from Monday to Sunday, unless it lies after ``through``."""
+        # Day 0 was a Thursday.
+        last_days = {(day + 3) // 7: day for day in self.days}
+        return type(self)(tuple(day for day in last_days.values() if day <= (through - date(1970, 1, 1)).days))
+
     def count_through(self, day: str) -> str:
         """The number of trading days up to and including the date ``day``."""
         first, last = (self.days[0], self.days[-1]) if self.days else (0, 0)

@@ -1,8 +1,9 @@
-"""Rankings, the market index and how tickers move together."""
+"""Rankings, the market index, how tickers move together, and portfolios of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.analytics import correlation, market
+from candlemill.analytics import correlation, market, portfolios
+from candlemill.operators.calendar import TradingCalendar
 from candlemill.plans.common import configured_bars, read
 
 
@@ -39,3 +40,14 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the dominant common factor of all returns and each ticker's exposure to it."""
     return correlation.factor_loadings(read(spark, data_dir, "stored_bars"))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort all tickers into five portfolios by recent return every week, and track return, turnover and growth."""
+    calendar = TradingCalendar.of(read(spark, data_dir, "trading_days"))
+    return portfolios.momentum_portfolios(read(spark, data_dir, "stored_bars"), calendar)
+
+
+def risk_parity_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight all tickers so that each adds the same share of the portfolio's risk."""
+    return portfolios.equal_risk_weights(read(spark, data_dir, "stored_bars"))

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.analytics.vintages import metrics_after_each_batch
 from candlemill.operators.merge import changed_bars
 from candlemill.operators.metrics import bar_metrics, newest_metrics, period_metrics
 from candlemill.operators.validation import gate
@@ -43,3 +44,8 @@ def metrics_date_range(
 ) -> DataFrame:
     """Compute the configured tickers' metrics for one reporting period."""
     return period_metrics(configured_bars(spark, data_dir), start, end)
+
+
+def point_in_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct each ticker's newest metrics as they stood after every batch that changed it."""
+    return metrics_after_each_batch(read(spark, data_dir, "stored_bars"), gate(read(spark, data_dir, "batch_bars")))

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from candlemill.analytics.correlation import correlated_groups, correlated_pairs, correlation_matrix, factor_loadings
+from candlemill.analytics.portfolios import equal_risk_weights
 from candlemill.functions.arrays import pack
 from candlemill.operators.components import connected_components
-from candlemill.operators.similarity import SearchPlan, similarity_links
+from candlemill.operators.similarity import SearchPlan, blocks_by_angle, similarity_links
 from tests.support import bar, frame_of, rows_of, series_of
 
 
@@ -37,12 +38,12 @@ def groups_of(nodes, edges) -> set[frozenset]:
     return set(group.values())
 
 
-@pytest.mark.parametrize(("block_rows", "hashes"), [(100, False), (8, True)])
-def test_pairs_match_brute_force(market, block_rows, hashes):
+@pytest.mark.parametrize("block_rows", [4096, 8])
+def test_pairs_match_brute_force(market, block_rows):
     bars, truth = market
-    assert bool(SearchPlan.choose(len(truth), 0.9, 0.005, block_rows).bits) == hashes
+    assert SearchPlan.choose(len(truth), 0.9, 0.005, block_rows).bits > 0
     expected, found = qualifying(truth), correlated_pairs(bars, block_rows=block_rows).collect()
-    assert len({row[:2] for row in found}) == len(found) >= len(expected) * (0.95 if hashes else 1) > 50
+    assert len({row[:2] for row in found}) == len(found) >= len(expected) * 0.95 > 50
     assert [row.correlation for row in found] == pytest.approx([expected[row[:2]] for row in found], abs=1e-12)
 
 
@@ -71,7 +72,7 @@ def test_a_ticker_that_is_constant_on_the_common_days_has_no_correlation(spark):
 def test_a_crowd_of_copies_gives_few_links(spark):
     vector = pack(np.full((1, 4), 0.5))[0].as_py()
     vectors = frame_of(spark, "id string, vector binary", [(f"T{number}", vector) for number in range(600)])
-    links = rows_of(similarity_links(vectors, SearchPlan(0.9, bits=4, tables=2, count=600, block_rows=200)))
+    links = rows_of(similarity_links(vectors, 0.9, block_rows=200))
     assert len(links) < 600 * 6
     assert len(groups_of([f"T{number}" for number in range(600)], links)) == 1
 
@@ -79,7 +80,35 @@ def test_a_crowd_of_copies_gives_few_links(spark):
 def test_the_search_grows_far_slower_than_all_pairs():
     small, large = (SearchPlan.choose(count, 0.9, 0.005) for count in (10**6, 10**8))
     assert large.tables < 4 * small.tables
-    assert SearchPlan.choose(10**8, 0.9, miss_chance=0).bits == 0
+
+
+def test_tiles_are_skipped_only_where_no_link_can_be(spark):
+    angles = np.cumsum(np.random.default_rng(0).exponential(0.01, 300))
+    points = pack(np.column_stack([np.cos(angles), np.sin(angles)])).to_pylist()
+    vectors, names = frame_of(spark, "id string, vector binary", zip(map(str, angles), points)), [*map(str, angles)]
+    threshold = float(np.cos(0.03))
+    assert blocks_by_angle(vectors, threshold, 10).selectExpr("max(last_partner - first_partner)").first()[0] < 8
+    neighbours = [(str(a), str(b)) for a, b in zip(angles, angles[1:]) if b - a <= 0.03]
+    assert groups_of(names, rows_of(similarity_links(vectors, threshold, 10))) == groups_of(names, neighbours)
+
+
+def test_every_ticker_adds_the_same_risk(market):
+    bars, truth = market
+    closes = bars.toArrow().to_pandas().pivot(index="date", columns="ticker", values="close")[truth.index]
+    sample = closes.apply(lambda column: column.dropna().pct_change()).iloc[1:].fillna(0).cov().to_numpy()
+    covariance = 0.9 * sample + 0.1 * np.diag(sample.diagonal())
+    found = equal_risk_weights(bars).toArrow().to_pandas().set_index("ticker")
+    weights = found.weight[truth.index].to_numpy()
+    risks = weights * (covariance @ weights)
+    assert len(found) == len(truth) and weights.min() > 0 and weights.sum() == pytest.approx(1)
+    np.testing.assert_allclose(risks, risks.mean(), rtol=1e-9)
+    np.testing.assert_allclose(found.volatility[truth.index], np.sqrt(sample.diagonal()))
+    np.testing.assert_allclose(found.portfolio_volatility, np.sqrt(risks.sum()))
+
+
+def test_a_lone_ticker_gets_all_the_weight(spark):
+    (row,) = equal_risk_weights(frame_of(spark, "stored_bars", series_of([1.0, 2.0] * 31))).collect()
+    assert (row.weight, row.portfolio_volatility) == pytest.approx((1, row.volatility))
 
 
 @pytest.mark.parametrize("finishing_edges", [0, 40, 10_000])
