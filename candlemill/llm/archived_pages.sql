@@ -8,8 +8,8 @@ WITH payloads AS (
     WINDOW copies AS (PARTITION BY coalesce(html, ''))
 )
 SELECT page_id, payload_bytes,
-       array_to_string(list_transform(range(32),
-           i -> 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, 1 + 5 * i, 5))::INT]), '') AS payload_digest,
+       array_to_string(list_transform(range(32), lambda i:
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, 1 + 5 * i, 5))::INT]), '') AS payload_digest,
        if(revisit, 'revisit', 'response') AS record_type,
        if(revisit, response_id, NULL) AS refers_to
 FROM payloads

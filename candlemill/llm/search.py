@@ -6,7 +6,6 @@ others, so every task starts with the k-th scores found there. Only queries are
 vectors, and a task returns at most k rows per query.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from io import BytesIO
 
