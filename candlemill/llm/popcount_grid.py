@@ -9,13 +9,14 @@ of them. Each point resides in its own cell and visits the cells one step up. Pa
 against the Manhattan distance over all axes, and those that pass are verified bit by bit. No link is lost.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from candlemill.functions.arrays import whole_groups
 from candlemill.functions.relational import aggregate
 from candlemill.llm.arrays import ranges, slabs
 from candlemill.operators.components import component_roots
@@ -72,7 +73,7 @@ class PopcountGrid:
 
     def join_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hold each guest against the hosts of its tile: first by the lower bound, then exactly."""
-        for table, tiles in _whole_tiles(batches):
+        for table, tiles in whole_groups(batches, _TILE):
             bits = table["bits"].to_numpy()
             fingerprints, points = bits.view(np.uint64), self.embed(bits)
             hosts, guests = (np.flatnonzero(table[role].to_numpy()) for role in ("host", "guest"))
@@ -121,20 +122,6 @@ def _entries(cells: np.ndarray, resident: bool, bits: np.ndarray) -> pa.RecordBa
     return pa.record_batch({"cell": cells.view(np.int64), "resident": np.full(len(bits), resident), "bits": bits})
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """The sorted rows in tables that cut no tile, each with the ascending number of every row's tile."""
-    rest = None
-    for batch in batches:
-        table = pa.table(batch) if rest is None else pa.concat_tables([rest, pa.table(batch)])
-        changes = np.logical_or.reduce([np.diff(table[name].to_numpy()) != 0 for name in _TILE])
-        tiles = np.concatenate([[0], np.cumsum(changes)])
-        last = np.searchsorted(tiles, tiles[-1])
-        yield table[:last], tiles[:last]
-        rest = table[last:]
-    if rest is not None:
-        yield rest, np.zeros(rest.num_rows, np.int64)
-
-
 def _spanning_forest(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
     roots = nodes[component_roots(len(nodes), ends[: len(first)], ends[len(first) :])]
