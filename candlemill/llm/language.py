@@ -45,8 +45,13 @@ class LanguageModel:
         """
         return map_texts(self._predict, "language string, score double", text)
 
-    def accepts(self, text: str = "text", min_score: float = 0.5) -> Column:
-        """Whether a text is in a learned language, which has to contain ``min_score`` of its n-grams."""
+    def accepts(self, text: str = "text", min_score: float = 0.1) -> Column:
+        """Whether a text has a letter, and a learned language contains ``min_score`` of its n-grams.
+
+        The default rejects only texts in foreign scripts. A model without a language has no grounds to reject those.
+        """
+        if not self.languages:
+            return utf8(text).cast("string").rlike(r"\p{L}")
         verdict = self.predict(text)
         return (verdict["language"] != UNDETERMINED) & (verdict["score"] >= min_score)
 
