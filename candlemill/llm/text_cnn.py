@@ -143,8 +143,10 @@ def train_cnn(texts: Sequence[bytes], labels: np.ndarray, training: Training = T
     common = np.flatnonzero(seen.sum(axis=0) >= _COMMON_TEXTS)
     network.embeddings[common] = random.normal(0, 0.2, (len(common), training.dimensions))
     network.embeddings[:, 0] = _evidence(seen, labels.mean())
-    for step in range(training.steps):
-        batch = random.integers(len(labels), size=training.batch_size)
+    # A very long text is drawn less often instead of being cut, so that it cannot take up most of the time.
+    chances = 1 / np.maximum(np.diff(examples.offsets), _STRETCH)
+    batches = random.choice(len(labels), (training.steps, training.batch_size), p=chances / chances.sum())
+    for step, batch in enumerate(map(np.unique, batches)):
         fading = min(1.0, 2 - 2 * step / training.steps)
         network._descend(examples.take(batch), labels[batch], taps_in_use, training.rate * fading)
     return network
