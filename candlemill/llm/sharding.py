@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from candlemill.functions.relational import aggregate, compute_once
 from candlemill.llm.columns import column, packed, utf8
 from candlemill.operators.numbering import running_offsets
+from candlemill.session import shuffle_partitions
 from candlemill.sources.filesystem import literal
 from candlemill.sources.scratch import staged, staging_scope
 
 # What a record weighs besides its text. This also bounds the number of records in a bucket.
 RECORD_BYTES = 256
-MIN_BUCKETS_PER_SHARD = 4
+MIN_BUCKETS_PER_SHARD = 16
 
 
 def write_shuffled_shards(
@@ -49,17 +50,19 @@ def write_shuffled_shards(
         draws = staged(records.select("draw", "weight"))
         count, weight = aggregate(draws, [], "count(*)", "coalesce(sum(weight), 0)").first()
         buckets = max(-(-weight // bucket_bytes), MIN_BUCKETS_PER_SHARD * shards)
-        bucket = f"pmod(draw, {buckets}L) AS bucket"
+        bucket = f"int(pmod(draw, {buckets}L)) AS bucket"
         sizes = staged(aggregate(draws, [bucket], "count(*) AS size"))
         if not sizes.where(f"size > {4 * count // buckets + 64}").isEmpty():
             # Repeats of one row hash alike. Only their positions tell them apart, which staging holds still.
             records = staged(records.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
             sizes = aggregate(records, [bucket], "count(*) AS size")
 
-        orders = fisher_yates(running_offsets(sizes, "bucket", "size", "first"), seed)
+        # Buckets are dealt to tasks in turn, since hashing would heap several on some tasks and none on others.
+        tasks = min(buckets, shuffle_partitions(spark))
+        orders = fisher_yates(running_offsets(sizes, "bucket", "size", "first").repartitionById(tasks, "bucket"), seed)
+        dealt = records.selectExpr("*", bucket).repartitionById(tasks, "bucket")
         step = "row_number() OVER (PARTITION BY bucket ORDER BY key, draw) - 1 AS step"
-        # The join is on the window's own key, so the records are shuffled only once.
-        scattered = records.selectExpr("*", bucket).selectExpr("*", step).join(orders.hint("merge"), "bucket")
+        scattered = dealt.selectExpr("*", step).join(orders.hint("merge"), "bucket")
         placed = scattered.selectExpr("record", "first + places[step] AS position").selectExpr(
             "record",
             f"int(position * {shards} div {max(count, 1)}) AS shard",
@@ -94,5 +97,6 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
     places = """sort_array(array_compact(transform(swaps, (swap, k) -> CASE WHEN swap.step < size THEN struct(
         swap.step AS step, if(swaps[k + 1].step = size, swap.place, resting[swaps[k + 1].step]) AS place
     ) END))).place AS places"""
-    followed = compute_once(compute_once(buckets, *kept, swaps), "*", resting)
-    return compute_once(followed, *kept, places)
+    for columns in ([*kept, swaps], ["*", resting], [*kept, places]):
+        buckets = compute_once(buckets, *columns, passing=["bucket"])
+    return buckets
