@@ -33,5 +33,6 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     to the salts in use, so rare keys cost no copies. ``rows`` is evaluated twice.
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows.sparkSession)}) AS salt")
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    # Spark takes rows that tasks read from files of their own to be as small as the list of those files.
+    copies = salted.select(key, "salt").distinct().join(table.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
