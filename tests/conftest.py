@@ -13,7 +13,8 @@ from tests.support import setting
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Every task may fail once, as it may on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # The tables are tiny, so compiling code takes longer than running it.
             "spark.sql.codegen.cache.maxEntries": "5000",
