@@ -86,3 +86,4 @@ def test_a_tie_goes_to_the_language_with_more_text(spark):
 def test_a_model_of_an_empty_table_knows_no_language(spark):
     model = fit_languages(documents_of(spark, [], SCHEMA))
     assert tuple(documents_of(spark, [(1, "word")]).select(model.predict()).first()[0]) == ("und", 0.0)
+    assert bag(documents_of(spark, ODD_ROWS[:4]).where(model.accepts()).select("doc_id")) == {(4,): 1}

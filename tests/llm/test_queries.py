@@ -6,10 +6,11 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
-from candlemill.llm import queries
-from tests.llm.support import ODD_ROWS, SYLLABLES, bag, ids_in, library_ids, prose
+from candlemill.llm import queries, shared_files
+from tests.llm.support import ODD_ROWS, SYLLABLES, bag, documents_of, ids_in, library_ids, prose
 from tests.support import arrow_table, assert_same
 
 SCHEMAS = {
@@ -73,6 +74,24 @@ def test_models_are_accurate_on_held_out_documents(spark, data_root, query, pred
     assert sum(hits) >= accuracy * len(hits) > 0
 
 
+@pytest.mark.parametrize("name", ["stored_token_ids", "exact_duplicates", "nearest_vectors", "archived_pages"])
+def test_files_of_lost_tasks_change_no_result(spark, data_root, monkeypatch, tmp_path, name):
+    query, create = getattr(queries, name), shared_files.create
+
+    def create_and_get_lost(path: str):
+        if not TaskContext.get().attemptNumber():
+            with create(path) as file:
+                file.write(b"half a file")
+            (tmp_path / "lost").touch()
+            raise OSError("The executor is gone.")
+        return create(path)
+
+    expected = bag(query(spark, f"{data_root}/sf0.001"))
+    monkeypatch.setattr(shared_files, "create", create_and_get_lost)
+    assert bag(query(spark, f"{data_root}/sf0.001")) == expected
+    assert (tmp_path / "lost").exists()
+
+
 def test_models_learn_nothing_from_held_out_rows(spark, tmp_path):
     names = ["east" if is_held_out(key) else "north" for key in range(60)]
     folder = write_tables(
@@ -84,21 +103,32 @@ def test_models_learn_nothing_from_held_out_rows(spark, tmp_path):
     assert {row.predicted for row in queries.toxicity_scores(spark, folder).collect()} == {0}
 
 
+NAMES = list(SYLLABLES)
+CLEAN = [(100 + key, prose(100 + key, 40 + key, NAMES[key % 3]), NAMES[key % 3]) for key in range(90)]
+CLEAN += [(200, prose(200, 3000), "north"), (None, prose(201), None)]
+# What each filtering stage has to drop. "Grumblewick" stands in for an insult.
+DROPPED = {
+    "language_id": [(key, text, "north") for key, text in ODD_ROWS if not any(map(str.isalpha, text or ""))],
+    "toxicity": [(300 + key, f"{prose(300 + key)} grumblewick {prose(key, 5)}", "north") for key in range(40)],
+    "exact_dedup": [(1, CLEAN[0][1], "north"), CLEAN[1], CLEAN[-1]],
+    "simhash_near_dedup": [(500, prose(200, 3000) + " kra", "north")],
+}
+CORPUS = [*CLEAN, *(row for rows in DROPPED.values() for row in rows)]
+LABELS = [(row[0], 1, 0) for row in CLEAN[:60]] + [(row[0], 1, 1) for row in DROPPED["toxicity"][:20]]
+
+
+def test_each_filtering_stage_drops_only_its_own_and_keeps_all_columns(spark, tmp_path):
+    folder, left = write_tables(tmp_path, labels=LABELS), bag(CORPUS)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        documents = documents_of(spark, left.elements(), "doc_id long, text string, lang string")
+        kept, left = stage(spark, documents, folder), left - bag(DROPPED[name])
+        assert kept.dtypes == documents.dtypes and bag(row[:3] for row in kept.collect()) == left
+
+
 def test_the_pipeline_packs_exactly_the_clean_documents(spark, tmp_path):
-    names = list(SYLLABLES)
-    clean = [(100 + key, prose(100 + key, 40 + key, names[key % 3]), names[key % 3]) for key in range(90)]
-    clean += [(200, prose(200, 3000), "north"), (None, prose(201), None)]
-    # "Grumblewick" stands in for an insult. Only half of these are labelled.
-    toxic = [(300 + key, f"{prose(300 + key)} grumblewick {prose(key, 5)}", "north") for key in range(40)]
-    copies = [(1, clean[0][1], "north"), clean[1], clean[-1], (500, prose(200, 3000) + " kra", "north")]
-    letterless = [(key, text, "north") for key, text in ODD_ROWS if not any(map(str.isalpha, text or ""))]
-    folder = write_tables(
-        tmp_path,
-        documents=[(*row, "source", None) for row in clean + toxic + copies + letterless],
-        labels=[(row[0], 1, 0) for row in clean[:60]] + [(row[0], 1, 1) for row in toxic[:20]],
-    )
+    folder = write_tables(tmp_path, documents=[(*row, "source", None) for row in CORPUS], labels=LABELS)
     pieces = corpus_pipeline.run(spark, folder).collect()
-    encoded = [(key, library_ids(text, 0)) for key, text, _ in clean]
+    encoded = [(key, library_ids(text, 0)) for key, text, _ in CLEAN]
     expected = [(key, at, ids[at : at + 2048]) for key, ids in encoded for at in range(0, len(ids), 2048)]
     assert bag((row.doc_id, row.start, ids_in(row.ids)) for row in pieces) == bag(expected)
     assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in pieces)
