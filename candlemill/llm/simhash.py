@@ -61,12 +61,14 @@ def drop_near_duplicates(
 
     Null keys come last. Between rows with the same key, a hash of their content decides.
     """
-    digest = F.unhex(F.md5(utf8(text)))
-    rank = F.struct(column(key).isNull().alias("unnamed"), column(key).alias("key"), digest.alias("digest"))
+    identity = F.concat_ws(":", F.md5(utf8(text)), column(key).cast("string"))
+    rank = F.struct(column(key).isNull().alias("unnamed"), column(key).alias("key"), identity.alias("identity"))
     prints = documents.select(rank, fingerprint(text, shingle_words)).toDF("key", "fingerprint")
-    winners = aggregate(_components(prints, grid), ["component"], "min(first) AS rank")
-    kept = documents.select(rank, packed(documents.columns)).toDF("rank", "row").join(winners, "rank", "left_semi")
-    return top_rows(kept, ["rank"], "xxhash64(to_json(row))", 1).select("row.*").toDF(*documents.columns)
+    winners = aggregate(_components(prints, grid), ["component"], "min(first).identity AS identity")
+    rows = documents.select(identity, packed(documents.columns)).toDF("identity", "row")
+    # Repeats of a winner are dropped on the join's own key, so the texts are shuffled only once.
+    kept = top_rows(rows.join(winners, "identity", "left_semi"), ["identity"], "xxhash64(to_json(row))", 1)
+    return kept.select("row.*").toDF(*documents.columns)
 
 
 def _components(prints: DataFrame, grid: PopcountGrid) -> DataFrame:
