@@ -130,5 +130,5 @@ def _within_budget(examples: DataFrame, max_examples: int, max_bytes: int) -> li
             max_bytes -= size
             draws.append(draw)
     chosen = examples.sparkSession.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
-    texts = examples.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]).toArrow()
-    return texts.sort_by("draw")["text"].to_pylist()
+    found = examples.join(F.broadcast(chosen), "draw").select("draw", "text").dropDuplicates(["draw"]).collect()
+    return [text for _, text in sorted(found)]
