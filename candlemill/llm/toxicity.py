@@ -30,7 +30,7 @@ class ToxicityModel:
     network: TextCnn
 
     def score(self, text: str = "text") -> Column:
-        """The chance that each whole text is toxic. Null and empty texts score as texts without a word."""
+        """From 0 to 1, how likely each whole text is toxic. Null and empty texts score as texts without a word."""
         return map_texts(lambda texts: pa.array(self.network.scores(texts)), "double", text)
 
 
@@ -63,7 +63,8 @@ def fit_toxicity(
     """Train on a seeded sample of whole labelled texts: at most ``max_examples`` and ``max_bytes`` per class.
 
     Labels with a null key or value are ignored, a key that is labelled both ways is toxic, and copies of a text
-    count once per class. Without labels of both classes, all texts score alike.
+    count once per class. Without labels of both classes, as with empty tables, all texts score alike. The classes
+    are sampled apart, so a score does not reflect how rare toxic texts are; the thresholds do.
     """
     verdicts = _verdicts(labels, key, label)
     draw = F.xxhash64("key", F.lit(training.seed))
@@ -86,7 +87,7 @@ def calibrate_thresholds(
     label: str = "toxic",
     min_examples: int = 20,
 ) -> Thresholds:
-    """Choose the threshold with the best F1 for each language, over all labelled rows of ``scored``.
+    """Choose the threshold with the fewest errors for each language, over all labelled rows of ``scored``.
 
     Of equally good thresholds, the one nearest to 0.5 wins. A language needs ``min_examples`` rows of each class.
     The default is chosen over all languages together, and is 0.5 if even they have too few.
@@ -98,8 +99,8 @@ def calibrate_thresholds(
         counts = np.zeros((2, THRESHOLD_STEPS))
         counts[histogram["toxic"].to_numpy(), histogram["step"].to_numpy()] = histogram["n"].to_numpy()
         false_alarms, caught = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
-        f1 = 2 * caught / np.maximum(caught + false_alarms + caught[0], 1)
-        candidates = np.flatnonzero(f1[1:] == f1[1:].max()) + 1
+        errors = (false_alarms + caught[0] - caught)[1:]
+        candidates = np.flatnonzero(errors == errors.min()) + 1
         best = candidates[np.abs(candidates - THRESHOLD_STEPS / 2).argmin()] / THRESHOLD_STEPS
         chosen = pa.table({"language": histogram["language"][:1], "threshold": [best]})
         return chosen if min(false_alarms[0], caught[0]) >= min_examples else chosen[:0]
