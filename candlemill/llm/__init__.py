@@ -1,5 +1,8 @@
 """Operators that turn a web-scale corpus into training data: filters, deduplication, search, tokens and archives.
 
-Nothing else in the library imports this subpackage. Unless an operator says otherwise, it reads only the columns
-that its arguments name, so other columns cannot clash with its own, and it treats a null text as an empty one.
+Nothing else in the library imports this subpackage. Unless an operator says otherwise:
+
+- a null text is an empty one, and a text of any length is processed whole;
+- rows with null keys and repeated rows are processed like any other, and an empty table gives an empty result;
+- columns that its arguments do not name are ignored or carried along untouched, whatever their names.
 """

@@ -7,7 +7,7 @@ Each batch of rows is first reduced to one row per distinct text, so a text that
 its owner only once per batch. Owner tasks each hold a range of hash keys, and insert their rows in key order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,12 +117,17 @@ class TextIndex:
 
 
 def duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The verdict on every row, dropped ones too, from a new index in the scratch folder."""
-    return _new_index(documents, key, text).verdicts(documents)
+    """``TextIndex.verdicts`` on every row, dropped ones too, from a new index in the scratch folder.
+
+    Null and empty texts form one group, and a text above the bucket size gets a bucket to itself. Each repeat of a
+    row has a verdict of its own. Other columns do not appear, and an empty table gives no rows.
+    """
+    texts = documents.select(column(key), column(text))
+    return _new_index(texts, key, text).verdicts(texts)
 
 
 def drop_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Exactly one row per distinct text, with all its columns, from a new index in the scratch folder."""
+    """Exactly one row per distinct text, unchanged and with all its columns, whatever their names."""
     return _new_index(documents, key, text).survivors(documents)
 
 
@@ -140,7 +145,9 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(best_first[firsts]).set_column(place, batch.schema.field(place), pa.array(sizes))
 
 
-def _owner(folder: str, columns: list[str], owner_bits: int, bucket_bytes: int):
+def _owner(
+    folder: str, columns: list[str], owner_bits: int, bucket_bytes: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def own_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The rows that list the owner's buckets have no key, so they sort first.
         buckets, directory = [], None

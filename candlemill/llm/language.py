@@ -91,7 +91,8 @@ def fit_languages(
 
     A language contains an n-gram that makes up ``min_share`` of its n-grams, which bounds a filter's entries by
     ``1 / min_share``, unless another language uses it over ``dominance`` times as often, which keeps quotations
-    and boilerplate out. Repeated rows count repeatedly. Texts are never shuffled, only partial counts.
+    and boilerplate out. Repeated rows count repeatedly, other columns are ignored, and an empty table gives a model
+    without languages. Texts are never shuffled, only partial counts.
     """
     spark = documents.sparkSession
     labelled = documents.select(column(language).cast("string").alias("language"), utf8(text).alias("text"))

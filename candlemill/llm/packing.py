@@ -35,6 +35,7 @@ def pack_documents(
 
     A document is its whole text's ids by the ``tokenizer`` file, then ``end_id``; a null or empty text is that id
     alone. Only a longer one is cut, into full pieces and a rest. Rows with null or repeated keys are all packed.
+    Other columns are ignored, and an empty table gives no pieces.
 
     There is one row per piece: ``key``, ``piece``, ``start`` in its document, ``length``, ``sequence_id``, its
     ``offset`` there, and ``ids`` (little-endian unsigned 32-bit integers). Pieces of equal length take their places

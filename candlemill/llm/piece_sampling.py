@@ -29,7 +29,7 @@ class PieceSampler:
     seed: int = 0
 
     def encode(self, key: str = "doc_id", text: str = "text") -> Column:
-        """The piece ids of each whole text; none for a null or empty one.
+        """The piece ids of each whole text, however long; none for a null or empty one. No other column is read.
 
         Copies of a text are cut differently, unless they also share their key. A null key is a key like any other.
         """

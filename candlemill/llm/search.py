@@ -71,7 +71,8 @@ def build_index(
 ) -> VectorIndex:
     """Index every row of an integer ``key`` and an integer array ``vector``, in shards of about ``shard_rows``.
 
-    Rows with a null key, a null vector or a null component take no part.
+    Rows with a null key, a null vector or a null component take no part. Repeated rows each do. Other columns are
+    ignored, and an empty table gives an index in which nothing is found.
     """
     spark = vectors.sparkSession
     folder = scratch_folder(spark, "trees")

@@ -35,6 +35,7 @@ def write_shuffled_shards(
     two names are replaced. The order follows from the seed, keys and texts, whatever the partitioning of the input;
     only if repeats of one key and text would overfill a bucket does it follow from the rows' positions too.
     Null keys, null texts and repeated rows are shuffled like any other; a text above ``bucket_bytes`` stays whole.
+    With fewer rows than shards, or none, some shards have no file.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed.")

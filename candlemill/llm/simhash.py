@@ -42,6 +42,7 @@ def near_duplicate_groups(
 
     The component id is the smallest key that chains of fingerprints within ``grid.distance`` bits reach. Repeated
     rows each get a row. Null keys are linked like any other, and name a component only if it has no other key.
+    Other columns are ignored, and an empty table gives no rows. Only fingerprints are shuffled, never texts.
     """
     prints = staged(documents.select(column(key), fingerprint(text, shingle_words)).toDF("key", "fingerprint"))
     firsts = _components(prints, grid)
@@ -59,7 +60,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component, with all its columns: the one with the smallest key.
 
-    Null keys come last. Between rows with the same key, a hash of their content decides.
+    Null keys come last. Between rows with the same key, a hash of their content decides, and of exact repeats one
+    stays. The other columns may have any names. An empty table gives no rows.
     """
     identity = F.concat_ws(":", F.md5(utf8(text)), column(key).cast("string"))
     rank = F.struct(column(key).isNull().alias("unnamed"), column(key).alias("key"), identity.alias("identity"))

@@ -10,7 +10,7 @@ A store's folder holds:
 Looking up a key reads one function of bounded size, one slot and the document's ids, however large the corpus is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,8 @@ from candlemill.session import shuffle_partitions
 from candlemill.sources.filesystem import exists, literal
 from candlemill.sources.scratch import staged, staging_scope
 
+# A slot holds a document's offset in 32 bits.
+MAX_SHARD_BYTES = 1 << 32
 _SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i8"), ("offset", "<u4"), ("n_tokens", "<u4")])
 
 
@@ -54,7 +56,8 @@ class TokenStore:
         parts, key_type = self._table("parts"), self._table("keys").schema["key"].dataType
         number = column(copy) if copy else F.lit(0)
         asked = wanted.select(column(key).cast(key_type), number.cast("long")).toDF("key", "copy").distinct()
-        routed = look_up(_hashed(asked, max(parts.select("of").head() or [1])), parts, "part", spread_by="hash")
+        part_count = parts.selectExpr("coalesce(max(part_count), 1)").first()[0]
+        routed = look_up(_hashed(asked, part_count), parts, "part", spread_by="hash")
         schema = f"key {key_type.simpleString()}, copy long, shard long, offset long, n_tokens long"
         slots = routed.groupBy("part").applyInArrow(_slot_reader(f"{self.folder}/hashes"), schema)
         spans = look_up(slots, self._table("shards"), "shard", spread_by="offset")
@@ -79,8 +82,11 @@ def write_token_store(
 
     A null or empty text is just the end id. A null key is a key like any other, and comes first. All rows with the
     same key are stored, numbered from 0 as its copies in the order of a hash of their texts. No document is cut, so
-    a shard may exceed ``shard_bytes``. Texts are shuffled once, into key ranges; ids never are.
+    a shard may exceed ``shard_bytes``. Other columns are ignored, and an empty table gives a store without keys.
+    Texts are shuffled once, into key ranges; ids never are.
     """
+    if not 0 < shard_bytes <= MAX_SHARD_BYTES:
+        raise ValueError(f"A shard has from 1 to {MAX_SHARD_BYTES} bytes.")
     spark = documents.sparkSession
     if exists(spark, folder):
         raise FileExistsError(folder)
@@ -99,7 +105,7 @@ def write_token_store(
         part_count = max(-(-records.count() // part_keys), partitions)
         build = _part_writer(f"{folder}/hashes")
         parts = _hashed(records, part_count).groupBy("part").applyInArrow(build, "part int, file string, slots_at long")
-        parts.withColumn("of", F.lit(part_count)).write.parquet(f"{folder}/parts")
+        parts.withColumn("part_count", F.lit(part_count)).write.parquet(f"{folder}/parts")
     return store
 
 
@@ -126,7 +132,7 @@ def _hash_pair(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [rows[name].to_numpy().view(np.uint64) for name in ("hash", "fingerprint")]
 
 
-def _part_writer(folder: str):
+def _part_writer(folder: str) -> Callable[[pa.Table], pa.Table]:
     def write_part(records: pa.Table) -> pa.Table:
         function = PerfectHash.build(*_hash_pair(records))
         slots, places = np.empty(records.num_rows, _SLOT), function.slots(*_hash_pair(records))
@@ -140,7 +146,7 @@ def _part_writer(folder: str):
     return write_part
 
 
-def _slot_reader(folder: str):
+def _slot_reader(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def read_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots_at = batch["slots_at"][0].as_py()

@@ -65,6 +65,7 @@ def write_archives(
     Of the rows with equal payloads of at least ``min_revisit_bytes``, the one with the largest key is the response,
     and the others revisit it; that holds for exact repeats of it too. A null key is the smallest, a null page is
     empty, and a null address is ``about:blank``. Spaces and control characters in an address are percent-encoded.
+    A page of any length is one record. Other columns are ignored, and an empty table gives no archive.
     """
     spark = pages.sparkSession
     if exists(spark, folder):
