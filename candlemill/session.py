@@ -2,10 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A load generates more than the 100 classes that Spark keeps, so every trigger would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Bars compress so well that partitions of the default megabyte would leave most cores idle in a small load.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with ``settings`` on top of the cluster's configuration, and without a web page."""
-    return SparkSession.builder.config(map={"spark.ui.enabled": "false"} | (settings or {})).getOrCreate()
+    return SparkSession.builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
