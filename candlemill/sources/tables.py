@@ -122,10 +122,11 @@ class Table:
         return top_rows(rows, self.key, "version DESC", 1).drop("version", "place")
 
     def months(self) -> set[date]:
-        """The first days of the months that a table written ``by_month`` has rows in."""
+        """The first days of the months that the table has rows in. Only writes without month folders are scanned."""
         versions = self.versions()
-        held = {month for version in versions if version.kind != PATCH for month in self._month_folders(version)}
-        return held | self._patched_months(versions)
+        folders = {version: self._month_folders(version) for version in versions if version.kind != PATCH}
+        held = (months or self._months_in([version]) for version, months in folders.items())
+        return self._months_in(_open_patches(versions)).union(*held)
 
     def create(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write the first version; refuse if the table is there already."""
@@ -157,14 +158,14 @@ class Table:
     def _patch(self, rows: DataFrame, label: str | None) -> None:
         if self.ends_with(label):
             return
-        if len(_open_patches(versions := self.versions())) >= MAX_PATCHES:
-            self._fold(versions)
+        if len(patches := _open_patches(self.versions())) >= MAX_PATCHES:
+            self._fold(patches)
         self._write(rows, PATCH, label)
 
-    def _fold(self, versions: list[Version]) -> None:
+    def _fold(self, patches: list[Version]) -> None:
         # A month that withdrawals had emptied would get no folder, and its older rows would show again.
-        if self.time and self._load(_open_patches(versions)).where("withdrawn").isEmpty():
-            self._write(self.read(self._patched_months(versions)), FOLD, None)
+        if self.time and self._load(patches).where("withdrawn").isEmpty():
+            self._write(self.read(self._months_in(patches)), FOLD, None)
         else:
             self.replace(self.read())
 
@@ -202,10 +203,10 @@ class Table:
         names = (name.partition(_MONTH_FOLDER)[2] for name in names_in(self.spark, f"{self.path}/{version.folder}"))
         return {date.fromisoformat(name) for name in names if name[:1].isdigit()}
 
-    def _patched_months(self, versions: list[Version]) -> set[date]:
-        if not (patches := _open_patches(versions)):
+    def _months_in(self, versions: list[Version]) -> set[date]:
+        if not versions:
             return set()
-        return set(self._load(patches).selectExpr(f"collect_set({month_of(self.time)})").first()[0])
+        return set(self._load(versions).selectExpr(f"collect_set({month_of(self.time)})").first()[0])
 
     def _begun(self) -> list[Version]:
         names = (_FOLDER_NAME.fullmatch(name) for name in names_in(self.spark, self.path))
@@ -228,12 +229,12 @@ class Table:
             # Without a row there is no month folder, and so no file that would tell readers the columns.
             rows.limit(0).write.mode("append").parquet(folder)
         logger.info("Wrote %s", folder)
-        self._schemas = ({} if kind == FULL else self._schemas) | {kind: rows.schema}
+        self._schemas = ({} if kind == FULL else self._schemas) | {version.folder: rows.schema}
         return self._without_month(self._load([version]))
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read
-        if schema := self._schemas.get(versions[-1].kind):
+        if schema := self._schemas.get(versions[-1].folder):
             reader = reader.schema(schema)
         return reader.parquet(*(f"{literal(self.path)}/{version.folder}" for version in versions))
 
