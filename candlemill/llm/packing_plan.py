@@ -9,6 +9,7 @@ Sequences with the same content are handled as one run, so time and memory depen
 number of pieces.
 """
 
+import logging
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -19,9 +20,12 @@ import numpy as np
 
 from candlemill.llm.arrays import bounds_of
 
+logger = logging.getLogger(__name__)
+
 _TOLERANCE = 1e-7
 # The linear program stops once it is proven to lie within this share of its optimum.
 _OPTIMALITY_GAP = 1e-4
+_MAX_PIVOTS_PER_SIZE = 200
 
 
 class _Run(NamedTuple):
@@ -97,12 +101,14 @@ def solve_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -
     inverse = np.diag(1 / basis.diagonal())
     # Equal demands make the program degenerate, and a slight perturbation keeps the method from cycling.
     uses = inverse @ (demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
-    while True:
+    pivots = 0
+    while pivots < (limit := _MAX_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         pool = _best_configurations(sizes, prices, capacity)
         if (pool @ prices).max() <= 1 + _OPTIMALITY_GAP:
             return basis, uses
-        while (gains := pool @ prices - 1).max() > _OPTIMALITY_GAP:
+        while pivots < limit and (gains := pool @ prices - 1).max() > _OPTIMALITY_GAP:
+            pivots += 1
             entering = pool[gains.argmax()]
             held = np.flatnonzero(entering)
             direction = inverse[:, held] @ entering[held]
@@ -113,6 +119,8 @@ def solve_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -
             uses = np.maximum(uses - ratios[leaving] * direction, 0)
             prices = prices - gains.max() * row
             basis[leaving], inverse[leaving], uses[leaving] = entering, row, ratios[leaving]
+    logger.warning("The configurations are valid, but not proven the best after %d steps.", pivots)
+    return basis, uses
 
 
 def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

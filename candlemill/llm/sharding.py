@@ -92,9 +92,9 @@ def fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
         filter(swaps, (swap, k) -> swap.step > swap.place AND
             (get(swaps, k - 1).place < swap.place OR get(swaps, k - 1).step = swap.place)),
         swap -> if(swap.step = size, swap.place, swap.step))"""
-    # Each round doubles the number of moves that are followed.
+    # Each pass doubles the number of moves that are followed.
     resting = f"""aggregate(sequence(0L, ceil(log2(size))), {onward},
-        (moves, round) -> transform(moves, place -> moves[place])) AS resting"""
+        (moves, pass) -> transform(moves, place -> moves[place])) AS resting"""
     places = """sort_array(array_compact(transform(swaps, (swap, k) -> CASE WHEN swap.step < size THEN struct(
         swap.step AS step, if(swaps[k + 1].step = size, swap.place, resting[swaps[k + 1].step]) AS place
     ) END))).place AS places"""
