@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of input that a task expands at a time, so that its memory does not follow the session's batch size.
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 
 
 def slabs(sizes: np.ndarray, limit: int = SLAB_BYTES) -> Iterator[slice]:

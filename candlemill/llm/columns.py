@@ -20,7 +20,7 @@ def utf8(name: str) -> Column:
 
 
 def map_texts(function: Callable[[list[bytes]], pa.Array], returns: str, text: str) -> Column:
-    """Apply ``function`` to the bytes of the column ``text``, a few megabytes of whole texts at a time."""
+    """Apply ``function`` to the bytes of the column ``text``, about a megabyte of whole texts at a time."""
 
     def over_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

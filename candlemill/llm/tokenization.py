@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from candlemill.llm.arrays import binary_values, bounds_of, ranges, unpack_values
 
-# Words whose ids a Python worker remembers: about 100 MB.
-CACHED_WORDS = 600_000
+# Words whose ids a Python worker remembers: about 80 MB.
+CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 64
 
 # The steps in front of the model that mark a tokenizer file as a lower-casing BPE with word ends.

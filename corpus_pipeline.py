@@ -8,7 +8,7 @@ table. Models learn only from rows that are not held out.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.llm.corpus import WORD_TOKENIZER, read_table, training_rows
+from candlemill.llm.corpus import WORD_TOKENIZER, read_table, training_rows, use_small_batches
 from candlemill.llm.exact_dedup import drop_duplicates
 from candlemill.llm.language import fit_languages
 from candlemill.llm.packing import pack_documents
@@ -22,11 +22,13 @@ from candlemill.sources.scratch import staged
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, such as null texts and those without a letter."""
+    use_small_batches(spark)
     return docs.where(fit_languages(training_rows(docs)).accepts())
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose score reaches their language's threshold. Without toxic labels, all stay."""
+    use_small_batches(spark)
     labels = training_rows(read_table(spark, sf_dir, "labels"))
     model = fit_toxicity(docs, labels)
     labelled = look_up(docs.select("doc_id", "lang", "text"), labels.select("doc_id"), "doc_id", "left_semi", "text")
@@ -36,16 +38,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one row with the largest id."""
+    use_small_batches(spark)
     return drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose fingerprints are linked, keep the one row with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, grid=PopcountGrid(distance=3))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in sequences of 2,048 ids: one row per piece, with its ids and their checksum."""
+    use_small_batches(spark)
     pieces = pack_documents(docs, vocabulary_file(WORD_TOKENIZER), end_id=0, capacity=2048)
     return pieces.selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
