@@ -111,7 +111,10 @@ def _lines(files: DataFrame) -> DataFrame:
     Lines are spread over the cluster in blocks, so that one long file is not parsed by one task.
     """
     text = "IF(startswith(content, '\N{BYTE ORDER MARK}'), substring(content, 2), content)"
-    lines = f"coalesce(array_remove(split(replace({text}, '\r\n', '\n'), '\n'), ''), array())"
+    text = f"replace({text}, '\r\n', '\n')"
+    # A line break inside a quoted field ends no line. Only files with a quote pay for the regular expression.
+    records = rf"""regexp_extract_all({text}, r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|")++', 0)"""
+    lines = f"""coalesce(IF(contains(content, '"'), {records}, array_remove(split({text}, '\n'), '')), array())"""
     blocks = (
         compute_once(files, "file_id", f"{lines} AS lines")
         .selectExpr("*", f"explode(sequence(1, greatest(size(lines) - 1, 1), {LINES_PER_BLOCK})) AS first_row")

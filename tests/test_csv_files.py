@@ -105,3 +105,10 @@ def test_an_export_passes_the_manual_load(spark, tmp_path):
     rows = csv_rows(read_folder(spark, str(tmp_path / "out")))
     assert file_errors(rows).isEmpty()
     assert_same(loadable_bars(rows).drop("file_id", "row_no"), bars, tolerance=0)
+
+
+def test_a_quoted_field_may_hold_line_breaks(spark):
+    lines = [f"{HEADER},Remark", f'{csv_line(0)},"one\n\n""two"",\r\n"', f'{csv_line(1)},5" disk', f'{csv_line(2)},"x"']
+    rows = csv_rows(frame_of(spark, "csv_files", [(1, "a.csv", "\n".join(lines))]))
+    assert file_errors(rows).isEmpty()
+    assert sorted(row.row_no for row in loadable_bars(rows).collect()) == [1, 2, 3]

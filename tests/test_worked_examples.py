@@ -316,6 +316,18 @@ def test_sources_are_compared_by_their_newest_sound_bars(run):
     ]
 
 
+def test_a_file_that_is_sent_again_counts_against_the_table_just_before_it(run):
+    texts = [[csv_line(0), csv_line(1)], [csv_line(1, close="11.0")], [csv_line(2), csv_line(2)]]
+    files = [(number, "a.csv", "\n".join([HEADER, *lines])) for number, lines in enumerate([*texts, texts[0]])]
+    assert run("csv_run_log", csv_files=[*files, (4, "b.csv", "")], stored_bars=[bar(0)]) == [
+        (0, 2, True, None, 1, 0, 1),
+        (1, 1, True, None, 0, 1, 0),
+        (2, 2, False, "Rows that repeat a (date, ticker): 1", 0, 0, 0),
+        (3, 2, True, None, 0, 1, 1),
+        (4, 0, False, "The file cannot be loaded: no_content", 0, 0, 0),
+    ]
+
+
 def test_the_twenty_sixth_request_of_a_day_is_one_too_many(run):
     times = [day(0) + timedelta(minutes=n) for n in range(25)] + [day(1) + timedelta(minutes=n) for n in range(26)]
     requests = [(-number, 1, "AAA", time, 500, None) for number, time in enumerate(times)]
