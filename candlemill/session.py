@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Even without that page, Spark would spell out every plan in full for it, and again after each stage.
+    "spark.sql.ui.explainMode": "simple",
     # A load generates more than the 100 classes that Spark keeps, so every trigger would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Bars compress so well that partitions of the default megabyte would leave most cores idle in a small load.
