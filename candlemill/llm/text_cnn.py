@@ -5,6 +5,7 @@ share what is learned about their stem. Filters of several widths slide over the
 response, and a logistic layer turns those into a score.
 """
 
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from candlemill.llm.arrays import bounds_of, mix, ranges, slabs
 from candlemill.llm.words import hash_spans, split_words
 
 STEM_LETTERS = (3, 4, 5, 6, 7, 8)
+_FEATURES = 1 + len(STEM_LETTERS)
 # Places that are convolved at a time, so that memory does not follow the length of a text.
 _STRETCH = 8192
 # Buckets that fewer training texts use start from zero, so that rare words cannot raise a score by chance.
@@ -45,17 +47,19 @@ class _Texts:
     @classmethod
     def of(cls, texts: Sequence[bytes], buckets: int, padding: int) -> "_Texts":
         """Each text is followed by ``padding`` blank words, so that no window reaches into the next."""
-        rows, sequences, sizes = [np.zeros((1, len(STEM_LETTERS) + 1), np.int32)], [], []
+        # Unlike a list of arrays that is joined in the end, these buffers never hold their content twice.
+        rows, sequence, sizes = array("i", [0] * _FEATURES), array("i"), []
         for slab in slabs([len(text) for text in texts]):
             words = split_words(texts[slab])
             starts, ends = words.bounds[:-1, None], words.bounds[1:, None]
             stops = np.hstack([ends, starts + STEM_LETTERS])
             hashes = hash_spans(words.letters, starts, np.minimum(stops, ends))
             hashes[:, 0] = mix(hashes[:, 0])
-            sequences.append(np.insert(words.sequence + sum(map(len, rows)), np.repeat(words.offsets[1:], padding), 0))
-            rows.append(np.where(stops <= ends, hashes % (buckets - 1) + 1, 0).astype(np.int32))
-            sizes.append(np.diff(words.offsets) + padding)
-        return cls(np.concatenate(rows), np.concatenate(sequences), bounds_of(np.concatenate(sizes)))
+            numbers = np.insert(words.sequence + len(rows) // _FEATURES, np.repeat(words.offsets[1:], padding), 0)
+            sequence.frombytes(numbers.astype(np.intc).tobytes())
+            rows.frombytes(np.where(stops <= ends, hashes % (buckets - 1) + 1, 0).astype(np.intc).tobytes())
+            sizes.extend(np.diff(words.offsets) + padding)
+        return cls(np.asarray(rows).reshape(-1, _FEATURES), np.asarray(sequence), bounds_of(sizes))
 
     def take(self, numbers: np.ndarray) -> "_Texts":
         """Some of the texts, with only their own words."""
