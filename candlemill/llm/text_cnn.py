@@ -1,8 +1,9 @@
 """A convolutional text classifier in numpy (Kim, 2014) on hashed word embeddings.
 
 A word's vector is the sum of the hashed embeddings of the word and of its leading letters, so that inflected forms
-share what is learned about their stem. Filters of several widths slide over the whole text, each keeps its largest
-response, and a logistic layer turns those into a score.
+share what is learned about their stem. Filters of several widths slide over the whole text, max pooling keeps the
+largest responses of each, and a logistic layer turns those into a score. Pooling keeps the runners-up beside the
+maximum (Kalchbrenner and others, 2014), which tells one ambiguous word from several.
 """
 
 from array import array
@@ -24,12 +25,16 @@ _COMMON_TEXTS = 20
 
 @dataclass(frozen=True)
 class Training:
-    """The shape of the network and the course of its stochastic gradient descent."""
+    """The shape of the network and the course of its stochastic gradient descent.
+
+    Pooling keeps the ``peaks`` largest responses of each filter; with 1 it keeps the maximum alone.
+    """
 
     buckets: int = 1 << 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks: int = 3
     steps: int = 600
     batch_size: int = 32
     rate: float = 0.3
@@ -75,7 +80,7 @@ class TextCnn:
     embeddings: np.ndarray  # bucket, dimension
     filters: np.ndarray  # filter, tap, dimension
     filter_biases: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray  # peak, filter
     bias: float
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -84,39 +89,45 @@ class TextCnn:
         return self._output(pooled)
 
     def _output(self, pooled: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(0.5 * ((pooled.astype(np.float64) * self.weights).sum(axis=1) + self.bias))
+        return 0.5 + 0.5 * np.tanh(0.5 * ((pooled.astype(np.float64) * self.weights).sum(axis=(1, 2)) + self.bias))
 
     def _pool(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's largest rectified response in each text, and the place where its window starts."""
-        count, taps, _ = self.filters.shape
+        """By text, peak and filter: the largest rectified responses, and the places where their windows start."""
+        (peaks, count), taps = self.weights.shape, self.filters.shape[1]
         vectors = sum(self.embeddings.take(buckets, axis=0) for buckets in texts.buckets.T)
         windows = np.lib.stride_tricks.sliding_window_view(texts.sequence, taps)
         flat, each = self.filters.reshape(count, -1), np.arange(count)
-        largest = np.full((len(texts.offsets) - 1, count), -np.inf, np.float32)
+        largest = np.full((len(texts.offsets) - 1, peaks, count), -np.inf, np.float32)
         places = np.zeros(largest.shape, np.int64)
         for number, (first, last) in enumerate(zip(texts.offsets[:-1], texts.offsets[1:] - taps + 1)):
+            heights, starts = [], []
             for start in range(first, last, _STRETCH):
                 stretch = windows[start : min(start + _STRETCH, last)]
                 responses = flat @ vectors.take(stretch, axis=0).reshape(len(stretch), -1).T
-                best = responses.argmax(axis=1)
-                peaks = responses[each, best]
-                places[number] = np.where(peaks > largest[number], start + best, places[number])
-                largest[number] = np.maximum(peaks, largest[number])
+                for _ in range(peaks):
+                    best = responses.argmax(axis=1)
+                    heights.append(responses[each, best])
+                    starts.append(start + best)
+                    responses[each, best] = -np.inf
+            highest = np.argsort(np.negative(heights), axis=0, kind="stable")[:peaks]
+            largest[number], places[number] = np.array(heights)[highest, each], np.array(starts)[highest, each]
         return np.maximum(largest + self.filter_biases, 0), places
 
     def _descend(self, texts: _Texts, labels: np.ndarray, taps_in_use: np.ndarray, rate: float) -> None:
         """One step against the gradient of the log loss, which reaches only the windows that pooling kept."""
         pooled, places = self._pool(texts)
         errors = (self._output(pooled) - labels) / len(labels)
-        to_pooled = errors[:, None] * self.weights * (pooled > 0)
-        buckets = texts.buckets[texts.sequence[places[:, :, None] + np.arange(self.filters.shape[1])]]
-        to_filters = np.einsum("nf,nftd->ftd", to_pooled, self.embeddings[buckets].sum(axis=3))
-        to_words = to_pooled[:, :, None, None] * self.filters
-        np.subtract.at(self.embeddings, buckets, (rate * to_words[:, :, :, None]).astype(np.float32))
+        to_pooled = errors[:, None, None] * self.weights * (pooled > 0)
+        buckets = texts.buckets[texts.sequence[places[..., None] + np.arange(self.filters.shape[1])]]
+        to_filters = np.einsum("npf,npftd->ftd", to_pooled, self.embeddings[buckets].sum(axis=-2))
+        to_words = (rate * to_pooled[..., None, None] * self.filters).astype(np.float32)
+        # numpy scatters into one axis many times faster than into two.
+        for dimension, changes in zip(self.embeddings.T, np.moveaxis(to_words, -1, 0)):
+            np.subtract.at(dimension, buckets.ravel(), np.repeat(changes, _FEATURES))
         self.embeddings[0] = 0
         self.filters -= rate * to_filters * taps_in_use
-        self.filter_biases -= rate * to_pooled.sum(axis=0)
-        self.weights -= rate * errors @ pooled
+        self.filter_biases -= rate * to_pooled.sum(axis=(0, 1))
+        self.weights -= rate * np.einsum("n,npf->pf", errors, pooled)
         self.bias -= rate * errors.sum()
 
 
@@ -134,7 +145,7 @@ def train_cnn(texts: Sequence[bytes], labels: np.ndarray, training: Training = T
         embeddings=np.zeros((training.buckets, training.dimensions), np.float32),
         filters=(filters * taps_in_use).astype(np.float32),
         filter_biases=np.zeros(len(widths), np.float32),
-        weights=np.zeros(len(widths)),
+        weights=np.zeros((training.peaks, len(widths))),
         bias=float(np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))),
     )
     if not 0 < labels.sum() < len(labels):

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from candlemill.llm import toxicity
+from candlemill.llm import text_cnn, toxicity
 from candlemill.llm.text_cnn import Training, _Texts, train_cnn
 from candlemill.llm.toxicity import calibrate_thresholds, fit_toxicity
 from tests.llm.support import ODD_ROWS, bag, documents_of, prose
@@ -66,6 +66,21 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert np.mean((network.scores([*map(text, range(2000, 2200))]) >= 0.5) == np.arange(200) % 2) > 0.95
 
 
+def test_runners_up_tell_a_lone_ambiguous_word_from_several():
+    def text(seed: int) -> bytes:
+        return with_words(seed, *["grumblewick"] * (0, 2, 1, 3)[seed % 4]).encode()
+
+    network = train_cnn([*map(text, range(400))], np.arange(400) % 2, QUICK)
+    assert ((network.scores([*map(text, range(2000, 2200))]) >= 0.5) == np.arange(200) % 2).all()
+
+
+def test_a_score_does_not_depend_on_the_stretches_that_a_text_is_convolved_in(model, monkeypatch):
+    texts = [b"", b"kra", with_words(1, "grumblewicks", "grumblewicken").encode(), prose(2, 500).encode()]
+    whole = model.network.scores(texts)
+    monkeypatch.setattr(text_cnn, "_STRETCH", 2)
+    np.testing.assert_allclose(model.network.scores(texts), whole, rtol=1e-4)
+
+
 def test_a_step_follows_the_numerical_gradient(model):
     network, labels = copy.deepcopy(model.network), np.array([0, 1])
     texts = [example(0)[0].encode(), example(1)[0].encode()]
