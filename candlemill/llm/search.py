@@ -1,11 +1,13 @@
 """Exact top-k search by integer inner product, over ball trees in shared files.
 
 Vectors are dealt at random into shards of bounded size, and each shard becomes one tree. A task takes one block of
-queries through a few trees and carries its k-th scores from one to the next. The first shard is searched before all
-others, so every task starts with the k-th scores found there. Only queries are copied between tasks, never the
-vectors, and a task returns at most k rows per query.
+queries through a few trees and carries its k-th scores from one to the next. Shards are searched in growing waves,
+and every task starts with the k-th scores of all earlier waves together. Those cover a fixed share of the vectors, so
+the number of rows that reach them in a wave does not grow with the index. Only queries are copied between tasks,
+never the vectors, and a task returns at most k rows per query.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from io import BytesIO
 
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arrays import padded
-from candlemill.functions.relational import aggregate, top_rows
+from candlemill.functions.relational import top_rows
 from candlemill.llm import shared_files
 from candlemill.llm.ball_tree import NO_SCORE, BallTree, Ranking
 from candlemill.llm.columns import column
@@ -41,28 +43,30 @@ class VectorIndex:
     trees: DataFrame
     shards: int
 
-    def top_k(self, queries: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
+    def top_k(self, queries: DataFrame, k: int, block_rows: int = 1024, growth: int = 16) -> DataFrame:
         """The ``k`` highest scores of each query, or all if there are fewer: ``query_id``, ``rank``, ``id``, ``score``.
 
         ``queries`` has the columns ``id`` and ``vector``. Rows of ``members`` also have ``row``, and never find
         themselves, though they do find their repeats. Ties go to the smaller id. Each row gets a list of its own,
         even if its id repeats; one with a null id, vector or component gets none. A shorter vector counts as filled
         up with zeros, and a score beyond the range of a long as the end of that range.
+
+        Each wave multiplies the number of searched shards by ``growth``, which changes the work and never the result.
         """
-        if k < 1:
-            raise ValueError("k is at least 1.")
+        if k < 1 or growth < 2:
+            raise ValueError("k is at least 1, and growth at least 2.")
         own_row = "row" if "row" in queries.columns else "-1L"
         usable = _usable(queries).selectExpr("id", "vector", f"{own_row} AS own_row")
         queries = staged(usable.withColumn("query", F.monotonically_increasing_id()))
         blocks = max(-(-queries.count() // block_rows), 1)
-        lanes = max(-(-self.shards // MAX_SHARDS_PER_TASK), MIN_SHARDS // 2)
 
         unbounded = queries.withColumn("floor", F.lit(NO_SCORE))
-        first = staged(_search(unbounded, self.trees.where("shard = 0"), k, blocks, 1))
-        floors = aggregate(first, ["query"], f"if(count(*) = {k}, min(score), NULL) AS floor")
-        bounded = queries.join(floors, "query", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
-        rest = _search(bounded, self.trees.where("shard > 0"), k, blocks, lanes)
-        best = top_rows(first.union(rest), ["query"], "score DESC, id", k)
+        best = _ranked(_search(unbounded, self.trees, range(1), k, blocks), k)
+        for wave in _later_waves(self.shards, growth):
+            best = staged(best)
+            floors = best.where(f"place = {k}").selectExpr("query", "score AS floor")
+            bounded = queries.join(floors, "query", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+            best = _ranked(best.drop("place").union(_search(bounded, self.trees, wave, k, blocks)), k)
         return best.selectExpr("query_id", "place AS rank", "id", "score")
 
 
@@ -101,8 +105,22 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return padded(vectors.combine_chunks())[0]
 
 
-def _search(queries: DataFrame, trees: DataFrame, k: int, blocks: int, lanes: int) -> DataFrame:
-    """Take each block of queries through each lane of trees."""
+def _later_waves(shards: int, growth: int) -> Iterator[range]:
+    """The shards of each wave after the first, which is shard 0 alone."""
+    start = 1
+    while start < shards:
+        yield range(start, min(start * growth, shards))
+        start *= growth
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    return top_rows(found, ["query"], "score DESC, id", k)
+
+
+def _search(queries: DataFrame, trees: DataFrame, wave: range, k: int, blocks: int) -> DataFrame:
+    """Deal the trees of a wave into lanes, and take each block of queries through each lane."""
+    trees = trees.where(f"shard >= {wave.start} AND shard < {wave.stop}")
+    lanes = max(-(-len(wave) // MAX_SHARDS_PER_TASK), min(len(wave), MIN_SHARDS // 2))
 
     def search_lane(block: pa.Table, lane: pa.Table) -> pa.Table:
         ranking = Ranking.empty(block["floor"].to_numpy(), k)

@@ -56,14 +56,15 @@ def index(spark, rows):
     return build_index(documents_of(spark, rows + unusable, SCHEMA), shard_rows=40, leaf_rows=4)
 
 
-def test_members_find_every_row_but_their_own(index, rows):
+@pytest.mark.parametrize("growth", [2, 16])
+def test_members_find_every_row_but_their_own(index, rows, growth):
     expected = [
         (key, *entry)
         for place, (key, vector) in enumerate(rows)
         if key % 50 == 0
         for entry in plain_top(vector, rows[:place] + rows[place + 1 :], 10)
     ]
-    assert bag(index.top_k(index.members.where("id % 50 = 0"), 10, block_rows=4)) == bag(expected)
+    assert bag(index.top_k(index.members.where("id % 50 = 0"), 10, block_rows=4, growth=growth)) == bag(expected)
 
 
 def test_other_queries_get_all_rows_if_there_are_fewer_than_k(spark, index, rows):
