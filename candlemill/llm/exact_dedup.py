@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.functions.relational import aggregate
 from candlemill.llm.columns import column, packed, utf8
 from candlemill.llm.extendible_hash import KEY_BITS, Bucket, Directory, entries_of, read_bucket
 from candlemill.operators.lookup import spread_join
@@ -76,11 +77,15 @@ class TextIndex:
         address = "struct(key, sha256) AS address"
         entries = self._read(documents, "key", "sha256", "keep_id", "group_size").selectExpr(address, "*")
         rows = documents.select(column(self.key), self._hash_key(), F.unhex(F.sha2(utf8(self.text), 256)))
-        rows = staged(rows.toDF("id", "key", "sha256").selectExpr("id", address))
-        first = "row_number() OVER (PARTITION BY address, id ORDER BY id) = 1"
+        # A serial number tells even exact repeats apart, so that they spread over the tasks like any other copies.
+        serial = "monotonically_increasing_id() AS serial"
+        rows = staged(rows.toDF("id", "key", "sha256").selectExpr("id", address, serial))
+        elected = aggregate(rows, ["address"], "max(struct(id, serial)).serial AS elected")
+        groups = entries.drop("key", "sha256").hint("merge").join(elected, "address")
+        kept = "id <=> keep_id AND serial = elected"
         return (
-            spread_join(rows, entries.drop("key", "sha256"), "address", "id")
-            .selectExpr("id", "keep_id", "group_size", f"id <=> keep_id AND {first}", "lower(hex(address.sha256))")
+            spread_join(rows, groups, "address", "serial")
+            .selectExpr("id", "keep_id", "group_size", kept, "lower(hex(address.sha256))")
             .toDF(self.key, "keep_id", "group_size", "kept", "text_sha256")
         )
 

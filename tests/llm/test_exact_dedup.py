@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.exact_dedup import TextIndex, _combine, duplicate_groups
 from candlemill.llm.extendible_hash import ENTRY_BYTES, KEY_BITS, Directory, Entry, read_bucket
 from tests.llm.support import ODD_ROWS, bag, documents_of, prose
+from tests.support import setting
 
 ROWS = [*ODD_ROWS, *((100 + key, prose(key % 70, 5)) for key in range(100)), *((300 + n, "hot") for n in range(60))]
 ENTRY = pa.schema(
@@ -31,6 +32,14 @@ def test_verdicts_equal_brute_force(spark):
     assert bag(duplicate_groups(documents_of(spark, ROWS))) == bag(plain_verdicts(ROWS))
 
 
+def test_exact_repeats_of_one_row_spread_over_the_tasks(spark):
+    rows = [(None, "hot")] * 900
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        verdicts = duplicate_groups(documents_of(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in verdicts) == bag(plain_verdicts(rows))
+    assert max(bag(row[-1:] for row in verdicts).values()) < len(rows)
+
+
 def test_colliding_hashes_and_tiny_buckets_change_no_verdict(spark, tmp_path):
     documents = documents_of(spark, ROWS).withColumn("tags", F.create_map(F.lit("k"), "doc_id"))
     index = TextIndex(spark, str(tmp_path), bucket_bytes=2000, hash_bits=5).add(documents)
