@@ -54,6 +54,12 @@ def unpack_values(values: pa.LargeBinaryArray, dtype: np.dtype) -> tuple[np.ndar
     return np.frombuffer(content, dtype, bounds[-1]), bounds
 
 
+def plain_types(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+    """``rows`` without large strings and binary values, which ``applyInArrow`` may hand out but never takes back."""
+    plain = {pa.large_string(): pa.string(), pa.large_binary(): pa.binary()}
+    return rows.cast(pa.schema([field.with_type(plain.get(field.type, field.type)) for field in rows.schema]))
+
+
 def distinct_values(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Drop repeats among the stretches of ``data``: the new data and bounds, and each stretch's number in them."""
     encoded = binary_values(data, bounds).dictionary_encode()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
 from candlemill.llm import shared_files
-from candlemill.llm.arrays import SLAB_BYTES, binary_values, bounds_of, byte_lengths, slabs
+from candlemill.llm.arrays import SLAB_BYTES, binary_values, bounds_of, byte_lengths, plain_types, slabs
 from candlemill.llm.tokenization import Encoder
 from candlemill.session import shuffle_partitions
 
@@ -70,7 +70,7 @@ def read_ids(spans: DataFrame, folder: str) -> DataFrame:
                 for rows in (order[slab] for slab in slabs(sizes[order])):
                     content = shared_files.read_ranges(file, starts[rows], sizes[rows] * dtype.itemsize)
                     ids = binary_values(np.frombuffer(content, dtype).astype("<u4"), bounds_of(sizes[rows]))
-                    yield batch.take(rows).append_column("ids", ids.cast(pa.binary()))
+                    yield plain_types(batch.take(rows).append_column("ids", ids))
 
     # Spans are tiny next to their ids, so adaptive execution must not merge these partitions by their size.
     dealt = spans.repartition(shuffle_partitions(spans.sparkSession), "file").sortWithinPartitions("file", "offset")

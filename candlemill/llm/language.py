@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.relational import aggregate
-from candlemill.llm.arrays import byte_lengths, mix, slabs, sums_between
+from candlemill.llm.arrays import byte_lengths, mix, plain_types, slabs, sums_between
 from candlemill.llm.columns import column, map_texts, utf8
 from candlemill.llm.words import Words, split_words
 from candlemill.sources.scratch import staged, staging_scope
@@ -101,7 +101,7 @@ def fit_languages(
     def fill_filter(members: pa.Table) -> pa.Table:
         bits = np.zeros(cells, bool)
         bits[np.concatenate(_positions(members["gram"].to_numpy().view(np.uint64), cells))] = True
-        return pa.table({"language": members["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+        return plain_types(pa.table({"language": members["language"][:1], "bits": [np.packbits(bits).tobytes()]}))
 
     with staging_scope(spark):
         counts = staged(aggregate(partial, ["language", "gram"], "sum(n) AS n"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.relational import aggregate
 from candlemill.llm import shared_files
+from candlemill.llm.arrays import plain_types
 from candlemill.llm.columns import column, utf8
 from candlemill.llm.id_files import FILE_BYTES, SHARDS_PER_TASK, read_ids, write_ids
 from candlemill.llm.perfect_hash import PerfectHash
@@ -156,7 +157,7 @@ def _slot_reader(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 content = shared_files.read_ranges(file, starts, np.full(len(starts), _SLOT.itemsize))
             slots = np.frombuffer(content, _SLOT)
             spans = {field: slots[field].astype(np.int64) for field in ("shard", "offset", "n_tokens")}
-            found = pa.record_batch({"key": batch["key"], "copy": batch["copy"]} | spans)
+            found = plain_types(pa.record_batch({"key": batch["key"], "copy": batch["copy"]} | spans))
             yield found.filter(slots["fingerprint"] == batch["fingerprint"].to_numpy())
 
     return read_slots

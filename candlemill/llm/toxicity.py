@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.relational import aggregate
+from candlemill.llm.arrays import plain_types
 from candlemill.llm.columns import column, map_texts, utf8
 from candlemill.llm.text_cnn import TextCnn, Training, train_cnn
 from candlemill.operators.lookup import spread_join
@@ -102,7 +103,7 @@ def calibrate_thresholds(
         errors = (false_alarms + caught[0] - caught)[1:]
         candidates = np.flatnonzero(errors == errors.min()) + 1
         best = candidates[np.abs(candidates - THRESHOLD_STEPS / 2).argmin()] / THRESHOLD_STEPS
-        chosen = pa.table({"language": histogram["language"][:1], "threshold": [best]})
+        chosen = plain_types(pa.table({"language": histogram["language"][:1], "threshold": [best]}))
         return chosen if min(false_alarms[0], caught[0]) >= min_examples else chosen[:0]
 
     with staging_scope(scored.sparkSession):

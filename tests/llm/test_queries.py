@@ -1,6 +1,7 @@
 """The named queries and the pipeline, on the sample tables, on odd rows and on empty tables."""
 
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 import corpus_pipeline
 from candlemill.llm import queries, shared_files
 from tests.llm.support import ODD_ROWS, SYLLABLES, bag, documents_of, ids_in, library_ids, prose
-from tests.support import arrow_table, assert_same
+from tests.support import arrow_table, assert_same, setting
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -92,6 +93,16 @@ def test_files_of_lost_tasks_change_no_result(spark, data_root, monkeypatch, tmp
     assert (tmp_path / "lost").exists()
 
 
+@pytest.mark.parametrize("query", QUERIES[:-1], ids=lambda query: query.__name__)
+def test_large_arrow_types_change_no_result(spark, data_root, query):
+    def result() -> Counter:
+        return bag(query(spark, f"{data_root}/sf0.001").selectExpr("to_json(struct(*))"))
+
+    expected = result()
+    with setting(spark, "spark.sql.execution.arrow.useLargeVarTypes", "true"):
+        assert result() == expected
+
+
 def test_models_learn_nothing_from_held_out_rows(spark, tmp_path):
     names = ["east" if is_held_out(key) else "north" for key in range(60)]
     folder = write_tables(
