@@ -16,7 +16,6 @@ from candlemill.llm.popcount_grid import PopcountGrid
 from candlemill.llm.simhash import drop_near_duplicates
 from candlemill.llm.tokenization import vocabulary_file
 from candlemill.llm.toxicity import calibrate_thresholds, fit_toxicity
-from candlemill.operators.lookup import look_up
 from candlemill.sources.scratch import staged
 
 
@@ -30,10 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose score reaches their language's threshold. Without toxic labels, all stay."""
     use_small_batches(spark)
     labels = training_rows(read_table(spark, sf_dir, "labels"))
-    model = fit_toxicity(docs, labels)
-    labelled = look_up(docs.select("doc_id", "lang", "text"), labels.select("doc_id"), "doc_id", "left_semi", "text")
-    scored = labelled.select("doc_id", "lang", model.score().alias("score"))
-    return docs.where(model.score() < calibrate_thresholds(scored, labels).of("lang"))
+    score = fit_toxicity(docs, labels).score()
+    # Labels grow with the corpus. Picking their texts before scoring would broadcast them or shuffle every text.
+    scored = training_rows(docs).select("doc_id", "lang", score.alias("score"))
+    return docs.where(score < calibrate_thresholds(scored, labels).of("lang"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

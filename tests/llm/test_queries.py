@@ -11,8 +11,9 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from candlemill.llm import queries, shared_files
+from candlemill.llm.toxicity import calibrate_thresholds
 from tests.llm.support import ODD_ROWS, SYLLABLES, bag, documents_of, ids_in, library_ids, prose
-from tests.support import arrow_table, assert_same, setting
+from tests.support import arrow_table, assert_same, plan_of, setting
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -136,6 +137,19 @@ def test_each_filtering_stage_drops_only_its_own_and_keeps_all_columns(spark, tm
         assert kept.dtypes == documents.dtypes and bag(row[:3] for row in kept.collect()) == left
 
 
+def test_the_toxicity_stage_calibrates_without_broadcasting_labels_or_shuffling_texts(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def calibrate(scored, labels):
+        plans.append(plan_of(scored))
+        return calibrate_thresholds(scored, labels)
+
+    monkeypatch.setattr(corpus_pipeline, "calibrate_thresholds", calibrate)
+    folder = write_tables(tmp_path, documents=[(*row, "source", None) for row in CLEAN], labels=LABELS[:60])
+    corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_the_pipeline_packs_exactly_the_clean_documents(spark, tmp_path):
     folder = write_tables(tmp_path, documents=[(*row, "source", None) for row in CORPUS], labels=LABELS)
     pieces = corpus_pipeline.run(spark, folder).collect()

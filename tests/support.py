@@ -58,6 +58,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     before = spark.conf.get(key, None)

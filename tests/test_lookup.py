@@ -2,7 +2,8 @@ import pytest
 
 from candlemill.operators import lookup
 from candlemill.operators.numbering import running_offsets
-from tests.support import bar, frame_of, rows_of
+from candlemill.sources.scratch import staged
+from tests.support import bar, frame_of, plan_of, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -14,6 +15,12 @@ def test_a_lookup_equals_the_plain_join(spark, monkeypatch, how, broadcast_rows)
     assert rows_of(lookup.look_up(bars, table, "ticker", how)) == rows_of(bars.join(table, "ticker", how))
 
 
+def test_a_table_with_too_many_rows_is_not_broadcast_however_small_its_files(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 100)
+    found = lookup.look_up(spark.range(5000), staged(spark.range(1000)), "id", "left_semi", "id")
+    assert "BroadcastExchange" not in plan_of(found) and found.count() == 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_spread_join_equals_the_plain_join(spark, how):
     bars = frame_of(spark, "stored_bars", [*map(bar, range(99)), bar(0, "BBB"), bar(0, None), bar(0, date=None)])
