@@ -26,6 +26,7 @@ from candlemill.operators.similarity import (
     similarity_links,
     sum_over,
 )
+from candlemill.session import use_small_batches
 from candlemill.sources.scratch import staged
 
 MIN_RETURNS = 60
@@ -42,12 +43,12 @@ def most_traded(bars: DataFrame, count: int) -> DataFrame:
 def correlation_matrix(bars: DataFrame, count: int = 500, min_days: int = 20) -> DataFrame:
     """Covariance and correlation between the ``count`` most traded tickers, each pair over its common days."""
 
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+    def compare(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
         sides = [(side["days"].combine_chunks(), side["returns"].combine_chunks()) for side in (left, right)]
         axis = np.union1d(*(days.flatten() for days, _ in sides))
         common, covariance, correlation = _pairwise(*(on_axis(days, values, axis, np.nan) for days, values in sides))
         rows, columns = np.nonzero(np.triu(common >= min_days, 1) if left is right else common >= min_days)
-        return pa.table(
+        yield pa.table(
             {
                 "a": left["id"].take(rows),
                 "b": right["id"].take(columns),
@@ -70,8 +71,9 @@ def return_vectors(bars: DataFrame, min_returns: int = MIN_RETURNS) -> tuple[Dat
 
     A vector has one entry per day on which any ticker has a return, with 0 where its own ticker has none. Tickers
     with fewer than ``min_returns`` returns or a constant vector are left out. ``deviation`` is the sample standard
-    deviation of the entries before scaling.
+    deviation of the entries before scaling. Such rows are wide, so this calls ``use_small_batches``.
     """
+    use_small_batches(bars.sparkSession)
     series = staged(return_series(bars, 1))
     days, count = (
         series.selectExpr("posexplode(days) AS (place, day)")

@@ -8,7 +8,6 @@ from candlemill.sources.inputs import Inputs
 FOLDS = 5
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,15 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Inputs(spark, data_dir).read_as_found(name)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Pass texts to Python 4 MB at a time from now on, unless the session names a size itself.
-
-    Each task holds several copies of a batch outside the heap, and the operators gain nothing from larger ones.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, "4m")
-
-
 def held_out(key: str = "doc_id") -> Column:
     """Whether a row belongs to the fifth of the keys that models are measured on. A null key does not."""
     return _fold(key).eqNullSafe(0)

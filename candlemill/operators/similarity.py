@@ -1,6 +1,6 @@
 """Search for unit vectors that point in nearly the same direction.
 
-Vectors are compared in tiles: a task gets two blocks of bounded size, multiplies them as matrices, and emits only
+Vectors are compared in tiles: a task gets two blocks of bounded size, multiplies them strip by strip, and emits only
 the pairs that qualify. There are two searches, and each works the same way at every size.
 
 - ``similar_pairs`` may miss a few pairs, and grows far slower than their number. It hashes vectors by the sides of
@@ -28,12 +28,14 @@ from candlemill.operators.numbering import number_rows
 from candlemill.sources.scratch import staged
 
 BLOCK_ROWS = 4096
+# Rows of a tile that are multiplied at a time, so that a task never holds all its products or all its pairs.
+STRIP_ROWS = 128
 SIGNATURE_BITS = 256
 MIN_BUCKET_BITS = 4
 # The partial sums of all tasks are added up in this many groups before they are collected.
 SUM_GROUPS = 16
 
-TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
+TileFunction = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 
 @dataclass(frozen=True)
@@ -67,12 +69,10 @@ class SearchPlan:
 def similar_pairs(vectors: DataFrame, plan: SearchPlan) -> DataFrame:
     """Each qualifying pair that the plan finds, once, as ``id_a`` < ``id_b`` with its true ``cosine``."""
 
-    def candidates(left: pa.Table, right: pa.Table) -> pa.Table:
-        signs = _signs(left["signature"])
-        agreement = signs @ (signs if left is right else _signs(right["signature"])).T
-        close = agreement >= SIGNATURE_BITS - 2 * plan.distance
-        rows, columns = np.nonzero(np.triu(close, 1) if left is right else close)
-        return pa.table({"a": left["id"].take(rows), "b": right["id"].take(columns)})
+    def candidates(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
+        agreement = SIGNATURE_BITS - 2 * plan.distance
+        for rows, columns in _close_pairs(left, right, lambda block: _signs(block["signature"]), agreement):
+            yield pa.table({"a": left["id"].take(rows), "b": right["id"].take(columns)})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
@@ -93,13 +93,13 @@ def similarity_links(vectors: DataFrame, threshold: float, block_rows: int = BLO
     A tile emits at most one edge per vector, so a large group of near copies never gives all its pairs.
     """
 
-    def links(left: pa.Table, right: pa.Table) -> pa.Table:
+    def links(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
         matrix = unpack(left["vector"])
         rows, columns = np.nonzero(matrix @ (matrix if left is right else unpack(right["vector"])).T >= threshold)
         ids = left["id"] if left is right else pa.concat_tables([left, right])["id"]
         roots = component_roots(len(ids), rows, columns + len(ids) - len(right))
         members = np.flatnonzero(roots != np.arange(len(ids)))
-        return pa.table({"a": ids.take(members), "b": ids.take(roots[members])})
+        yield pa.table({"a": ids.take(members), "b": ids.take(roots[members])})
 
     return map_tiles(blocks_by_angle(vectors, threshold, block_rows), links, "a string, b string")
 
@@ -139,16 +139,20 @@ def hashed_blocks(rows: DataFrame) -> DataFrame:
 def map_tiles(rows: DataFrame, function: TileFunction, schema: str) -> DataFrame:
     """Apply ``function`` to each ``block`` of a ``bucket`` with those from ``first_partner`` to ``last_partner``.
 
-    A block is also paired with itself; ``function`` then gets the same table twice.
+    A block is also paired with itself; ``function`` then gets the same table twice. What it yields is passed on at once.
     """
 
-    def apply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        in_first = tile["block"].to_numpy() == key[1].as_py()
-        if key[1] == key[2]:
-            return function(tile, tile)
-        if in_first.all() or not in_first.any():
-            return function(single := tile.slice(0, 1), single)
-        return function(tile.filter(in_first), tile.filter(~in_first))
+    def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, second = [], []
+        for batch in batches:
+            in_first = batch["block"].to_numpy() == key[1].as_py()
+            first.append(batch.filter(in_first))
+            second.append(batch.filter(~in_first))
+        left = pa.Table.from_batches(first)
+        right = left if key[1] == key[2] else pa.Table.from_batches(second)
+        if len(left) and len(right):
+            for found in function(left, right):
+                yield from found.to_batches()
 
     copies = rows.selectExpr("*", "explode(sequence(first_partner, last_partner)) AS other")
     tiled = copies.selectExpr("*", "least(block, other) AS first_block", "greatest(block, other) AS second_block")
@@ -192,6 +196,22 @@ def _bucketed(vectors: DataFrame, plan: SearchPlan) -> DataFrame:
     return look_up(members, staged(sizes.where("blocks > 1")), "bucket", "left", "id").fillna(1, "blocks")
 
 
+def _close_pairs(
+    left: pa.Table, right: pa.Table, matrix_of: Callable[[pa.Table], np.ndarray], least: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strip by strip, the places in ``left`` and ``right`` of the rows whose dot product is ``least`` or more.
+
+    A block that meets itself gives each pair of different rows once.
+    """
+    others = matrix_of(right)
+    for start in range(0, len(left), STRIP_ROWS):
+        skipped = start if left is right else 0
+        close = matrix_of(left.slice(start, STRIP_ROWS)) @ others[skipped:].T >= least
+        rows, columns = np.nonzero(np.triu(close, 1) if left is right else close)
+        if len(rows):
+            yield rows + start, columns + skipped
+
+
 def _signs(signatures: pa.ChunkedArray) -> np.ndarray:
     """The bits as 1 and -1, so that a matrix product counts the bits in which signatures agree."""
     bits = np.unpackbits(np.frombuffer(b"".join(signatures.to_pylist()), np.uint8))

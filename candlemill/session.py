@@ -11,6 +11,7 @@ SESSION_DEFAULTS = {
     # Bars compress so well that partitions of the default megabyte would leave most cores idle in a small load.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -21,3 +22,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass rows to Python 4 MB at a time from now on, unless the session names a size itself.
+
+    Each task holds several copies of a batch outside the heap, and the operators gain nothing from larger ones.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")

@@ -8,7 +8,7 @@ table. Models learn only from rows that are not held out.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.llm.corpus import WORD_TOKENIZER, read_table, training_rows, use_small_batches
+from candlemill.llm.corpus import WORD_TOKENIZER, read_table, training_rows
 from candlemill.llm.exact_dedup import drop_duplicates
 from candlemill.llm.language import fit_languages
 from candlemill.llm.packing import pack_documents
@@ -16,6 +16,7 @@ from candlemill.llm.popcount_grid import PopcountGrid
 from candlemill.llm.simhash import drop_near_duplicates
 from candlemill.llm.tokenization import vocabulary_file
 from candlemill.llm.toxicity import calibrate_thresholds, fit_toxicity
+from candlemill.session import use_small_batches
 from candlemill.sources.scratch import staged
 
 

@@ -1,15 +1,24 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from candlemill.analytics.correlation import correlated_groups, correlated_pairs, correlation_matrix, factor_loadings
+from candlemill.analytics.correlation import (
+    correlated_groups,
+    correlated_pairs,
+    correlation_matrix,
+    factor_loadings,
+    return_vectors,
+)
 from candlemill.analytics.portfolios import equal_risk_weights
 from candlemill.functions.arrays import pack
+from candlemill.operators import similarity
 from candlemill.operators.components import connected_components
-from candlemill.operators.similarity import SearchPlan, blocks_by_angle, similarity_links
-from tests.support import bar, frame_of, rows_of, series_of
+from candlemill.operators.similarity import SearchPlan, blocks_by_angle, map_tiles, similar_pairs, similarity_links
+from candlemill.session import BATCH_BYTES_SETTING
+from tests.support import bar, frame_of, rows_of, series_of, setting
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +36,33 @@ def market(spark):
     return frame_of(spark, "stored_bars", rows), returns.drop(columns=["FLAT", "YOUNG"]).fillna(0).corr()
 
 
+@pytest.fixture(scope="module")
+def twins(spark):
+    """A block's worth of unit vectors, each equal to one other and far from the rest."""
+    matrix = np.random.default_rng(1).normal(size=(2000, 64)).repeat(2, axis=0)
+    vectors = pack(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).to_pylist()
+    return frame_of(spark, "id string, vector binary", [(f"{number:04d}", v) for number, v in enumerate(vectors)])
+
+
+@pytest.fixture
+def tile_peaks(monkeypatch, tmp_path):
+    """A function that lists, for the tiles compared so far, the most bytes that each had allocated at a time."""
+
+    def map_traced(rows, function, schema):
+        def traced(left, right):
+            tracemalloc.start()
+            found = function(left, right)
+            found = found if hasattr(found, "__len__") else list(found)
+            (tmp_path / str(tracemalloc.get_traced_memory()[1])).touch()
+            tracemalloc.stop()
+            return found
+
+        return map_tiles(rows, traced, schema)
+
+    monkeypatch.setattr(similarity, "map_tiles", map_traced)
+    return lambda: [int(path.name) for path in tmp_path.iterdir()]
+
+
 def qualifying(truth: pd.DataFrame) -> dict:
     return {pair: value for pair, value in truth.stack().items() if pair[0] < pair[1] and value >= 0.9}
 
@@ -77,6 +113,22 @@ def test_a_crowd_of_copies_gives_few_links(spark):
     assert len(groups_of([f"T{number}" for number in range(600)], links)) == 1
 
 
+def test_the_pair_search_never_holds_all_products_of_a_tile(twins, tile_peaks):
+    two_buckets = SearchPlan(threshold=0.9, bits=1, tables=1, distance=40, block_rows=4096)
+    pairs = rows_of(similar_pairs(twins, two_buckets).drop("cosine"))
+    assert pairs == [(f"{number:04d}", f"{number + 1:04d}") for number in range(0, 4000, 2)]
+    assert max(tile_peaks()) < 10 << 20
+
+
+def test_vectors_reach_python_in_small_batches_unless_the_session_names_a_size(spark, market):
+    with setting(spark, BATCH_BYTES_SETTING, "32m"):
+        return_vectors(market[0])
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
+        spark.conf.unset(BATCH_BYTES_SETTING)
+        return_vectors(market[0])
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "4m"
+
+
 def test_the_search_grows_far_slower_than_all_pairs():
     small, large = (SearchPlan.choose(count, 0.9, 0.005) for count in (10**6, 10**8))
     assert large.tables < 4 * small.tables
