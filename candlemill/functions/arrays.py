@@ -41,7 +41,7 @@ def pack(matrix: np.ndarray) -> pa.Array:
 
 def unpack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The matrix whose rows ``pack`` turned into ``vectors``."""
-    return np.frombuffer(b"".join(vectors.to_pylist())).reshape(len(vectors), -1)
+    return np.frombuffer(b"".join(vector.as_buffer() for vector in vectors)).reshape(len(vectors), -1)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -94,10 +94,10 @@ def similarity_links(vectors: DataFrame, threshold: float, block_rows: int = BLO
     """
 
     def links(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
-        matrix = unpack(left["vector"])
-        rows, columns = np.nonzero(matrix @ (matrix if left is right else unpack(right["vector"])).T >= threshold)
         ids = left["id"] if left is right else pa.concat_tables([left, right])["id"]
-        roots = component_roots(len(ids), rows, columns + len(ids) - len(right))
+        roots = np.arange(len(ids))
+        for rows, columns in _close_pairs(left, right, lambda block: unpack(block["vector"]), threshold):
+            roots = component_roots(len(ids), roots[rows], roots[columns + len(ids) - len(right)])[roots]
         members = np.flatnonzero(roots != np.arange(len(ids)))
         yield pa.table({"a": ids.take(members), "b": ids.take(roots[members])})
 

@@ -120,6 +120,12 @@ def test_the_pair_search_never_holds_all_products_of_a_tile(twins, tile_peaks):
     assert max(tile_peaks()) < 10 << 20
 
 
+def test_the_link_search_never_holds_all_products_of_a_tile(twins, tile_peaks):
+    links = sorted(map(sorted, rows_of(similarity_links(twins, 0.9))))
+    assert links == [[f"{number:04d}", f"{number + 1:04d}"] for number in range(0, 4000, 2)]
+    assert max(tile_peaks()) < 10 << 20
+
+
 def test_vectors_reach_python_in_small_batches_unless_the_session_names_a_size(spark, market):
     with setting(spark, BATCH_BYTES_SETTING, "32m"):
         return_vectors(market[0])
