@@ -68,7 +68,7 @@ class BarStore:
             if not changed.isEmpty():
                 self.bars.upsert(changed, label)
         elif self.seed is not None:
-            self.bars.create(overlay(self.seed, changed), label)
+            self.bars.create(overlay(self.seed, changed, month=month_of("date")), label)
         elif not changed.isEmpty():
             require_unique_keys(changed)
             self.bars.create(changed, label)

@@ -54,9 +54,17 @@ def changed_bars(history: DataFrame, accepted: DataFrame, spans: Spans | None =
     return final.where("NOT restored").drop("restored")
 
 
-def overlay(history: DataFrame, changed: DataFrame) -> DataFrame:
-    """``history`` with the ``changed`` bars put in."""
-    return history.join(changed, _KEY, "left_anti").selectExpr(*BAR_COLUMNS).unionByName(changed)
+def overlay(history: DataFrame, changed: DataFrame, **leading: str) -> DataFrame:
+    """``history`` with the ``changed`` bars put in, sorted into ranges of ticker and date.
+
+    ``leading`` names further columns, computed from the key, that come first in that order. A table that is laid out
+    by them can then be written without shuffling the history a second time, as it would be after a join.
+    """
+    columns = (*BAR_COLUMNS, *(f"{value} AS {name}" for name, value in leading.items()))
+    order = (*leading, "ticker", "date")
+    both = history.selectExpr(*columns, "false AS is_new").union(changed.selectExpr(*columns, "true AS is_new"))
+    has_new = f"max(is_new) OVER (PARTITION BY {', '.join(order)}) AS has_new"
+    return both.repartitionByRange(*order).selectExpr("*", has_new).where("is_new = has_new").drop("is_new", "has_new")
 
 
 def change_feed(history: DataFrame, accepted: DataFrame) -> DataFrame:

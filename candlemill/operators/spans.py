@@ -17,10 +17,17 @@ MAX_BROADCAST_TICKERS = 500_000
 # Up to this many tickers become a literal filter, by which Parquet skips the pages of all others.
 MAX_LITERAL_TICKERS = 200
 
+# Months that lie 64 apart share a bit, which only lets more bars through.
+_MONTH_BIT = "shiftleft(1L, pmod(12 * year(date) + month(date), 64))"
+_IS_TOUCHED = f"date BETWEEN since AND until AND (month_bits & {_MONTH_BIT}) != 0"
+
 
 @dataclass(frozen=True)
 class Spans:
-    """One row per ``ticker`` with the times ``since`` and ``until``, and the ``row_count`` of the load between them."""
+    """One row per ``ticker`` with the times ``since`` and ``until``, and the ``row_count`` of the load between them.
+
+    ``month_bits`` marks the months of those rows, so that one late bar does not draw in all the years since.
+    """
 
     rows: DataFrame
     longest: int  # the most rows of any ticker; 0 without tickers
@@ -30,7 +37,8 @@ class Spans:
     def of(cls, bars: DataFrame) -> Self:
         """The spans of ``bars``, which are read right away."""
         totals = ("min(date) AS since", "max(date) AS until", "count(*) AS row_count")
-        return cls.fixed(aggregate(bars.where("ticker IS NOT NULL"), ["ticker"], *totals))
+        months = f"bit_or({_MONTH_BIT}) AS month_bits"
+        return cls.fixed(aggregate(bars.where("ticker IS NOT NULL"), ["ticker"], *totals, months))
 
     @classmethod
     def fixed(cls, spans: DataFrame) -> Self:
@@ -43,7 +51,7 @@ class Spans:
         return cls(rows, max(found["row_count"].to_pylist(), default=0), found["ticker"].to_pylist())
 
     def attach(self, bars: DataFrame) -> DataFrame:
-        """The ``bars`` of these tickers, each with its ticker's ``since`` and ``until``."""
+        """The ``bars`` of these tickers, each with its ticker's ``since``, ``until`` and ``month_bits``."""
         times = self.rows.drop("row_count")
         if self.tickers is None:
             return look_up(bars, times, "ticker")
@@ -51,8 +59,8 @@ class Spans:
             bars = bars.where(f"ticker IN ({', '.join(map(quoted, self.tickers))})")
         return bars.join(F.broadcast(times), "ticker")
 
-    def narrow(self, bars: DataFrame, condition: str = "date BETWEEN since AND until") -> DataFrame:
-        """The ``bars`` of these tickers that meet a ``condition`` on their spans."""
+    def narrow(self, bars: DataFrame, condition: str = _IS_TOUCHED) -> DataFrame:
+        """The ``bars`` of these tickers that meet a ``condition`` on their spans: by default, in a touched month."""
         return self.attach(bars).where(condition).selectExpr(*bars.columns)
 
     def months(self, margin: int = 0) -> list[date]:

@@ -57,7 +57,8 @@ class Table:
     An append or a patch with the label of the newest version is a replay, and writes nothing.
 
     A table with a ``time`` column, whose month the key fixes, can be read month by month, and folds its patches into
-    the touched months alone. If it is also ``by_month``, its rows lie in one folder per month, sorted by key.
+    the touched months alone. If it is also ``by_month``, its rows lie in one folder per month, sorted by key. Rows
+    that come with their ``month`` are taken to be partitioned by it, and are not shuffled again.
     """
 
     def __init__(
@@ -220,8 +221,9 @@ class Table:
         folder = f"{self.path}/{version.folder}"
         if kind == FOLD or (kind == FULL and self.by_month):
             order = sorted(self.key, key=lambda name: name == self.time)
-            rows = rows.selectExpr("*", f"{month_of(self.time)} AS month")
-            writer = rows.hint("rebalance", "month").sortWithinPartitions("month", *order).write.partitionBy("month")
+            if "month" not in rows.columns:
+                rows = rows.selectExpr("*", f"{month_of(self.time)} AS month").hint("rebalance", "month")
+            writer = rows.sortWithinPartitions("month", *order).write.partitionBy("month")
         else:
             writer = rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)

@@ -73,6 +73,17 @@ def test_one_day_shuffles_a_fraction_of_the_history(spark, store, tickers, tmp_p
     assert_same(store.metrics.read(), bar_metrics(store.bars.read()))
 
 
+def test_a_first_load_with_late_bars_shuffles_the_history_once(spark, tmp_path):
+    names = [f"T{number}" for number in range(10)]
+    held = {(number, name): bar(number, name) for number in range(1000) for name in names}
+    late = {(number, name): bar(number, name, 11.0) for number in (0, 1000) for name in names}
+    store = BarStore(spark, str(tmp_path / "store"), frame_of(spark, "stored_bars", held.values()))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), rows_moved(spark, tmp_path) as moved:
+        load_batches(store, frame_of(spark, "batch_bars", [(1, *row) for row in late.values()]))
+    assert moved["shuffled"] < 1.1 * len(held)
+    assert_same(store.bars.read(), frame_of(spark, "stored_bars", (held | late).values()))
+
+
 def test_the_metrics_read_their_input_three_times(spark, store, tmp_path):
     with rows_moved(spark, tmp_path) as moved:
         bar_metrics(store.seed, ordered=True).write.format("noop").mode("append").save()
