@@ -60,7 +60,7 @@ def with_measures(rows: DataFrame, series: Series) -> DataFrame:
 
     Frames count bars. Nulls take a place in them but are skipped.
     """
-    base = with_returns(rows, series).selectExpr("*", f"{AVERAGE_PRICE} AS avg_daily_price")
+    base = _with_average(with_returns(rows, series))
     framed = base.selectExpr(
         "*", *series.lagged("daily_return", LONG_FRAME), *series.lagged("avg_daily_price", SHORT_FRAME)
     )
@@ -74,7 +74,8 @@ def bar_metrics(bars: DataFrame, *, ordered: bool = False) -> DataFrame:
     spread by range and their windows run backwards in time.
     """
     series = ticker_series(bars, lookback=REACH, newest_first=ordered)
-    rows = series.split(bars)
+    # Ahead of the shuffle, the average takes the place of three prices in it.
+    rows = series.split(_with_average(bars))
     if ordered:
         rows = rows.repartitionByRange(*series.partition)
     measured = series.own(with_measures(rows, series))
@@ -131,3 +132,7 @@ def refreshed_metrics(bars: DataFrame, changed: DataFrame, spans: Spans) -> Data
     reached = f"bool_or(bar_changed) OVER ({series.over} ROWS {REACH} PRECEDING) AS reached"
     measured = with_measures(series.split(nearby).selectExpr("*", reached), series)
     return series.own(measured).where("reached").selectExpr(*_OUTPUT, "bar_changed")
+
+
+def _with_average(bars: DataFrame) -> DataFrame:
+    return bars if "avg_daily_price" in bars.columns else bars.selectExpr("*", f"{AVERAGE_PRICE} AS avg_daily_price")

@@ -1,6 +1,7 @@
 """A load costs what it changes, not what the store holds, and still gives the tables of a full rebuild."""
 
 import json
+import random
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -39,6 +40,7 @@ def rows_moved(spark, folder: Path) -> Iterator[Counter]:
         if metrics := json.loads(line).get("Task Metrics"):
             moved["read"] += metrics["Input Metrics"]["Records Read"]
             moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def load(store: BarStore, *bars: tuple) -> None:
@@ -90,6 +92,14 @@ def test_the_metrics_read_their_input_three_times(spark, store, tmp_path):
     assert moved["read"] == pytest.approx(3 * store.seed.count(), abs=100)
 
 
+def test_the_metrics_do_not_shuffle_all_four_prices(spark, tmp_path):
+    price = random.Random(0).random
+    rows = [bar(number, close=price(), open=price(), high=price(), low=price()) for number in range(5000)]
+    with rows_moved(spark, tmp_path) as moved:
+        bar_metrics(frame_of(spark, "stored_bars", rows), ordered=True).write.format("noop").mode("append").save()
+    assert 0 < moved["shuffled_bytes"] < 4 * 8 * len(rows)
+
+
 def test_frames_reach_across_many_empty_months_and_across_folds(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PATCHES", 2)
     sparse = [bar(70 * number, "RARE", 10.0 + number % 3) for number in range(25)]
