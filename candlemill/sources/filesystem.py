@@ -3,7 +3,7 @@
 import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def literal(path: str) -> str:
@@ -37,3 +37,8 @@ def files_in(spark: SparkSession, path: str, pattern: str) -> list[tuple[str, in
     matching = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
     files = (status for status in matching if status.isFile())
     return [(file.getPath().toString(), file.getModificationTime(), file.getLen()) for file in files]
+
+
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet with zstd, which takes less room than Spark's default, unless the session names a codec."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))

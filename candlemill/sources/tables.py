@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.functions.bars import month_of
 from candlemill.functions.relational import top_rows
-from candlemill.sources.filesystem import exists, literal, names_in
+from candlemill.sources.filesystem import compact_writer, exists, literal, names_in
 
 logger = logging.getLogger(__name__)
 
@@ -223,9 +223,9 @@ class Table:
             order = sorted(self.key, key=lambda name: name == self.time)
             if "month" not in rows.columns:
                 rows = rows.selectExpr("*", f"{month_of(self.time)} AS month").hint("rebalance", "month")
-            writer = rows.sortWithinPartitions("month", *order).write.partitionBy("month")
+            writer = compact_writer(rows.sortWithinPartitions("month", *order)).partitionBy("month")
         else:
-            writer = rows.write
+            writer = compact_writer(rows)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         if kind == FULL and self.by_month and not any(_MONTH_FOLDER in name for name in names_in(self.spark, folder)):
             # Without a row there is no month folder, and so no file that would tell readers the columns.

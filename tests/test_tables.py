@@ -2,6 +2,7 @@ from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from candlemill.schemas import BAR_KEY
@@ -9,7 +10,7 @@ from candlemill.sources import tables
 from candlemill.sources.database import DatabaseTable
 from candlemill.sources.scratch import staged, staging_scope
 from candlemill.sources.tables import Table
-from tests.support import assert_same, bar, frame_of, rows_of
+from tests.support import assert_same, bar, frame_of, rows_of, setting
 
 
 @pytest.fixture
@@ -138,3 +139,16 @@ def test_a_failed_export_or_merge_leaves_the_database_table_as_it_was(spark):
         with pytest.raises(Exception, match="SQLDataException"):
             write(bars.selectExpr("* EXCEPT (volume, curr_timestamp)", "7L AS volume", far_stamp))
         assert_same(target.read(spark), bars, tolerance=0)
+
+
+def test_tables_are_written_with_zstd_unless_the_session_names_a_codec(spark, table, pairs):
+    def codecs() -> set[str]:
+        folder = Path(table.path, table.newest().folder)
+        files = [pq.read_metadata(path) for path in folder.iterdir() if path.suffix == ".parquet"]
+        return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+    table.replace(pairs(a=1))
+    assert codecs() == {"ZSTD"}
+    with setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
+        table.upsert(pairs(b=2))
+    assert codecs() == {"SNAPPY"} and content(table) == {"a": 1, "b": 2}
